@@ -21,7 +21,7 @@ EXCEEDANCE_THRESHOLDS = (0.5001, 0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1.0)
 SWEEP_FLOORS = (0, 2, 4, 6, 8, 10)
 
 
-def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table (a global aggregate) to every row of ``df``.
 
     An equi-join on a constant key with the one-row side broadcast: its size is
@@ -46,7 +46,7 @@ def share_stats(profile: DataFrame, dim: str = "sub_event_type", src: str = SING
         .groupBy(F.col("value").alias(dim))
         .agg(F.sum("pct").alias("_s"), F.sum(F.col("pct") * F.col("pct")).alias("_ss"))
     )
-    joined = _attach(sums, n_sources)
+    joined = attach_one_row(sums, n_sources)
     mean = F.col("_s") / F.col("_n")
     var = F.try_divide(
         F.greatest(F.lit(0.0), F.col("_ss") - F.col("_s") * F.col("_s") / F.col("_n")),
