@@ -37,19 +37,28 @@ def value_profile(
     (dimension, value) pair per column before the one aggregation.
     """
     dims = list(dims)
+    return profile_from_counts(value_counts_long(expanded, dims, src), dims[0], src)
+
+
+def value_counts_long(expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, src: str = SINGULAR_COL) -> DataFrame:
+    """``<src>, dimension, value, cnt``: expanded rows per source and value of each column."""
     pairs = F.array(
         *[
             F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
             for d in dims
         ]
     )
-    counts = (
+    return (
         expanded.select(src, F.inline(pairs))
         .groupBy(src, "dimension", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+
+
+def profile_from_counts(counts: DataFrame, first_dim: str, src: str = SINGULAR_COL) -> DataFrame:
+    """Add each source's ``total`` and every value's ``pct`` to per-value counts."""
     # Every dimension of a source sums to the same total, so take the first one's.
-    total = F.sum(F.when(F.col("dimension") == dims[0], F.col("cnt"))).over(Window.partitionBy(src))
+    total = F.sum(F.when(F.col("dimension") == first_dim, F.col("cnt"))).over(Window.partitionBy(src))
     return counts.select("dimension", src, "value", "cnt", total.alias("total")).withColumn(
         "pct", F.col("cnt") / F.col("total")
     )
