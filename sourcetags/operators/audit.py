@@ -36,8 +36,12 @@ def substring_join(events: DataFrame, source_col: str = SOURCE_COL, k: int = 4)
         .withColumn("_nlen", F.length("_nlow"))
         .withColumn("_key", F.substring("_nlow", 1, k))
     )
+    # Each string fans out into about k rows per character: give that work every core
+    # even when adaptive execution coalesced the distinct strings into few partitions.
+    parts = events.sparkSession.sparkContext.defaultParallelism
     keyed = (
         strings.where(F.length("_low") > 0)
+        .repartition(parts)
         .select("source", "_low", F.explode(F.sequence(F.lit(1), F.length("_low"))).alias("pos"))
         .select(
             "source",

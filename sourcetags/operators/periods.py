@@ -9,6 +9,7 @@ volume. MLlib fits it; only the k centres reach the driver. Dates become days si
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -75,19 +76,21 @@ def fit_periods(
         F.unix_date(date_col).cast("double").alias("day"), F.col(weight_col).cast("double").alias("w")
     )
     vectors = VectorAssembler(inputCols=["day"], outputCol="features").transform(points).coalesce(1).cache()
-    best = None
+
+    def fit(i: int) -> tuple[float, list[float]]:
+        km = KMeans(k=k, maxIter=max_iter, seed=seed + i, initMode=init_mode, weightCol="w", tol=1e-9)
+        model = km.fit(vectors)
+        return model.summary.trainingCost, sorted(float(c[0]) for c in model.clusterCenters())
+
+    # Each fit is a chain of small jobs; the starts are independent, so they run as
+    # concurrent jobs on the same session and the lowest cost wins (ties: lower seed).
     try:
-        for i in range(n_init):
-            km = KMeans(
-                k=k, maxIter=max_iter, seed=seed + i, initMode=init_mode, weightCol="w", tol=1e-9
-            )
-            model = km.fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, sorted(float(c[0]) for c in model.clusterCenters()))
+        with ThreadPoolExecutor(max_workers=max(1, min(n_init, 8))) as pool:
+            results = list(pool.map(fit, range(n_init)))
     finally:
         vectors.unpersist()
-    return PeriodModel(tuple(best[1]), float(best[0]))
+    cost, centres = min(results, key=lambda r: r[0])
+    return PeriodModel(tuple(centres), float(cost))
 
 
 def label_periods(df: DataFrame, model: PeriodModel, date_col: str = "event_date") -> DataFrame:

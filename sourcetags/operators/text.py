@@ -51,15 +51,28 @@ def clean_tokens(
     Tokens that are stop words, all digits or shorter than two characters are
     dropped; the list may be empty.
     """
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     words = F.array_remove(F.split(F.trim(normalise_text(F.col(text_col))), " +"), "")
-    kept = F.filter(
-        words,
-        lambda t: ~F.array_contains(stop, t) & ~t.rlike(r"^\p{Nd}+$") & (F.length(t) >= 2),
-    )
+    stops = sorted(set(stop_words))
+
+    def keep_token(t: Column) -> Column:
+        # A literal IN list this long compiles to a hash-set lookup, not a scan.
+        ok = ~t.rlike(r"^\p{Nd}+$") & (F.length(t) >= 2)
+        return ok & ~t.isin(stops) if stops else ok
+
+    kept = F.filter(words, keep_token)
     return events.where(F.col(text_col).isNotNull()).select(*keep, text_col, kept.alias("tokens"))
 
 
+def corpus_sizes(tokens: DataFrame) -> DataFrame:
+    """Rows before deduplication, rows with tokens, and distinct non-empty token lists, in one pass."""
+    per_list = tokens.groupBy("tokens").agg(F.count(F.lit(1)).alias("n"))
+    return per_list.agg(
+        F.sum("n").cast("long").alias("rows_before"),
+        F.sum(F.when(F.size("tokens") > 0, F.col("n"))).cast("long").alias("rows_with_tokens"),
+        F.count_if(F.size("tokens") > 0).alias("rows_after"),
+    )
+
+
 def dedup_corpus(tokens: DataFrame, text_col: str = "notes", order: Sequence[str] = ("data_id", "timestamp")) -> DataFrame:
     """One row per distinct non-empty token list with the text of its first row by ``order``, then text."""
     key = F.struct(*[F.col(c) for c in order], F.col(text_col))

@@ -8,30 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sourcetags.operators import text
 from sourcetags.operators.profile import top_k
-from sourcetags.sources.tables import read_events, read_table
+from sourcetags.sources.tables import read_events, read_table, spread
 
 log = logging.getLogger(__name__)
 
 
+def _notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event rows' ids, version stamps and notes, spread for the regular-expression work."""
+    return spread(read_events(spark, tables_dir).select("data_id", "timestamp", "notes"))
+
+
 def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned token lists of every note, one row per event row."""
     stops = text.collect_lookup(read_table(spark, tables_dir, "stop_words"), "word")
-    return text.clean_tokens(read_events(spark, tables_dir), stops)
+    return text.clean_tokens(_notes(spark, tables_dir), stops)
 
 
 def dedup_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per distinct non-empty cleaned token list; logs the sizes before and after."""
     stops = text.collect_lookup(read_table(spark, tables_dir, "stop_words"), "word")
-    events = read_events(spark, tables_dir)
+    events = _notes(spark, tables_dir)
     tokens = text.clean_tokens(events, stops, keep=("data_id", "timestamp"))
-    out = text.dedup_corpus(tokens)
-    log.info("corpus rows before deduplication: %d, after: %d", tokens.count(), out.count())
-    return out
+    sizes = text.corpus_sizes(tokens).first()
+    log.info(
+        "corpus rows before deduplication: %d, with tokens: %d, after: %d",
+        sizes["rows_before"],
+        sizes["rows_with_tokens"],
+        sizes["rows_after"],
+    )
+    return text.dedup_corpus(tokens)
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus counts of lemmatised word tokens, case kept."""
-    return text.term_frequencies(read_events(spark, tables_dir), read_table(spark, tables_dir, "lemma_forms"))
+    return text.term_frequencies(_notes(spark, tables_dir), read_table(spark, tables_dir, "lemma_forms"))
 
 
 _TOKENS_CTE = r"""
@@ -45,7 +55,7 @@ FROM tok t LEFT JOIN lemma_forms l ON l.form = t.token GROUP BY 1"""
 def content_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of lemmatised content words, stop words removed: the word-cloud weights."""
     return text.term_frequencies(
-        read_events(spark, tables_dir),
+        _notes(spark, tables_dir),
         read_table(spark, tables_dir, "lemma_forms"),
         read_table(spark, tables_dir, "stop_words"),
     )
@@ -69,4 +79,4 @@ FROM c ORDER BY count DESC, term LIMIT 15"""
 
 def entity_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named-entity mentions per label from the phrase list."""
-    return text.entity_label_counts(read_events(spark, tables_dir), read_table(spark, tables_dir, "entity_phrases"))
+    return text.entity_label_counts(_notes(spark, tables_dir), read_table(spark, tables_dir, "entity_phrases"))

@@ -41,3 +41,17 @@ def conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
 def read_events(spark: SparkSession, tables_dir: str, name: str = "incidents") -> DataFrame:
     """The event table with the 31 declared event columns."""
     return conform(read_table(spark, tables_dir, name), EVENT_COLUMNS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the session's default parallelism before CPU-heavy row work.
+
+    A large input already arrives in many file splits and is returned unchanged; a
+    table stored as a few big row groups would otherwise run its regular
+    expressions in one task. The round-robin repartition has an explicit count, so
+    adaptive execution keeps it.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
