@@ -135,3 +135,30 @@ def keyword_examples(
     ).where(F.col("keyword").isNotNull())
     first = rows.groupBy("keyword").agg(F.min_by("_row", "_order").alias("_row"))
     return first.select("keyword", *[F.col(f"_row.{c}").alias(c) for c in columns])
+
+
+def keyword_union(events: DataFrame, keywords: Sequence[str], text_col: str = "notes") -> DataFrame:
+    """Rows whose text mentions any keyword (literal, ignoring case), one copy of each distinct row.
+
+    One scan with an OR replaces one pull per keyword followed by a union: a row
+    mentioning two keywords is read once, and repeats collapse in one aggregation.
+    """
+    cond = F.lit(False)
+    for k in keywords:
+        cond = cond | F.lower(F.col(text_col)).contains(k.lower())
+    return events.where(cond).dropDuplicates()
+
+
+def catalog_report(catalog: DataFrame, names: DataFrame, src: str = SINGULAR_COL) -> DataFrame:
+    """Report rows for chosen sources: placeholder URL, name, country tag and event-type tag.
+
+    The URL is the name without spaces plus '.com'. Sources with both tags come
+    first, then country only, then event type only (NULLs last), ties by name.
+    """
+    chosen = catalog.join(names.select(F.col(names.columns[0]).alias(src)).distinct(), src, "left_semi")
+    return chosen.select(
+        F.concat(F.regexp_replace(F.col(src), " ", ""), F.lit(".com")).alias("Source URL"),
+        F.col(src).alias("Source Name"),
+        F.col("country").alias("Country"),
+        F.col("sub_event_type").alias("Event Type"),
+    ).orderBy(F.desc_nulls_last("Country"), F.desc_nulls_last("Event Type"), F.asc("Source Name"))

@@ -103,3 +103,16 @@ def lookup_events(spark: SparkSession, tables_dir: str, ids: DataFrame) -> DataF
         ids,
         ("data_id", "event_date", "country", "sub_event_type", "source", "notes", "timestamp"),
     )
+
+# Keywords of the two API pulls.
+PULL_KEYWORDS = ("coronavirus", "COVID-19")
+
+
+def keyword_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events mentioning either pull keyword in their notes, one copy of each distinct row."""
+    return explore.keyword_union(read_events(spark, tables_dir), PULL_KEYWORDS)
+
+
+KEYWORD_UNION_SQL = f"""
+SELECT DISTINCT {", ".join(EVENT_NAMES)} FROM incidents
+WHERE contains(lower(notes), 'coronavirus') OR contains(lower(notes), 'covid-19')"""

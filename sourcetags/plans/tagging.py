@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sourcetags.job import TagJobOptions, run_tag_job
 from sourcetags.operators.expand import expand_sources
+from sourcetags.operators.approx import approx_top_sources
+from sourcetags.operators.explore import catalog_report as explore_report
 from sourcetags.operators.profile import count_matrix, share_matrix, value_profile, wide_profile
 from sourcetags.operators.tagging import (
     DEFAULT_RULES,
@@ -139,3 +141,28 @@ def share_matrix_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_profile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full wide country profile: a count and a share column per distinct country."""
     return wide_profile(expand_sources(read_events(spark, tables_dir)), "country")
+
+
+def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report rows of the ten most used sources: URL, name and both tags."""
+    events = read_events(spark, tables_dir)
+    top = approx_top_sources(expand_sources(events)).select("source_singular")
+    return explore_report(source_catalog(events, DEFAULT_RULES), top)
+
+
+def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expanded rows per country and per sub-event type, most frequent first."""
+    expanded = expand_sources(read_events(spark, tables_dir))
+    pairs = F.array(
+        *[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("country", "sub_event_type")]
+    )
+    return (
+        expanded.select(F.inline(pairs))
+        .groupBy("dimension", "value")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .orderBy("dimension", F.desc("count"), F.asc("value"))
+    )
+
+
+VALUE_COUNTS_SQL = "WITH " + PROFILE_CTE + """
+SELECT dimension, value, CAST(sum(cnt) AS BIGINT) AS count FROM counted GROUP BY dimension, value"""
