@@ -109,3 +109,47 @@ def catalog_schema(rules: Sequence[TagRule]) -> T.StructType:
             T.StructField(f"{rule.dim}_pct", T.DoubleType()),
         ]
     return T.StructType(fields)
+
+
+def _parse_args(argv: Sequence[str] | None = None) -> TagJobOptions:
+    import argparse
+
+    p = argparse.ArgumentParser(prog="sourcetags.job", description="Tag every news source of an event table.")
+    p.add_argument("--input", required=True, help="event table path (Parquet folder or CSV files)")
+    p.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--output", required=True, help="folder to write the catalog under")
+    p.add_argument("--name", default=None, help="output name (default tagged_data_<dd-mm-YYYY_HH_MM_SS>)")
+    p.add_argument("--format", default="csv", help="csv, json or parquet")
+    p.add_argument("--date-min", default=None, help="first event date kept, YYYY-MM-DD or YYYYMMDD")
+    p.add_argument("--date-max", default=None, help="last event date kept, YYYY-MM-DD or YYYYMMDD")
+    p.add_argument("--country-rule", nargs=3, type=float, metavar=("MIN", "MAX", "SHARE"), default=(3, 250, 0.9))
+    p.add_argument("--type-rule", nargs=3, type=float, metavar=("MIN", "MAX", "SHARE"), default=(5, 83, 0.7))
+    a = p.parse_args(argv)
+    rules = (
+        TagRule("country", int(a.country_rule[0]), int(a.country_rule[1]), float(a.country_rule[2])),
+        TagRule("sub_event_type", int(a.type_rule[0]), int(a.type_rule[1]), float(a.type_rule[2])),
+    )
+    return TagJobOptions(
+        input_path=a.input,
+        output_dir=a.output,
+        input_format=a.input_format,
+        date_min=a.date_min,
+        date_max=a.date_max,
+        rules=rules,
+        name=a.name,
+        output_format=check_format(a.format),
+    )
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Command-line entry point: parse typed options, run the job, print where it wrote."""
+    from sourcetags.session import apply_recommended_conf
+
+    opts = _parse_args(argv)
+    spark = apply_recommended_conf(SparkSession.builder.appName("sourcetags-job").getOrCreate())
+    out = run_tag_job(spark, opts)
+    print(f"wrote {out.count()} catalog rows to {opts.output_dir.rstrip('/')}/{opts.name or '<default name>'}")
+
+
+if __name__ == "__main__":
+    main()

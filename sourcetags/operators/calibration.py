@@ -21,32 +21,22 @@ EXCEEDANCE_THRESHOLDS = (0.5001, 0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1.0)
 SWEEP_FLOORS = (0, 2, 4, 6, 8, 10)
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row table (a global aggregate) to every row of ``df``.
-
-    An equi-join on a constant key with the one-row side broadcast: its size is
-    one row by construction.
-    """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
-
-
 def share_stats(profile: DataFrame, dim: str = "sub_event_type", src: str = SINGULAR_COL) -> DataFrame:
     """Per value: mean, sample standard deviation and mean + 1 sd of its share over all sources.
 
     Sources that never have the value count with share 0, so the sums run over the
     profile rows and divide by N, the number of all sources; sd is NULL when N = 1.
     """
-    n_sources = profile.where(F.col("dimension") == dim).agg(
-        F.countDistinct(src).alias("_n")
-    )
+    rows = profile.where(F.col("dimension") == dim)
+    # One row per dimension: the number of all sources. Joining on the dimension
+    # column keeps this an equi-join with a one-row build side.
+    n_sources = rows.groupBy("dimension").agg(F.countDistinct(src).alias("_n"))
     sums = (
-        profile.where((F.col("dimension") == dim) & F.col("value").isNotNull())
-        .groupBy(F.col("value").alias(dim))
+        rows.where(F.col("value").isNotNull())
+        .groupBy("dimension", F.col("value").alias(dim))
         .agg(F.sum("pct").alias("_s"), F.sum(F.col("pct") * F.col("pct")).alias("_ss"))
     )
-    joined = attach_one_row(sums, n_sources)
+    joined = sums.join(F.broadcast(n_sources), "dimension")
     mean = F.col("_s") / F.col("_n")
     var = F.try_divide(
         F.greatest(F.lit(0.0), F.col("_ss") - F.col("_s") * F.col("_s") / F.col("_n")),
