@@ -124,3 +124,15 @@ def source_catalog(
     expanded = expand_sources(events, source_col)
     profile = value_profile(expanded, list(dict.fromkeys(r.dim for r in rules)))
     return tag_catalog(profile, rules, how)
+
+
+def tag_country(expanded: DataFrame, total_min: int = 3, total_max: int = 250, pct_min: float = 0.9) -> DataFrame:
+    """Country tags of every source: ``source_singular, country, country_total, country_pct``."""
+    rule = TagRule("country", total_min, total_max, pct_min)
+    return tag_catalog(value_profile(expanded, ("country",)), (rule,), how="inner")
+
+
+def tag_sub_event_type(expanded: DataFrame, total_min: int = 5, total_max: int = 83, pct_min: float = 0.7) -> DataFrame:
+    """Sub-event-type tags of every source, with the tagged value's count and share."""
+    rule = TagRule("sub_event_type", total_min, total_max, pct_min)
+    return tag_catalog(value_profile(expanded, ("sub_event_type",)), (rule,), how="inner")

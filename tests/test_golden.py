@@ -142,3 +142,12 @@ def test_report_orders_by_tags(spark):
     names = spark.createDataFrame([("Amar Ujala",), ("B",), ("C",)], "n string")
     rows = explore.catalog_report(cat, names).collect()
     assert [r["Source URL"] for r in rows] == ["AmarUjala.com", "B.com", "C.com"]
+
+
+def test_single_dimension_taggers(spark):
+    from sourcetags.operators.tagging import tag_country, tag_sub_event_type
+
+    events = expand_sources(spark.createDataFrame(ONE_SOURCE, SCHEMA))
+    assert tag_country(events).count() == 0
+    rows = tag_sub_event_type(events).collect()
+    assert [(r.source_singular, r.sub_event_type, r.sub_event_type_total) for r in rows] == [("S", "Mob_violence_majority", 7)]
