@@ -16,12 +16,13 @@ def substring_join(events: DataFrame, source_col: str = SOURCE_COL, k: int = 4)
     The names are the distinct non-empty stripped pieces of all lists; matching is a
     literal substring test, so 'Today' pairs with every string citing 'Calmora Today'.
 
-    A containment join compared naively costs strings x names. Here it is an exact
-    equi-join instead: every name is keyed by its first ``min(k, len)`` characters,
-    every string emits the substrings of length 1..k starting at each of its
-    positions, and a candidate is kept when the full name occurs at that position.
-    Work grows with total string length times ``k``, not with the product of the
-    two sets, and the join is an ordinary shuffle (or broadcast) hash join.
+    Compared naively this costs strings x names. Here it is an exact equi-join: a
+    name of at least ``k`` characters is keyed by its first ``k`` characters, and every
+    string emits the ``k``-character substring at each of its positions; a shorter
+    name is keyed by itself, and strings also emit their substrings of exactly the
+    short lengths that occur (at most ``k - 1`` of them, collected as a handful of
+    integers). A candidate is kept when the whole name occurs at that position. Work
+    grows with the total string length, not with the product of the two sets.
     """
     strings = (
         events.where(F.col(source_col).isNotNull())
@@ -36,22 +37,23 @@ def substring_join(events: DataFrame, source_col: str = SOURCE_COL, k: int = 4)
         .withColumn("_nlen", F.length("_nlow"))
         .withColumn("_key", F.substring("_nlow", 1, k))
     )
-    # Each string fans out into about k rows per character: give that work every core
+    short = sorted(
+        r[0] for r in names.where(F.col("_nlen") < k).select("_nlen").distinct().limit(k).collect()
+    )
+    lengths = F.array(*[F.lit(n) for n in [k] + short])
+    # Each string fans out into a few rows per character: give that work every core
     # even when adaptive execution coalesced the distinct strings into few partitions.
     parts = events.sparkSession.sparkContext.defaultParallelism
     keyed = (
         strings.where(F.length("_low") > 0)
         .repartition(parts)
         .select("source", "_low", F.explode(F.sequence(F.lit(1), F.length("_low"))).alias("pos"))
-        .select(
-            "source",
-            "_low",
-            "pos",
-            F.explode(F.sequence(F.lit(1), F.least(F.lit(k), F.length("_low") - F.col("pos") + 1))).alias("len"),
-        )
+        .select("source", "_low", "pos", F.explode(lengths).alias("len"))
+        .where(F.col("pos") + F.col("len") - 1 <= F.length("_low"))
         .select("source", "_low", "pos", F.expr("substring(_low, pos, len)").alias("_key"))
     )
-    matched = keyed.join(names, "_key").where(
+    # The names are the build side of a shuffle hash join; the exploded strings only stream.
+    matched = keyed.join(names.hint("shuffle_hash"), "_key").where(
         F.expr("substring(_low, pos, _nlen)") == F.col("_nlow")
     )
     return matched.select("source", SINGULAR_COL).distinct()
