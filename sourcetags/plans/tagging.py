@@ -19,6 +19,7 @@ from sourcetags.operators.tagging import (
 )
 from sourcetags.plans.sqlparts import DEFAULT_RULES_SQL, PROFILE_CTE, sql_label, sql_rule
 from sourcetags.session import run_dir
+from sourcetags.sources.files import read_table_files, write_table
 from sourcetags.sources.tables import read_events, table_path
 
 
@@ -139,8 +140,19 @@ def share_matrix_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_profile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full wide country profile: a count and a share column per distinct country."""
-    return wide_profile(expand_sources(read_events(spark, tables_dir)), "country")
+    """Save the job's full wide profiles (country and sub-event type) as headered CSV.
+
+    Each has one count and one share column per distinct value and one row per
+    source. Returns the country profile as written.
+    """
+    base = run_dir(spark, "wide_profiles")
+    expanded = expand_sources(read_events(spark, tables_dir))
+    out = {}
+    for dim in ("country", "sub_event_type"):
+        wide = wide_profile(expanded, dim)
+        path = write_table(wide, f"{base}/{dim}", "csv")
+        out[dim] = read_table_files(spark, path, wide.schema, "csv")
+    return out["country"]
 
 
 def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:

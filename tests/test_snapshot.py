@@ -32,3 +32,18 @@ def test_older_version_never_replaces_newer(spark):
     old = spark.createDataFrame([(1, 100, "old"), (2, 50, "x")], "data_id long, timestamp long, notes string")
     snap = merge_snapshot(merge_snapshot(None, new), old)
     assert sorted(tuple(r) for r in snap.collect()) == [(1, 200, "new"), (2, 50, "x")]
+
+
+def test_refresh_table_upserts_batches_and_reruns(spark, scratch):
+    from sourcetags.operators.snapshot import refresh_snapshot_table
+
+    d = tables("0.01")
+    events = spark.read.parquet(f"{d}/incidents.parquet")
+    parts = events.randomSplit([1.0, 1.0], seed=11)
+    table = f"{scratch}/snap"
+    refresh_snapshot_table(parts[1], table)
+    refresh_snapshot_table(parts[0], table)
+    once = refresh_snapshot_table(events, table)
+    assert_matches(once, ingest.REFRESH_EVENT_SNAPSHOT_SQL, d)
+    again = refresh_snapshot_table(events, table)
+    assert normalise(again.collect()) == normalise(once.collect())
