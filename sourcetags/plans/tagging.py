@@ -17,7 +17,8 @@ from sourcetags.operators.tagging import (
     source_catalog,
     tag_catalog,
 )
-from sourcetags.plans.sqlparts import DEFAULT_RULES_SQL, PROFILE_CTE, sql_label, sql_rule
+from sourcetags.functions.columns import clean_name
+from sourcetags.plans.sqlparts import DEFAULT_RULES_SQL, EXPANDED_CTE, PROFILE_CTE, sql_label, sql_rule
 from sourcetags.session import run_dir
 from sourcetags.sources.files import read_table_files, write_table
 from sourcetags.sources.tables import read_events, table_path
@@ -178,3 +179,18 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 VALUE_COUNTS_SQL = "WITH " + PROFILE_CTE + """
 SELECT dimension, value, CAST(sum(cnt) AS BIGINT) AS count FROM counted GROUP BY dimension, value"""
+
+
+COUNT_MATRIX_SQL = "WITH " + EXPANDED_CTE + """
+SELECT source_singular, """ + ", ".join(
+    f"count(*) FILTER (WHERE sub_event_type = '{v}') AS {clean_name(v)}" for v in COUNT_MATRIX_VALUES
+) + """
+FROM expanded GROUP BY source_singular"""
+
+SHARE_MATRIX_SQL = "WITH " + EXPANDED_CTE + """,
+m AS (SELECT source_singular, """ + ", ".join(
+    f"count(*) FILTER (WHERE country = '{v}') AS {clean_name(v)}" for v in SHARE_MATRIX_VALUES
+) + """, count(*) AS total FROM expanded GROUP BY source_singular)
+SELECT source_singular, """ + ", ".join(clean_name(v) for v in SHARE_MATRIX_VALUES) + ", total, " + ", ".join(
+    f"CAST({clean_name(v)} AS DOUBLE) / total AS {clean_name(v)}_pct" for v in SHARE_MATRIX_VALUES
+) + " FROM m"

@@ -77,3 +77,18 @@ def test_separated_bursts_are_recovered(spark):
     model = ops.fit_periods(daily, 4, 3, 50)
     got = {r[0]: r[1] for r in ops.label_periods(daily, model).select("event_date", "time_period").collect()}
     assert [got[base + dt.timedelta(days=o)] for o in (0, 100, 200, 300)] == [1, 2, 3, 4]
+
+
+def test_source_periods_follow_the_date_labels(spark):
+    import pyarrow.parquet as pq
+
+    from tests import bruteforce
+
+    d = tables("0.01")
+    labels = {r["event_date"]: r["time_period"] for r in plans.daily_counts_by_period(spark, d).collect()}
+    rows = pq.read_table(f"{d}/incidents.parquet", columns=["source", "event_date"]).to_pylist()
+    want = {(s, labels[r["event_date"]]) for r in rows for s in bruteforce.pieces(r["source"])}
+    got = {(r[0], r[1]) for r in plans.tag_time_period(spark, d).collect()}
+    assert got == want
+    strict = {r["source_singular"] for r in plans.tag_catalog_strict_periods(spark, d).collect()}
+    assert strict and all(any(p[0] == s for p in want) for s in strict)

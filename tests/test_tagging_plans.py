@@ -22,3 +22,37 @@ def test_matches_sql(spark, job, sql):
 def test_saved_catalog_round_trips(spark):
     d = tables("0.001")
     assert_matches(plans.tag_sources(spark, d), plans.TAG_SOURCES_SQL, d)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(plans.count_matrix_types, plans.COUNT_MATRIX_SQL), (plans.share_matrix_countries, plans.SHARE_MATRIX_SQL)],
+    ids=["count_matrix", "share_matrix"],
+)
+def test_matrices_match_sql(spark, job, sql):
+    assert assert_matches(job(spark, tables("0.01")), sql, tables("0.01")) > 0
+
+
+def test_wide_export_matches_python(spark):
+    from collections import Counter, defaultdict
+
+    import pyarrow.parquet as pq
+
+    from sourcetags.functions.columns import clean_name
+    from tests import bruteforce
+
+    d = tables("0.01")
+    rows = pq.read_table(f"{d}/incidents.parquet", columns=["source", "country"]).to_pylist()
+    counts = defaultdict(Counter)
+    for r in rows:
+        for s in bruteforce.pieces(r["source"]):
+            counts[s][r["country"]] += 1
+    countries = sorted({r["country"] for r in rows if r["country"] is not None})
+    got = {r["source_singular"]: r for r in plans.country_profile_export(spark, d).collect()}
+    assert set(got) == set(counts)
+    for s, c in counts.items():
+        total = sum(c.values())
+        assert got[s]["total"] == total
+        for v in countries:
+            assert got[s][clean_name(v)] == c[v]
+            assert got[s][clean_name(v) + "_pct"] == c[v] / total

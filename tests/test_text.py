@@ -110,3 +110,22 @@ def test_longest_phrase_wins(spark):
     df = spark.createDataFrame([("In Port Aurel-Sud and Port Aurel, Sudden Sud.",)], "notes string")
     got = {r[0]: r[1] for r in ops.entity_label_counts(df, phrases).collect()}
     assert got == {"LOC": 1, "GPE": 1, "X": 1}
+
+
+def test_dedup_corpus_matches_python(spark):
+    d = tables("0.01")
+    stops = {r["word"] for r in pq.read_table(f"{d}/stop_words.parquet").to_pylist()}
+    rows = pq.read_table(f"{d}/incidents.parquet", columns=["data_id", "timestamp", "notes"]).to_pylist()
+    best = {}
+    for r in rows:
+        if r["notes"] is None:
+            continue
+        toks = tuple(py_clean(r["notes"], stops))
+        if not toks:
+            continue
+        key = (r["data_id"], r["timestamp"], r["notes"])
+        if toks not in best or key < best[toks]:
+            best[toks] = key
+    want = {t: k[2] for t, k in best.items()}
+    got = {tuple(r["tokens"]): r["text"] for r in plans.dedup_corpus(spark, d).collect()}
+    assert got == want
