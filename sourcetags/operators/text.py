@@ -7,7 +7,6 @@ words, lemma forms), so each join sees one row per distinct token, not per menti
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from sourcetags.functions.columns import UNICODE_SPACE, WORD_CHAR
 
-log = logging.getLogger(__name__)
-
 # Most entries a lookup list may hold when it is inlined into an expression.
 MAX_LOOKUP = 100_000
 WORD_RUN = WORD_CHAR + "+"

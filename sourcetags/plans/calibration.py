@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sourcetags.operators import calibration as cal
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.profile import source_totals, value_profile
-from sourcetags.operators.reach import reach_counts
 from sourcetags.operators.tagging import DEFAULT_RULES, majority_tags, tag_catalog
 from sourcetags.plans.sqlparts import DEFAULT_RULES_SQL, EXPANDED_CTE, PROFILE_CTE, sql_label, sql_rule
 from sourcetags.plans.tagging import TAG_SOURCES_SQL

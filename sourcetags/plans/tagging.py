@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sourcetags.job import TagJobOptions, run_tag_job
 from sourcetags.operators.expand import expand_sources
+from sourcetags.operators.snapshot import latest_versions
 from sourcetags.operators.approx import approx_top_sources
 from sourcetags.operators.explore import catalog_report as explore_report
 from sourcetags.operators.profile import count_matrix, share_matrix, value_profile, wide_profile
@@ -15,7 +16,6 @@ from sourcetags.operators.tagging import (
     STRICT_RULES,
     majority_tags,
     source_catalog,
-    tag_catalog,
 )
 from sourcetags.functions.columns import clean_name
 from sourcetags.plans.sqlparts import DEFAULT_RULES_SQL, EXPANDED_CTE, PROFILE_CTE, sql_label, sql_rule
@@ -194,3 +194,20 @@ m AS (SELECT source_singular, """ + ", ".join(
 SELECT source_singular, """ + ", ".join(clean_name(v) for v in SHARE_MATRIX_VALUES) + ", total, " + ", ".join(
     f"CAST({clean_name(v)} AS DOUBLE) / total AS {clean_name(v)}_pct" for v in SHARE_MATRIX_VALUES
 ) + " FROM m"
+
+
+def tag_sources_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default-rule catalog of the current events only: the latest version of each data_id.
+
+    Exact repeats and superseded revisions of an event would otherwise count once per
+    copy in every source's profile; here each event counts once, as it now stands.
+    """
+    current = latest_versions(read_events(spark, tables_dir))
+    return source_catalog(current, DEFAULT_RULES)
+
+
+TAG_SOURCES_CURRENT_SQL = TAG_SOURCES_SQL.replace(
+    "SELECT row_number() OVER () AS rid, * FROM incidents WHERE source IS NOT NULL",
+    "SELECT row_number() OVER () AS rid, * FROM (SELECT * FROM incidents "
+    "QUALIFY row_number() OVER (PARTITION BY data_id ORDER BY timestamp DESC) = 1) WHERE source IS NOT NULL",
+)

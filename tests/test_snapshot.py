@@ -1,7 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
-
 from sourcetags.operators.snapshot import merge_snapshot
 from sourcetags.plans import ingest
 from tests.conftest import tables

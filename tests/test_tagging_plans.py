@@ -10,6 +10,7 @@ CASES = [
     (plans.catalog, plans.TAG_SOURCES_SQL),
     (plans.tag_catalog_strict, plans.TAG_CATALOG_STRICT_SQL),
     (plans.tag_coverage, plans.TAG_COVERAGE_SQL),
+    (plans.tag_sources_current, plans.TAG_SOURCES_CURRENT_SQL),
 ]
 
 
