@@ -55,3 +55,22 @@ def test_cli_options_are_typed():
     assert opts.output_format == "csv"
     with pytest.raises(ValueError):
         job._parse_args(["--input", "i", "--output", "o", "--format", "xml"])
+
+
+def test_report_job_matches_single_jobs(spark, scratch):
+    from sourcetags.plans import calibration, tagging
+    from sourcetags.report_job import run_report_job
+
+    d = tables("0.01")
+    events = job.read_job_input(spark, f"{d}/incidents.parquet")
+    paths = run_report_job(events, os.path.join(scratch, "reports"), fmt="parquet")
+
+    def read(name):
+        return spark.read.parquet(paths[name])
+
+    assert_matches(read("catalog"), TAG_SOURCES_SQL, d)
+    assert_matches(read("majority_tags"), tagging.MAJORITY_TAGS_SQL, d)
+    assert_matches(read("threshold_sweep"), calibration.THRESHOLD_SWEEP_SQL, d)
+    assert_matches(read("share_stats"), calibration.SHARE_STATS_SQL, d)
+    assert_matches(read("preset_tag_counts"), calibration.PRESET_TAG_COUNTS_SQL, d)
+    assert_matches(read("untagged_values"), calibration.UNTAGGED_VALUES_SQL, d)
