@@ -27,21 +27,24 @@ def source_totals(expanded: DataFrame, src: str = SINGULAR_COL) -> DataFrame:
 
 
 def value_profile(
-    expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, src: str = SINGULAR_COL
+    expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, src: str = SINGULAR_COL, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Long profile: ``dimension, <src>, value, cnt, total, pct`` over several columns at once.
+    """Long profile: ``*by, dimension, <src>, value, cnt, total, pct`` over several columns at once.
 
     A NULL value is its own group and counts in ``total``; ``pct = cnt / total`` is
     an unrounded double, so the shares of one source and dimension sum to 1. All
     dimensions come from a single scan: each expanded row is unpivoted into one
-    (dimension, value) pair per column before the one aggregation.
+    (dimension, value) pair per column before the one aggregation. With ``by``
+    (for example the event year), every key combination gets a profile of its own.
     """
     dims = list(dims)
-    return profile_from_counts(value_counts_long(expanded, dims, src), dims[0], src)
+    return profile_from_counts(value_counts_long(expanded, dims, src, by), dims[0], src, by)
 
 
-def value_counts_long(expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, src: str = SINGULAR_COL) -> DataFrame:
-    """``<src>, dimension, value, cnt``: expanded rows per source and value of each column."""
+def value_counts_long(
+    expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, src: str = SINGULAR_COL, by: Sequence[str] = ()
+) -> DataFrame:
+    """``*by, <src>, dimension, value, cnt``: expanded rows per source and value of each column."""
     pairs = F.array(
         *[
             F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
@@ -49,17 +52,18 @@ def value_counts_long(expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, s
         ]
     )
     return (
-        expanded.select(src, F.inline(pairs))
-        .groupBy(src, "dimension", "value")
+        expanded.select(*by, src, F.inline(pairs))
+        .groupBy(*by, src, "dimension", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 
 
-def profile_from_counts(counts: DataFrame, first_dim: str, src: str = SINGULAR_COL) -> DataFrame:
+def profile_from_counts(counts: DataFrame, first_dim: str, src: str = SINGULAR_COL, by: Sequence[str] = ()) -> DataFrame:
     """Add each source's ``total`` and every value's ``pct`` to per-value counts."""
     # Every dimension of a source sums to the same total, so take the first one's.
-    total = F.sum(F.when(F.col("dimension") == first_dim, F.col("cnt"))).over(Window.partitionBy(src))
-    return counts.select("dimension", src, "value", "cnt", total.alias("total")).withColumn(
+    per_source = Window.partitionBy(*by, src)
+    total = F.sum(F.when(F.col("dimension") == first_dim, F.col("cnt"))).over(per_source)
+    return counts.select(*by, "dimension", src, "value", "cnt", total.alias("total")).withColumn(
         "pct", F.col("cnt") / F.col("total")
     )
 

@@ -37,6 +37,27 @@ SOURCE_SHARES_SQL = "WITH " + PROFILE_CTE + """
 SELECT dimension, source_singular, value, cnt, total, pct FROM profile"""
 
 
+def source_shares_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long profile computed separately for each event year, to see whether a source's focus drifts.
+
+    ``total`` and ``pct`` are within the source's rows of that year.
+    """
+    return value_profile(expand_sources(read_events(spark, tables_dir)), by=("year",))
+
+
+SOURCE_SHARES_BY_YEAR_SQL = "WITH " + EXPANDED_CTE + """,
+stacked AS (
+  SELECT year, source_singular, 'country' AS dimension, country AS value FROM expanded
+  UNION ALL
+  SELECT year, source_singular, 'sub_event_type', sub_event_type FROM expanded
+),
+counted AS (SELECT year, dimension, source_singular, value, count(*) AS cnt FROM stacked GROUP BY ALL)
+SELECT year, dimension, source_singular, value, cnt,
+       CAST(sum(cnt) OVER (PARTITION BY year, source_singular, dimension) AS BIGINT) AS total,
+       CAST(cnt AS DOUBLE) / CAST(sum(cnt) OVER (PARTITION BY year, source_singular, dimension) AS DOUBLE) AS pct
+FROM counted"""
+
+
 def majority_tags_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tag earned under the job's default rules, with its counts."""
     return majority_tags(_profile(spark, tables_dir), DEFAULT_RULES)

@@ -6,6 +6,7 @@ from tests.oracle import assert_matches
 
 CASES = [
     (plans.source_shares, plans.SOURCE_SHARES_SQL),
+    (plans.source_shares_by_year, plans.SOURCE_SHARES_BY_YEAR_SQL),
     (plans.majority_tags_default, plans.MAJORITY_TAGS_SQL),
     (plans.catalog, plans.TAG_SOURCES_SQL),
     (plans.tag_catalog_strict, plans.TAG_CATALOG_STRICT_SQL),
