@@ -20,12 +20,20 @@ WORD_RUN = WORD_CHAR + "+"
 _ELLIPSIS = "\\u2026"
 
 
+def small_lookup(df: DataFrame, column: str, limit: int = MAX_LOOKUP) -> list[str] | None:
+    """The distinct non-NULL values of a lookup column, sorted, or None when there are more than ``limit``."""
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return sorted(r[0] for r in rows)
+
+
 def collect_lookup(df: DataFrame, column: str) -> list[str]:
     """The values of a small lookup table (stop words, phrases) as a Python list, size-checked."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_LOOKUP + 1).collect()
-    if len(rows) > MAX_LOOKUP:
+    values = small_lookup(df, column)
+    if values is None:
         raise ValueError(f"lookup table column {column} has more than {MAX_LOOKUP} entries")
-    return sorted(r[0] for r in rows)
+    return values
 
 
 def normalise_text(c: Column) -> Column:
@@ -40,6 +48,15 @@ def normalise_text(c: Column) -> Column:
     return s
 
 
+def _note_words(text_col: str) -> Column:
+    return F.array_remove(F.split(F.trim(normalise_text(F.col(text_col))), " +"), "")
+
+
+def _plain_token(t: Column) -> Column:
+    """Tokens kept before the stop-word test: not all digits, at least two characters."""
+    return ~t.rlike(r"^\p{Nd}+$") & (F.length(t) >= 2)
+
+
 def clean_tokens(
     events: DataFrame, stop_words: Sequence[str], text_col: str = "notes", keep: Sequence[str] = ("data_id",)
 ) -> DataFrame:
@@ -48,18 +65,62 @@ def clean_tokens(
     Tokens that are stop words, all digits or shorter than two characters are
     dropped; the list may be empty.
     """
-    words = F.array_remove(F.split(F.trim(normalise_text(F.col(text_col))), " +"), "")
     stops = sorted(set(stop_words))
 
     def keep_token(t: Column) -> Column:
         # A literal IN list this long compiles to a hash-set lookup, not a scan.
-        ok = ~t.rlike(r"^\p{Nd}+$") & (F.length(t) >= 2)
-        return ok & ~t.isin(stops) if stops else ok
+        return _plain_token(t) & ~t.isin(stops) if stops else _plain_token(t)
 
-    kept = F.filter(words, keep_token)
+    kept = F.filter(_note_words(text_col), keep_token)
     return events.where(F.col(text_col).isNotNull()).select(*keep, text_col, kept.alias("tokens"))
 
 
+def clean_tokens_joined(
+    events: DataFrame, stop_words: DataFrame, text_col: str = "notes", keep: Sequence[str] = ("data_id",)
+) -> DataFrame:
+    """:func:`clean_tokens` with the stop words as a table that is joined, not inlined.
+
+    For stop-word lists too long to inline. Identical rows are collapsed with their
+    multiplicity first, each token carries its position through a left join to the
+    stop words, and the kept tokens are gathered back per row in position order; the
+    multiplicity then restores every copy. A row whose tokens are all dropped keeps
+    an empty list.
+    """
+    cols = [*keep, text_col]
+    rows = (
+        events.where(F.col(text_col).isNotNull())
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*cols, "_n", F.posexplode_outer(_note_words(text_col)).alias("_pos", "_tok"))
+    )
+    stops = stop_words.where(F.col("word").isNotNull()).select(F.col("word").alias("_stop")).distinct()
+    flagged = rows.join(stops, rows["_tok"] == stops["_stop"], "left")
+    item = F.when(
+        F.col("_tok").isNotNull() & F.col("_stop").isNull() & _plain_token(F.col("_tok")),
+        F.struct("_pos", "_tok"),
+    )
+    lists = flagged.groupBy(*cols, "_n").agg(F.sort_array(F.collect_list(item)).alias("_t"))
+    return lists.select(
+        *cols,
+        F.transform("_t", lambda x: x["_tok"]).alias("tokens"),
+        F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
+
+
+def clean_tokens_with(
+    events: DataFrame,
+    stop_words: DataFrame,
+    text_col: str = "notes",
+    keep: Sequence[str] = ("data_id",),
+    max_inline: int = MAX_LOOKUP,
+) -> DataFrame:
+    """:func:`clean_tokens` with a stop-word table: inlined up to ``max_inline`` words, joined beyond."""
+    stops = small_lookup(stop_words, "word", max_inline)
+    if stops is None:
+        return clean_tokens_joined(events, stop_words, text_col, keep)
+    return clean_tokens(events, stops, text_col, keep)
+
+
 def corpus_sizes(tokens: DataFrame) -> DataFrame:
     """Rows before deduplication, rows with tokens, and distinct non-empty token lists, in one pass."""
     per_list = tokens.groupBy("tokens").agg(F.count(F.lit(1)).alias("n"))

@@ -20,15 +20,13 @@ def _notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned token lists of every note, one row per event row."""
-    stops = text.collect_lookup(read_table(spark, tables_dir, "stop_words"), "word")
-    return text.clean_tokens(_notes(spark, tables_dir), stops)
+    return text.clean_tokens_with(_notes(spark, tables_dir), read_table(spark, tables_dir, "stop_words"))
 
 
 def dedup_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per distinct non-empty cleaned token list; logs the sizes before and after."""
-    stops = text.collect_lookup(read_table(spark, tables_dir, "stop_words"), "word")
-    events = _notes(spark, tables_dir)
-    tokens = text.clean_tokens(events, stops, keep=("data_id", "timestamp"))
+    stops = read_table(spark, tables_dir, "stop_words")
+    tokens = text.clean_tokens_with(_notes(spark, tables_dir), stops, keep=("data_id", "timestamp"))
     sizes = text.corpus_sizes(tokens).first()
     log.info(
         "corpus rows before deduplication: %d, with tokens: %d, after: %d",

@@ -62,6 +62,21 @@ def test_clean_tokens_match_python(spark, notes):
     assert got == want
 
 
+def test_joined_stop_words_match_inlined(spark, notes):
+    d = tables("0.01")
+    stops = spark.read.parquet(f"{d}/stop_words.parquet")
+    # Odd rows made up for the test: a repeated row, a note of stop words only, an
+    # empty note, a NULL id and a NULL note.
+    odd = [(7, "the and of"), (7, "the and of"), (8, ""), (None, "Police met marchers"), (9, None)]
+    df = spark.createDataFrame(notes[:2000] + odd, "data_id long, notes string")
+    words = [r["word"] for r in stops.collect()]
+    want = Counter((r[0], r[1], tuple(r[2])) for r in ops.clean_tokens(df, words).collect())
+    joined = ops.clean_tokens_with(df, stops, max_inline=0)
+    got = Counter((r[0], r[1], tuple(r[2])) for r in joined.collect())
+    assert got == want
+    assert want[(7, "the and of", ())] == 2
+
+
 def test_ellipsis_and_odd_rows(spark):
     # Notes made up for the test: an ellipsis word, an unclosed bracket, a tab and a digit run.
     rows = [(1, "Crowds gath… near the… square"), (2, "x [unclosed y\t\tz 123 ab-cd"), (3, None)]
