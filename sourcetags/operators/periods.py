@@ -25,6 +25,12 @@ def daily_counts(expanded: DataFrame, date_col: str = "event_date") -> DataFrame
     return expanded.groupBy(date_col).agg(F.count(F.lit(1)).alias("count"))
 
 
+def source_daily_counts(expanded: DataFrame, src: str = SINGULAR_COL, date_col: str = "event_date") -> DataFrame:
+    """Expanded rows per source and date: summed over sources it gives the daily counts,
+    and with each date's period it gives the periods a source reports in."""
+    return expanded.groupBy(src, date_col).agg(F.count(F.lit(1)).alias("count"))
+
+
 def date_span(expanded: DataFrame, date_col: str = "event_date") -> DataFrame:
     """First and last date, number of distinct dates, and the calendar quarter ends between them."""
     span = expanded.agg(
@@ -76,6 +82,8 @@ def fit_periods(
         F.unix_date(date_col).cast("double").alias("day"), F.col(weight_col).cast("double").alias("w")
     )
     vectors = VectorAssembler(inputCols=["day"], outputCol="features").transform(points).coalesce(1).cache()
+    # Fill the cache before the starts run side by side, so that they share one copy.
+    vectors.count()
 
     def fit(i: int) -> tuple[float, list[float]]:
         km = KMeans(k=k, maxIter=max_iter, seed=seed + i, initMode=init_mode, weightCol="w", tol=1e-9)

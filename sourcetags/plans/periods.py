@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sourcetags.operators import periods
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.tagging import STRICT_RULES, source_catalog
 from sourcetags.plans.sqlparts import EXPANDED_CTE
+from sourcetags.session import shared_dir
 from sourcetags.sources.tables import read_events
 
 # K-means settings of the period tagger: four periods, the best of ten seeded starts, at most 100 rounds.
@@ -43,27 +45,42 @@ SELECT first_date, last_date, n_dates,
 FROM s"""
 
 
-def _model(expanded: DataFrame) -> periods.PeriodModel:
-    return periods.fit_periods(periods.daily_counts(expanded), PERIODS, STARTS, ROUNDS)
+def _model(daily: DataFrame) -> periods.PeriodModel:
+    return periods.fit_periods(daily, PERIODS, STARTS, ROUNDS)
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder, lineage cut.
+
+    The period jobs read their small aggregate twice (to fit and to label); saving it
+    keeps the events from being scanned twice and survives a lost executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _source_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _saved(periods.source_daily_counts(_expanded(spark, tables_dir)))
+
+
+def _daily_from_source_days(source_days: DataFrame) -> DataFrame:
+    return source_days.groupBy("event_date").agg(F.sum("count").alias("count"))
 
 
 def daily_counts_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily expanded-row counts with the k-means time period of each date."""
-    expanded = _expanded(spark, tables_dir)
-    daily = periods.daily_counts(expanded)
-    model = _model(expanded)
-    return periods.label_periods(daily, model).select("event_date", "time_period", "count")
+    daily = _saved(periods.daily_counts(_expanded(spark, tables_dir)))
+    return periods.label_periods(daily, _model(daily)).select("event_date", "time_period", "count")
 
 
 def tag_time_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source with the time periods it reports in."""
-    expanded = _expanded(spark, tables_dir)
-    return periods.source_periods(expanded, _model(expanded))
+    source_days = _source_days(spark, tables_dir)
+    return periods.source_periods(source_days, _model(_daily_from_source_days(source_days)))
 
 
 def tag_catalog_strict_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strict catalog joined with the periods each strict source reports in."""
-    events = read_events(spark, tables_dir)
-    expanded = expand_sources(events)
-    pairs = periods.source_periods(expanded, _model(expanded))
-    return source_catalog(events, STRICT_RULES, how="inner").join(pairs, "source_singular")
+    source_days = _source_days(spark, tables_dir)
+    pairs = periods.source_periods(source_days, _model(_daily_from_source_days(source_days)))
+    return source_catalog(read_events(spark, tables_dir), STRICT_RULES, how="inner").join(pairs, "source_singular")

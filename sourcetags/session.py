@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Staged files and checkpoints go here so that any executor can read them after
-    another one is lost. Raises when the session names no such folder.
+    another one is lost. On a cluster it raises when the session names no such
+    folder; a local-mode session, whose executors share one machine, gets a new
+    temporary folder instead.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -37,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
             conf_dir = None
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
+    if not conf_dir and spark.sparkContext.master.startswith("local"):
+        conf_dir = tempfile.mkdtemp(prefix="sourcetags-")
     if not conf_dir:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for staged files")
     if spark.sparkContext.getCheckpointDir() is None:
