@@ -57,6 +57,16 @@ def test_exact_members_of_substring_pairs_are_the_expansion(spark, data):
     assert audit_row.match_count == len(members)
 
 
+@SETTINGS
+@given(rows)
+def test_substring_pairs_equal_brute_force(spark, data):
+    events = spark.createDataFrame(data, SCHEMA)
+    strings = {r[0] for r in data if r[0] is not None}
+    names = {p.strip() for s in strings for p in s.split(";")} - {""}
+    want = {(s, n) for s in strings for n in names if n.lower() in s.lower()}
+    assert {(r.source, r.source_singular) for r in audit.substring_join(events).collect()} == want
+
+
 @SETTINGS
 @given(rows, st.floats(min_value=0.51, max_value=1.0))
 def test_majority_share_gives_at_most_one_tag(spark, data, share):
