@@ -8,7 +8,7 @@ an arg-max: at ``pct_min <= 0.5`` one source can hold several tags of a column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +74,7 @@ def tag_catalog(
     rules: Sequence[TagRule] = DEFAULT_RULES,
     how: str = "left",
     src: str = SINGULAR_COL,
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per source and combination of its tags; columns ``<dim>, <dim>_total, <dim>_pct``.
 
@@ -81,8 +82,10 @@ def tag_catalog(
     ``how="left"`` untagged sources stay with NULL tags; with ``how="inner"`` only
     sources holding a tag of every rule remain. The profile arrives partitioned by
     source (from its window), so gathering each source's few passing tags needs no
-    further shuffle and no join.
+    further shuffle and no join. ``extra`` names further aggregates over a source's
+    profile rows, computed in the same grouping and appended as columns.
     """
+    extra = dict(extra or {})
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     gathered = profile.groupBy(src).agg(
@@ -98,7 +101,8 @@ def tag_catalog(
                 )
             ).alias(f"_tags{i}")
             for i, rule in enumerate(rules)
-        ]
+        ],
+        *[agg.alias(name) for name, agg in extra.items()],
     )
     explode = F.explode_outer if how == "left" else F.explode
     out = gathered
@@ -111,7 +115,7 @@ def tag_catalog(
             F.col(f"_tag{i}.{rule.dim}_total").alias(f"{rule.dim}_total"),
             F.col(f"_tag{i}.{rule.dim}_pct").alias(f"{rule.dim}_pct"),
         ]
-    return out.select(*cols)
+    return out.select(*cols, *extra)
 
 
 def source_catalog(

@@ -141,19 +141,19 @@ FROM b JOIN lh USING (band) GROUP BY ALL"""
 def source_reach_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default-rule catalog with each source's volume, country count and region count.
 
-    The profile and the reach counts come from the same expanded rows; a source's
-    total is in its profile rows, so the only join is on the source key between two
-    per-source tables.
+    One profile over country, sub-event type and region feeds both: the reach counts
+    are further aggregates of the catalog's own per-source grouping (a source's
+    total is in every profile row; it has one row per country and per region), so
+    the events are scanned once and nothing is joined.
     """
     expanded = expand_sources(read_events(spark, tables_dir))
     profile = value_profile(expanded, ("country", "sub_event_type", "region"))
-    catalog = tag_catalog(profile, DEFAULT_RULES)
-    per_source = profile.groupBy("source_singular").agg(
-        F.max("total").alias("total"),
-        F.count_if(F.col("dimension") == "country").alias("country_count"),
-        F.count_if(F.col("dimension") == "region").alias("region_count"),
-    )
-    return catalog.join(per_source, "source_singular")
+    reach = {
+        "total": F.max("total"),
+        "country_count": F.count_if(F.col("dimension") == "country"),
+        "region_count": F.count_if(F.col("dimension") == "region"),
+    }
+    return tag_catalog(profile, DEFAULT_RULES, extra=reach)
 
 
 SOURCE_REACH_CATALOG_SQL = "WITH cat AS (" + TAG_SOURCES_SQL + "), " + EXPANDED_CTE.strip() + """,
