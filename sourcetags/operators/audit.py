@@ -54,13 +54,11 @@ def substring_join(events: DataFrame, source_col: str = SOURCE_COL, k: int = 4)
     when the whole name occurs at the position its key implies. Work grows with the
     total string length, not with the product of the two sets.
     """
-    strings = (
-        events.where(F.col(source_col).isNotNull())
-        .select(F.col(source_col).alias("source"))
-        .distinct()
-        .withColumn("_low", F.lower("source"))
-    )
-    names = _keyed_names(distinct_pieces(events, source_col).where(F.col(SINGULAR_COL) != ""), k)
+    # Both sides come from the one set of distinct strings (a list's pieces depend on
+    # its text only), so the join's branches share a single scan and exchange.
+    distinct_strings = events.where(F.col(source_col).isNotNull()).select(F.col(source_col).alias("source")).distinct()
+    strings = distinct_strings.withColumn("_low", F.lower("source"))
+    names = _keyed_names(distinct_pieces(distinct_strings, "source").where(F.col(SINGULAR_COL) != ""), k)
     short = sorted(
         r[0] for r in names.where(F.col("_nlen") < k).select("_nlen").distinct().limit(k).collect()
     )

@@ -11,6 +11,7 @@ from sourcetags.operators.profile import source_totals, value_profile
 from sourcetags.operators.tagging import DEFAULT_RULES, majority_tags, tag_catalog
 from sourcetags.plans.sqlparts import DEFAULT_RULES_SQL, EXPANDED_CTE, PROFILE_CTE, sql_label, sql_rule
 from sourcetags.plans.tagging import TAG_SOURCES_SQL
+from sourcetags.session import saved
 from sourcetags.sources.tables import read_events, read_table
 
 
@@ -18,6 +19,11 @@ def _profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_profile(expand_sources(read_events(spark, tables_dir)))
 
 
+def _saved_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile saved once, for reports that read it from two branches."""
+    return saved(_profile(spark, tables_dir))
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values still taggable over 101 share thresholds and 6 volume floors, both dimensions."""
     return cal.threshold_sweep(spark, _profile(spark, tables_dir))
@@ -36,7 +42,7 @@ FROM grid g"""
 
 def share_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and standard deviation of each sub-event type's share over all sources."""
-    return cal.share_stats(_profile(spark, tables_dir), "sub_event_type")
+    return cal.share_stats(_saved_profile(spark, tables_dir), "sub_event_type")
 
 
 SHARE_STATS_SQL = "WITH " + PROFILE_CTE + """,
@@ -86,13 +92,13 @@ def _tags(profile: DataFrame) -> DataFrame:
 
 def tagged_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries and sub-event types that at least one source is tagged with."""
-    p = _profile(spark, tables_dir)
+    p = _saved_profile(spark, tables_dir)
     return cal.tagged_values(p, _tags(p), tagged=True)
 
 
 def untagged_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries and sub-event types present in the data that no source is tagged with."""
-    p = _profile(spark, tables_dir)
+    p = _saved_profile(spark, tables_dir)
     return cal.tagged_values(p, _tags(p), tagged=False)
 
 
@@ -109,7 +115,7 @@ SELECT dimension, value FROM vals WHERE (dimension, {sql_label('value')}) NOT IN
 
 def coverage_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each map country as tagged, untagged or absent."""
-    p = _profile(spark, tables_dir)
+    p = _saved_profile(spark, tables_dir)
     return cal.coverage_status(read_table(spark, tables_dir, "map_countries"), p, _tags(p))
 
 
@@ -125,7 +131,7 @@ FROM map_countries"""
 
 def source_volume_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two 100-bin histograms of source totals, split at 100 uses."""
-    return cal.source_volume_histogram(source_totals(expand_sources(read_events(spark, tables_dir))))
+    return cal.source_volume_histogram(saved(source_totals(expand_sources(read_events(spark, tables_dir)))))
 
 
 SOURCE_VOLUME_HISTOGRAM_SQL = "WITH " + EXPANDED_CTE + """,

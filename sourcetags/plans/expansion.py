@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sourcetags.operators import audit, expand
+from sourcetags.functions.columns import source_pieces
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.profile import source_totals, top_k
 from sourcetags.plans.sqlparts import EXPANDED_CTE, sql_strip
 from sourcetags.schema import EVENT_NAMES, SINGULAR_COL
+from sourcetags.session import saved
 from sourcetags.sources.tables import read_events
 
 
@@ -89,16 +91,16 @@ FROM per_id GROUP BY 1"""
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domains of country, sub_event_type, actor1 and of the individual sources."""
-    events = _events(spark, tables_dir)
-    plain = events.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("country", "sub_event_type", "actor1")]
-            )
-        )
+    # Each row yields its three plain values and one pair per source piece, so one
+    # scan and one distinct cover all four domains.
+    plain = F.array(
+        *[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("country", "sub_event_type", "actor1")]
+    )
+    pieces = F.transform(
+        F.coalesce(source_pieces("source"), F.array().cast("array<string>")),
+        lambda p: F.struct(F.lit(SINGULAR_COL).alias("dimension"), p.alias("value")),
     )
-    pieces = expand_sources(events).select(F.lit(SINGULAR_COL).alias("dimension"), F.col(SINGULAR_COL).alias("value"))
-    return plain.unionByName(pieces).distinct()
+    return _events(spark, tables_dir).select(F.inline(F.concat(plain, pieces))).distinct()
 
 
 DISTINCT_VALUES_SQL = "WITH " + EXPANDED_CTE + """
@@ -108,9 +110,16 @@ UNION SELECT DISTINCT 'actor1', actor1 FROM incidents
 UNION SELECT DISTINCT 'source_singular', source_singular FROM expanded"""
 
 
+def _source_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct source lists, saved once: the containment join reads them from
+    several branches, and they are far fewer than the events."""
+    events = _events(spark, tables_dir)
+    return saved(events.where(F.col("source").isNotNull()).select("source").distinct())
+
+
 def substring_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct source string paired with every known name it contains, ignoring case."""
-    return audit.substring_join(_events(spark, tables_dir))
+    return audit.substring_join(_source_strings(spark, tables_dir))
 
 
 SUBSTRING_JOIN_SQL = f"""
@@ -123,7 +132,7 @@ SELECT s.source, n.source_singular FROM s JOIN n
 
 def match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Substring pairs that are and are not exact list members."""
-    return audit.match_audit(audit.substring_join(_events(spark, tables_dir)))
+    return audit.match_audit(audit.substring_join(_source_strings(spark, tables_dir)))
 
 
 MATCH_AUDIT_SQL = "WITH pairs AS (" + SUBSTRING_JOIN_SQL + f"""),

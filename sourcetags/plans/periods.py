@@ -9,7 +9,7 @@ from sourcetags.operators import periods
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.tagging import STRICT_RULES, source_catalog
 from sourcetags.plans.sqlparts import EXPANDED_CTE
-from sourcetags.session import shared_dir
+from sourcetags.session import saved
 from sourcetags.sources.tables import read_events
 
 # K-means settings of the period tagger: four periods, the best of ten seeded starts, at most 100 rounds.
@@ -49,18 +49,8 @@ def _model(daily: DataFrame) -> periods.PeriodModel:
     return periods.fit_periods(daily, PERIODS, STARTS, ROUNDS)
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved to the shared checkpoint folder, lineage cut.
-
-    The period jobs read their small aggregate twice (to fit and to label); saving it
-    keeps the events from being scanned twice and survives a lost executor.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _source_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved(periods.source_daily_counts(_expanded(spark, tables_dir)))
+    return saved(periods.source_daily_counts(_expanded(spark, tables_dir)))
 
 
 def _daily_from_source_days(source_days: DataFrame) -> DataFrame:
@@ -69,7 +59,7 @@ def _daily_from_source_days(source_days: DataFrame) -> DataFrame:
 
 def daily_counts_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily expanded-row counts with the k-means time period of each date."""
-    daily = _saved(periods.daily_counts(_expanded(spark, tables_dir)))
+    daily = saved(periods.daily_counts(_expanded(spark, tables_dir)))
     return periods.label_periods(daily, _model(daily)).select("event_date", "time_period", "count")
 
 

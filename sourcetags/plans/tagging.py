@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from sourcetags.job import TagJobOptions, run_tag_job
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.snapshot import latest_versions
-from sourcetags.operators.approx import approx_top_sources
 from sourcetags.operators.explore import catalog_report as explore_report
-from sourcetags.operators.profile import count_matrix, share_matrix, value_profile, wide_profile
+from sourcetags.operators.profile import count_matrix, share_matrix, top_k, value_profile, wide_profile
 from sourcetags.operators.tagging import (
     DEFAULT_RULES,
     STRICT_RULES,
     majority_tags,
     source_catalog,
+    tag_catalog,
 )
 from sourcetags.functions.columns import clean_name
 from sourcetags.plans.sqlparts import DEFAULT_RULES_SQL, EXPANDED_CTE, PROFILE_CTE, sql_label, sql_rule
-from sourcetags.session import run_dir
+from sourcetags.session import run_dir, saved
 from sourcetags.sources.files import read_table_files, write_table
 from sourcetags.sources.tables import read_events, table_path
 
@@ -179,9 +179,12 @@ def country_profile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report rows of the ten most used sources: URL, name and both tags."""
-    events = read_events(spark, tables_dir)
-    top = approx_top_sources(expand_sources(events)).select("source_singular")
-    return explore_report(source_catalog(events, DEFAULT_RULES), top)
+    # The saved profile feeds both the catalog and the source volumes (its ``total``),
+    # so the events are scanned once.
+    profile = saved(_profile(spark, tables_dir))
+    totals = profile.where(F.col("dimension") == "country").select("source_singular", "total").distinct()
+    top = top_k(totals, "source_singular", 10, count_col="total").select("source_singular")
+    return explore_report(tag_catalog(profile, DEFAULT_RULES), top)
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution re-plans joins and partition counts
 # from runtime sizes, splits skewed join partitions, and times are read as UTC.
@@ -49,6 +49,17 @@ def shared_dir(spark: SparkSession) -> str:
     return conf_dir.rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once now and saved to the shared checkpoint folder, lineage cut.
+
+    For a small intermediate (a profile, per-source totals, daily counts) that a job
+    reads from several branches: without it each branch would scan and aggregate
+    the events again, and a lost executor would force a re-scan too.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/sourcetags/{name}-{uuid.uuid4().hex[:12]}"
