@@ -6,79 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcetags.functions.columns import source_pieces
+from sourcetags.operators import substrings
 from sourcetags.operators.expand import distinct_pieces
 from sourcetags.schema import SINGULAR_COL, SOURCE_COL
 
 
-def _keyed_names(names: DataFrame, k: int) -> DataFrame:
-    """Each name with the ``k``-character piece it is joined on and that piece's offset.
-
-    A name of at least ``k`` characters takes its piece shared by the fewest names
-    (ties: the earliest), so a common stretch such as 'the ' does not pile many
-    names onto one key; a shorter name is its own key at offset 0.
-    """
-    low = names.withColumn("_nlow", F.lower(SINGULAR_COL)).withColumn("_nlen", F.length("_nlow"))
-    pieces = low.where(F.col("_nlen") >= k).select(
-        SINGULAR_COL,
-        "_nlow",
-        "_nlen",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(1), F.col("_nlen") - (k - 1)), lambda p: F.substring("_nlow", p, k))
-        ).alias("_off", "_key"),
-    )
-    shared_by = pieces.groupBy("_key").agg(F.count(F.lit(1)).alias("_names"))
-    rarest = (
-        pieces.join(shared_by, "_key")
-        .groupBy(SINGULAR_COL, "_nlow", "_nlen")
-        .agg(F.min_by(F.struct("_key", "_off"), F.struct("_names", "_off", "_key")).alias("_pick"))
-        .select(SINGULAR_COL, "_nlow", "_nlen", "_pick._key", "_pick._off")
-    )
-    short = low.where(F.col("_nlen") < k).select(
-        SINGULAR_COL, "_nlow", "_nlen", F.col("_nlow").alias("_key"), F.lit(0).alias("_off")
-    )
-    return rarest.unionByName(short)
-
-
 def substring_join(events: DataFrame, source_col: str = SOURCE_COL, k: int = 4) -> DataFrame:
     """Pairs (source string, known name) where the lower-cased string contains the lower-cased name.
 
     The names are the distinct non-empty stripped pieces of all lists; matching is a
     literal substring test, so 'Today' pairs with every string citing 'Calmora Today'.
-
-    Compared naively this costs strings x names. Here it is an exact equi-join: a
-    name of at least ``k`` characters is keyed by one of its ``k``-character pieces
-    (the one fewest names share) and every string emits the ``k``-character
-    substring at each of its positions; a shorter name is keyed by itself, and
-    strings also emit their substrings of exactly the short lengths that occur (at
-    most ``k - 1`` of them, collected as a handful of integers). A candidate is kept
-    when the whole name occurs at the position its key implies. Work grows with the
-    total string length, not with the product of the two sets.
+    It runs as the exact ``k``-character equi-join of :mod:`substrings`, so its cost
+    grows with the total string length, not with strings x names.
     """
     # Both sides come from the one set of distinct strings (a list's pieces depend on
-    # its text only), so the join's branches share a single scan and exchange.
+    # its text only).
     distinct_strings = events.where(F.col(source_col).isNotNull()).select(F.col(source_col).alias("source")).distinct()
-    strings = distinct_strings.withColumn("_low", F.lower("source"))
-    names = _keyed_names(distinct_pieces(distinct_strings, "source").where(F.col(SINGULAR_COL) != ""), k)
-    short = sorted(
-        r[0] for r in names.where(F.col("_nlen") < k).select("_nlen").distinct().limit(k).collect()
+    names = (
+        distinct_pieces(distinct_strings, "source")
+        .where(F.col(SINGULAR_COL) != "")
+        .withColumn("_nlow", F.lower(SINGULAR_COL))
     )
-    lengths = F.array(*[F.lit(n) for n in [k] + short])
+    keyed = substrings.keyed_needles(names, "_nlow", k)
     # Each string fans out into a few rows per character: give that work every core
     # even when adaptive execution coalesced the distinct strings into few partitions.
     parts = events.sparkSession.sparkContext.defaultParallelism
-    keyed = (
-        strings.where(F.length("_low") > 0)
-        .repartition(parts)
-        .select("source", "_low", F.explode(F.sequence(F.lit(1), F.length("_low"))).alias("pos"))
-        .select("source", "_low", "pos", F.explode(lengths).alias("len"))
-        .where(F.col("pos") + F.col("len") - 1 <= F.length("_low"))
-        .select("source", "_low", "pos", F.expr("substring(_low, pos, len)").alias("_key"))
-    )
-    # The names are the build side of a shuffle hash join; the exploded strings only stream.
-    start = F.col("pos") - F.col("_off")
-    matched = keyed.join(names.hint("shuffle_hash"), "_key").where(
-        (start >= 1) & (F.expr("substring(_low, pos - _off, _nlen)") == F.col("_nlow"))
-    )
+    strings = distinct_strings.withColumn("_low", F.lower("source")).repartition(parts)
+    matched = substrings.find_all(strings, "_low", keyed, "_nlow", substrings.key_lengths(keyed, k))
     return matched.select("source", SINGULAR_COL).distinct()
 
 

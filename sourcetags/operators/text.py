@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sourcetags.functions.columns import UNICODE_SPACE, WORD_CHAR
+from sourcetags.operators import substrings
 
 # Most entries a lookup list may hold when it is inlined into an expression.
 MAX_LOOKUP = 100_000
@@ -177,15 +178,28 @@ def phrase_pattern(phrases: Sequence[str]) -> str:
     return f"(?<!{WORD_CHAR})(?:{alts})(?!{WORD_CHAR})"
 
 
-def entity_label_counts(events: DataFrame, phrases: DataFrame, text_col: str = "notes") -> DataFrame:
+def _label_counts(found: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Sum per label of ``found`` (``phrase, n``: mentions per matched phrase)."""
+    return found.join(phrases.select("phrase", "label"), "phrase").groupBy("label").agg(
+        F.sum("n").cast("long").alias("count")
+    )
+
+
+def entity_label_counts(
+    events: DataFrame, phrases: DataFrame, text_col: str = "notes", max_inline: int = MAX_LOOKUP
+) -> DataFrame:
     """Mentions per entity label from a (phrase, label) list, scanning notes left to right.
 
     At each position the longest phrase with word boundaries on both sides is taken
     and the scan resumes after it, so a phrase inside a longer match is not counted.
-    The phrase list is inlined into one JVM regular expression (size-checked); the
-    matched texts are counted first and joined back to their labels afterwards.
+    Up to ``max_inline`` phrases are inlined into one JVM regular expression; a
+    longer list goes through :func:`entity_label_counts_joined`. Matched texts are
+    counted first and joined back to their labels afterwards. Empty phrases match
+    nothing.
     """
-    plist = collect_lookup(phrases, "phrase")
+    plist = small_lookup(phrases.where(F.col("phrase") != ""), "phrase", max_inline)
+    if plist is None:
+        return entity_label_counts_joined(events, phrases, text_col)
     if not plist:
         return phrases.select("label").limit(0).withColumn("count", F.lit(0).cast("long"))
     found = (
@@ -194,6 +208,49 @@ def entity_label_counts(events: DataFrame, phrases: DataFrame, text_col: str = "
         .groupBy("phrase")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return found.join(phrases.select("phrase", "label"), "phrase").groupBy("label").agg(
-        F.sum("n").cast("long").alias("count")
+    return _label_counts(found, phrases)
+
+
+def _is_word_char(c: Column) -> Column:
+    return c.rlike(f"^{WORD_CHAR}$")
+
+
+def entity_label_counts_joined(events: DataFrame, phrases: DataFrame, text_col: str = "notes", k: int = 4) -> DataFrame:
+    """:func:`entity_label_counts` for phrase lists too long to inline, with the same matches.
+
+    Identical notes are collapsed with their multiplicity. Every occurrence of every
+    phrase with word boundaries on both sides is found by the exact substring join
+    of :mod:`substrings`; then, per note, the occurrences sorted by start and longest
+    first are folded left to right, keeping one when it starts after the last kept
+    one ends: the same leftmost-longest, non-overlapping choice the regular
+    expression makes. A note's candidates are bounded by its length.
+    """
+    docs = events.where(F.col(text_col).isNotNull()).groupBy(text_col).agg(F.count(F.lit(1)).alias("_n"))
+    needles = substrings.keyed_needles(
+        phrases.where(F.col("phrase").isNotNull() & (F.col("phrase") != "")).select("phrase").distinct(), "phrase", k
+    )
+    hits = substrings.find_all(docs, text_col, needles, "phrase", substrings.key_lengths(needles, k))
+    start = substrings.match_start()
+    end = start + F.col("_len") - 1
+    before = F.expr(f"substring(`{text_col}`, pos - _off - 1, 1)")
+    after = F.expr(f"substring(`{text_col}`, pos - _off + _len, 1)")
+    bounded = ((start == 1) | ~_is_word_char(before)) & ((end == F.length(text_col)) | ~_is_word_char(after))
+    cands = hits.where(bounded).select(
+        text_col, "_n", F.struct(start.alias("s"), (-F.col("_len")).alias("neg_len"), F.col("phrase").alias("p")).alias("_c")
+    )
+    per_doc = cands.groupBy(text_col, "_n").agg(F.sort_array(F.collect_list("_c")).alias("_cs"))
+    init = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("kept"))
+    chosen = F.aggregate(
+        "_cs",
+        init,
+        lambda acc, c: F.when(
+            c["s"] > acc["end"],
+            F.struct((c["s"] - c["neg_len"] - 1).alias("end"), F.concat(acc["kept"], F.array(c["p"])).alias("kept")),
+        ).otherwise(acc),
+    )
+    found = (
+        per_doc.select("_n", F.explode(chosen["kept"]).alias("phrase"))
+        .groupBy("phrase")
+        .agg(F.sum("_n").alias("n"))
     )
+    return _label_counts(found, phrases)

@@ -126,6 +126,39 @@ def test_longest_phrase_wins(spark):
     assert got == {"LOC": 1, "GPE": 1, "X": 1}
 
 
+def test_joined_entities_match_python_scan(spark, notes):
+    d = tables("0.01")
+    phrases_df = spark.read.parquet(f"{d}/entity_phrases.parquet")
+    label = {r["phrase"]: r["label"] for r in phrases_df.collect()}
+    want = Counter()
+    for _, n in notes:
+        for p in py_entities(n, list(label)):
+            want[label[p]] += 1
+    df = spark.createDataFrame(notes, "data_id long, notes string")
+    got = {r["label"]: r["count"] for r in ops.entity_label_counts(df, phrases_df, max_inline=0).collect()}
+    assert got == dict(want) and got
+
+
+def test_joined_entities_odd_notes(spark):
+    # Phrases and notes made up for the test: short and long phrases, one inside
+    # another, at the start and end of a note, inside a word, and a repeated note.
+    phrases = [("Port Aurel", "GPE"), ("Port Aurel-Sud", "LOC"), ("Sud", "X"), ("Po", "Y"), ("Aurel", "Z")]
+    notes = [
+        "In Port Aurel-Sud and Port Aurel, Sudden Sud.",
+        "Sud Po Port Aurel",
+        "Sud Po Port Aurel",
+        "PoPo Aurelia Po",
+        "",
+    ]
+    phrases_df = spark.createDataFrame(phrases, "phrase string, label string")
+    df = spark.createDataFrame([(n,) for n in notes] + [(None,)], "notes string")
+    label = dict(phrases)
+    want = Counter(label[p] for n in notes for p in py_entities(n, list(label)))
+    inline = {r[0]: r[1] for r in ops.entity_label_counts(df, phrases_df).collect()}
+    joined = {r[0]: r[1] for r in ops.entity_label_counts(df, phrases_df, max_inline=0).collect()}
+    assert inline == joined == dict(want)
+
+
 def test_dedup_corpus_matches_python(spark):
     d = tables("0.01")
     stops = {r["word"] for r in pq.read_table(f"{d}/stop_words.parquet").to_pylist()}
