@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sourcetags.plans.periods import PERIODS, ROUNDS, STARTS
 from sourcetags.schema import CATALOG_SCHEMA, EVENT_NAMES, EVENT_SCHEMA
 from sourcetags.session import run_dir
 from sourcetags.sources import api
@@ -35,6 +36,18 @@ def stream_tag_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest(spark, f"{base}/out", schema)
 
 
+def stream_source_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source with the time periods it reports in, kept current by a checkpointed stream.
+
+    Uses the same period settings as the batch job (four periods, ten starts, 100 rounds).
+    """
+    base = run_dir(spark, "stream_source_periods")
+    jobs.start_source_periods(
+        _events(spark, tables_dir), f"{base}/out", f"{base}/checkpoint", PERIODS, STARTS, ROUNDS
+    ).awaitTermination()
+    return read_latest(spark, f"{base}/out", "source_singular string, time_period int")
+
+
 def stream_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current event snapshot maintained by streaming upserts."""
     base = run_dir(spark, "stream_event_snapshot")

@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sourcetags.operators.expand import expand_sources
-from sourcetags.operators.periods import daily_counts
+from sourcetags.operators.periods import daily_counts, fit_periods, source_daily_counts, source_periods
 from sourcetags.operators.profile import profile_from_counts, value_counts_long
 from sourcetags.operators.snapshot import merge_snapshot
 from sourcetags.operators.tagging import DEFAULT_RULES, TagRule, tag_catalog
-from sourcetags.schema import EVENT_SCHEMA
+from sourcetags.schema import EVENT_SCHEMA, SINGULAR_COL
+from sourcetags.session import saved
 from sourcetags.sources import api
 from sourcetags.streaming.epochs import epoch_writer, latest_before
 
@@ -74,6 +76,35 @@ def start_tag_catalog(
     return _start(writer, checkpoint, available_now)
 
 
+def start_source_periods(
+    events: DataFrame,
+    out_table: str,
+    checkpoint: str,
+    k: int = 4,
+    n_init: int = 10,
+    max_iter: int = 100,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Time periods refitted after every batch, with the periods each source reports in.
+
+    The stream keeps expanded-row counts per source and event date in state (bounded
+    by sources x calendar days, far smaller than the events). Each batch saves the
+    full counts once to the shared checkpoint folder, fits the k-means periods on
+    their daily totals, and writes ``source_singular, time_period`` for every source.
+    """
+    counts = source_daily_counts(expand_sources(events))
+
+    def periods_of(batch: DataFrame, _epoch: int) -> DataFrame:
+        full = saved(batch)
+        daily = full.groupBy("event_date").agg(F.sum("count").alias("count"))
+        if daily.isEmpty():
+            return full.select(SINGULAR_COL, F.lit(None).cast("int").alias("time_period")).limit(0)
+        return source_periods(full, fit_periods(daily, k, n_init, max_iter))
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_table, periods_of))
+    return _start(writer, checkpoint, available_now)
+
+
 def start_event_snapshot(events: DataFrame, out_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Upsert each batch of event versions into the snapshot table, keyed by data_id.
 

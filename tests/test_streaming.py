@@ -57,3 +57,23 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     assert_matches(got, periods.DAILY_COUNTS_SQL, d)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
     assert_matches(read_latest(spark, snap, schema), ingest.REFRESH_EVENT_SNAPSHOT_SQL, d)
+
+
+def test_stream_source_periods_equal_batch_after_restart(spark, scratch):
+    d = tables("0.01")
+    inbox = os.path.join(scratch, "in")
+    out = os.path.join(scratch, "out")
+    ck = os.path.join(scratch, "ck")
+    _write_parts(spark, f"{d}/incidents.parquet", inbox, 3, 0, 1)
+
+    def run():
+        s = jobs.file_stream(spark, inbox + "/*", EVENT_SCHEMA, max_files_per_trigger=1)
+        jobs.start_source_periods(s, out, ck, periods.PERIODS, periods.STARTS, periods.ROUNDS).awaitTermination()
+
+    run()
+    _write_parts(spark, f"{d}/incidents.parquet", inbox, 3, 1, 2)
+    run()
+    got = read_latest(spark, out, "source_singular string, time_period int")
+    want = periods.tag_time_period(spark, d)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() > 0
