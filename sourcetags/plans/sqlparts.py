@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference statements of the plans.
+"""DuckDB SQL fragments shared by the SQL statements that restate the plans for tests.
 
 They restate the library's expansion rule in SQL: split on ';', strip Unicode white
 space at both ends of each piece, keep one row per distinct piece of each event row.
