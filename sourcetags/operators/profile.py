@@ -126,6 +126,35 @@ def wide_profile(expanded: DataFrame, dim: str, src: str = SINGULAR_COL) -> Data
     return share_matrix(expanded, dim, values, src)
 
 
+def wide_from_profile(profile: DataFrame, dim: str, src: str = SINGULAR_COL) -> DataFrame:
+    """:func:`wide_profile` built from a long profile instead of the expanded rows.
+
+    Same columns and values: a count column per distinct non-NULL value (size-checked),
+    the source's ``total`` (NULL values included) and a share column per value. The
+    long profile has at most one row per source and value, so this reads far fewer
+    rows than the events, and one saved profile can feed several wide tables.
+    """
+    rows = profile.where(F.col("dimension") == dim)
+    domain = rows.where(F.col("value").isNotNull()).select("value").distinct().limit(MAX_WIDE_VALUES + 1).collect()
+    values = sorted(r["value"] for r in domain)
+    if len(values) > MAX_WIDE_VALUES:
+        raise ValueError(f"{dim} has more than {MAX_WIDE_VALUES} distinct values")
+    names = _value_columns(values)
+    counted = rows.groupBy(src).agg(
+        *[
+            F.sum(F.when(F.col("value") == F.lit(v), F.col("cnt")).otherwise(F.lit(0))).cast("long").alias(n)
+            for v, n in zip(values, names)
+        ],
+        F.max("total").cast("long").alias("total"),
+    )
+    return counted.select(
+        src,
+        *names,
+        "total",
+        *[(F.col(n) / F.col("total")).alias(f"{n}_pct") for n in names],
+    )
+
+
 def value_counts(df: DataFrame, column: str, count_col: str = "count") -> DataFrame:
     """Rows per value of a column, most frequent first (ties by value)."""
     return (

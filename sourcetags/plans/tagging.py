@@ -9,7 +9,7 @@ from sourcetags.job import TagJobOptions, run_tag_job
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.snapshot import latest_versions
 from sourcetags.operators.explore import catalog_report as explore_report
-from sourcetags.operators.profile import count_matrix, share_matrix, top_k, value_profile, wide_profile
+from sourcetags.operators.profile import count_matrix, share_matrix, top_k, value_profile, wide_from_profile
 from sourcetags.operators.tagging import (
     DEFAULT_RULES,
     STRICT_RULES,
@@ -168,10 +168,11 @@ def country_profile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     source. Returns the country profile as written.
     """
     base = run_dir(spark, "wide_profiles")
-    expanded = expand_sources(read_events(spark, tables_dir))
+    # One scan of the events: both wide tables and their value domains read the saved profile.
+    profile = saved(_profile(spark, tables_dir))
     out = {}
     for dim in ("country", "sub_event_type"):
-        wide = wide_profile(expanded, dim)
+        wide = wide_from_profile(profile, dim)
         path = write_table(wide, f"{base}/{dim}", "csv")
         out[dim] = read_table_files(spark, path, wide.schema, "csv")
     return out["country"]

@@ -58,3 +58,17 @@ def test_wide_export_matches_python(spark):
         for v in countries:
             assert got[s][clean_name(v)] == c[v]
             assert got[s][clean_name(v) + "_pct"] == c[v] / total
+
+
+@pytest.mark.parametrize("dim", ["country", "sub_event_type"])
+def test_wide_from_profile_equals_wide_from_rows(spark, dim):
+    from sourcetags.operators.expand import expand_sources
+    from sourcetags.operators.profile import value_profile, wide_from_profile, wide_profile
+    from sourcetags.sources.tables import read_events
+
+    expanded = expand_sources(read_events(spark, tables("0.01")))
+    a = wide_profile(expanded, dim)
+    b = wide_from_profile(value_profile(expanded), dim)
+    # Nullability may differ (count_if is never NULL, a sum may be); names and types may not.
+    assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
