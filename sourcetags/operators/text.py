@@ -122,25 +122,38 @@ def clean_tokens_with(
     return clean_tokens(events, stops, text_col, keep)
 
 
-def corpus_sizes(tokens: DataFrame) -> DataFrame:
-    """Rows before deduplication, rows with tokens, and distinct non-empty token lists, in one pass."""
-    per_list = tokens.groupBy("tokens").agg(F.count(F.lit(1)).alias("n"))
-    return per_list.agg(
+def token_lists(
+    tokens: DataFrame, text_col: str = "notes", order: Sequence[str] = ("data_id", "timestamp")
+) -> DataFrame:
+    """One row per distinct token list, the empty one included: ``tokens``, ``n`` (rows holding
+    it) and ``text`` (the text of its first row by ``order``, then text).
+
+    ``min_by`` and ``count`` combine before the shuffle, so a note repeated in a
+    third of all rows still sends one row per partition.
+    """
+    key = F.struct(*[F.col(c) for c in order], F.col(text_col))
+    return tokens.groupBy("tokens").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(F.col(text_col), key).alias("text")
+    )
+
+
+def corpus_sizes(lists: DataFrame) -> DataFrame:
+    """From :func:`token_lists`: rows before deduplication, rows with tokens, and distinct non-empty lists."""
+    return lists.agg(
         F.sum("n").cast("long").alias("rows_before"),
-        F.sum(F.when(F.size("tokens") > 0, F.col("n"))).cast("long").alias("rows_with_tokens"),
+        F.coalesce(F.sum(F.when(F.size("tokens") > 0, F.col("n"))), F.lit(0)).cast("long").alias("rows_with_tokens"),
         F.count_if(F.size("tokens") > 0).alias("rows_after"),
     )
 
 
+def dedup_lists(lists: DataFrame) -> DataFrame:
+    """The deduplicated corpus from :func:`token_lists`: ``text, tokens`` per non-empty list."""
+    return lists.where(F.size("tokens") > 0).select("text", "tokens")
+
+
 def dedup_corpus(tokens: DataFrame, text_col: str = "notes", order: Sequence[str] = ("data_id", "timestamp")) -> DataFrame:
     """One row per distinct non-empty token list with the text of its first row by ``order``, then text."""
-    key = F.struct(*[F.col(c) for c in order], F.col(text_col))
-    return (
-        tokens.where(F.size("tokens") > 0)
-        .groupBy("tokens")
-        .agg(F.min_by(F.col(text_col), key).alias("text"))
-        .select("text", "tokens")
-    )
+    return dedup_lists(token_lists(tokens.where(F.size("tokens") > 0), text_col, order))
 
 
 def token_counts(events: DataFrame, text_col: str = "notes") -> DataFrame:

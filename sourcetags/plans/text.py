@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sourcetags.operators import text
 from sourcetags.operators.profile import top_k
+from sourcetags.session import saved
 from sourcetags.sources.tables import read_events, read_table, spread
 
 log = logging.getLogger(__name__)
@@ -24,17 +25,22 @@ def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One document per distinct non-empty cleaned token list; logs the sizes before and after."""
+    """One document per distinct non-empty cleaned token list; logs the sizes before and after.
+
+    The notes are cleaned and grouped by token list once; that table is saved, and
+    both the size report and the result read it, so the notes are not cleaned twice.
+    """
     stops = read_table(spark, tables_dir, "stop_words")
     tokens = text.clean_tokens_with(_notes(spark, tables_dir), stops, keep=("data_id", "timestamp"))
-    sizes = text.corpus_sizes(tokens).first()
+    lists = saved(text.token_lists(tokens))
+    sizes = text.corpus_sizes(lists).first()
     log.info(
         "corpus rows before deduplication: %d, with tokens: %d, after: %d",
         sizes["rows_before"],
         sizes["rows_with_tokens"],
         sizes["rows_after"],
     )
-    return text.dedup_corpus(tokens)
+    return text.dedup_lists(lists)
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,3 +176,23 @@ def test_dedup_corpus_matches_python(spark):
     want = {t: k[2] for t, k in best.items()}
     got = {tuple(r["tokens"]): r["text"] for r in plans.dedup_corpus(spark, d).collect()}
     assert got == want
+
+
+def test_corpus_sizes_count_rows_before_and_after(spark):
+    # Notes made up for the test: a repeated note, two notes that clean alike, and
+    # notes left with no tokens.
+    rows = [
+        (1, 1, "Police met marchers."),
+        (1, 1, "Police met marchers."),
+        (2, 5, "police, met marchers"),
+        (3, 1, "the of 12"),
+        (4, 1, ""),
+        (5, 1, "Farmers rallied"),
+    ]
+    df = spark.createDataFrame(rows, "data_id long, timestamp long, notes string")
+    tokens = ops.clean_tokens(df, ["the", "of"], keep=("data_id", "timestamp"))
+    lists = ops.token_lists(tokens)
+    sizes = ops.corpus_sizes(lists).first()
+    assert (sizes["rows_before"], sizes["rows_with_tokens"], sizes["rows_after"]) == (6, 4, 2)
+    got = {tuple(r["tokens"]): r["text"] for r in ops.dedup_lists(lists).collect()}
+    assert got == {("police", "met", "marchers"): "Police met marchers.", ("farmers", "rallied"): "Farmers rallied"}
