@@ -42,3 +42,14 @@ def test_catalog_scan_reads_only_needed_columns(spark):
     assert schemas and all("notes" not in s and "actor1" not in s for s in schemas)
     exchanges = [line for line in plan.splitlines() if line.startswith("(") and ") Exchange" in line]
     assert len(exchanges) == 2
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j in JOBS])
+def test_plan_scans_events_at_most_once(spark, job):
+    # Spark recomputes a DataFrame per branch that reads it, so a second scan of the
+    # events is a second pass over the largest table.
+    import re
+
+    plan = plan_text(job(spark, tables("0.001")))
+    scans = re.findall(r"Location: \w+.*incidents\.parquet", plan)
+    assert len(scans) <= 1, len(scans)
