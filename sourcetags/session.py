@@ -9,17 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution re-plans joins and partition counts
 # from runtime sizes, splits skewed join partitions, and times are read as UTC.
+# Streaming state (the whole-stream de-duplication keeps every distinct record) lives
+# in RocksDB on local disk with changelog checkpoints, not in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Shuffle partition size aimed at when sizing a cluster run (see scale_conf).
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
-def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the runtime SQL options above on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
+
+def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of input files.
+
+    Scans split files into ``target_bytes`` pieces, and the first shuffle of raw rows
+    gets about one partition per piece (at least 200), so no task holds more than a
+    few hundred megabytes; adaptive execution then merges the small partitions of
+    later, aggregated stages toward the same size.
+    """
+    parts = max(200, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+    }
+
+
+def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Set the runtime SQL options above on an existing session; with ``input_bytes``,
+    also the partition sizes of :func:`scale_conf`."""
+    conf = dict(RECOMMENDED_CONF)
+    if input_bytes is not None:
+        conf.update(scale_conf(input_bytes))
+    for key, value in conf.items():
         spark.conf.set(key, value)
     return spark
 

@@ -74,3 +74,13 @@ def test_report_job_matches_single_jobs(spark, scratch):
     assert_matches(read("share_stats"), calibration.SHARE_STATS_SQL, d)
     assert_matches(read("preset_tag_counts"), calibration.PRESET_TAG_COUNTS_SQL, d)
     assert_matches(read("untagged_values"), calibration.UNTAGGED_VALUES_SQL, d)
+
+
+def test_scale_conf_sizes_partitions():
+    from sourcetags.session import TARGET_PARTITION_BYTES, scale_conf
+
+    small = scale_conf(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_conf(100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // TARGET_PARTITION_BYTES
+    assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
