@@ -68,3 +68,38 @@ def run_report_job(
     for name in reports:
         paths[name] = write_table(makers[name](profile), f"{out}/{name}", fmt)
     return paths
+
+
+def _parse_args(argv: Sequence[str] | None = None):
+    import argparse
+
+    p = argparse.ArgumentParser(prog="sourcetags.report_job", description="Write the catalog and calibration reports.")
+    p.add_argument("--input", required=True, help="event table path (Parquet folder or CSV files)")
+    p.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--output", required=True, help="new folder for the profile and the reports")
+    p.add_argument("--format", default="csv", choices=["csv", "json", "parquet"])
+    p.add_argument("--reports", default=",".join(REPORTS), help="comma-separated subset of: " + ", ".join(REPORTS))
+    a = p.parse_args(argv)
+    reports = [r for r in a.reports.split(",") if r]
+    unknown = sorted(set(reports) - set(REPORTS))
+    if unknown:
+        p.error(f"unknown reports: {', '.join(unknown)}")
+    return a, reports
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Command-line entry point: read the events, write the profile and the chosen reports."""
+    from pyspark.sql import SparkSession
+
+    from sourcetags.job import read_job_input
+    from sourcetags.session import apply_recommended_conf
+
+    a, reports = _parse_args(argv)
+    spark = apply_recommended_conf(SparkSession.builder.appName("sourcetags-reports").getOrCreate())
+    paths = run_report_job(read_job_input(spark, a.input, a.input_format), a.output, reports=reports, fmt=a.format)
+    for name, path in paths.items():
+        print(f"{name}: {path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -84,3 +84,14 @@ def test_scale_conf_sizes_partitions():
     big = scale_conf(100 * 1024**4)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // TARGET_PARTITION_BYTES
     assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+
+
+def test_report_job_cli_writes_chosen_reports(spark, scratch):
+    from sourcetags import report_job
+
+    out = os.path.join(scratch, "reports")
+    report_job.main(["--input", f"{tables('0.001')}/incidents.parquet", "--output", out, "--reports", "catalog,share_stats"])
+    assert sorted(os.listdir(out)) == ["catalog", "profile", "share_stats"]
+    assert spark.read.option("header", True).csv(f"{out}/catalog").count() > 0
+    with pytest.raises(SystemExit):
+        report_job._parse_args(["--input", "i", "--output", "o", "--reports", "catalog,nope"])
