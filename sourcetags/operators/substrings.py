@@ -45,9 +45,13 @@ def keyed_needles(needles: DataFrame, col: str, k: int = 4) -> DataFrame:
     return rarest.unionByName(short)
 
 
-def key_lengths(keyed: DataFrame, k: int = 4) -> list[int]:
-    """``k`` and the lengths below ``k`` that occur among the keyed needles (at most ``k`` integers)."""
-    short = keyed.where(F.col("_len") < k).select("_len").distinct().limit(k).collect()
+def key_lengths(needles: DataFrame, col: str, k: int = 4) -> list[int]:
+    """``k`` and the needle lengths below ``k`` that occur (at most ``k`` integers).
+
+    Reads only the needles' lengths, not their keying, so this small job stays cheap.
+    """
+    n = F.length(col)
+    short = needles.where(n < k).select(n.alias("_len")).distinct().limit(k).collect()
     return [k, *sorted(r[0] for r in short)]
 
 
