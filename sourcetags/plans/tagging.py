@@ -227,7 +227,9 @@ def tag_sources_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     Exact repeats and superseded revisions of an event would otherwise count once per
     copy in every source's profile; here each event counts once, as it now stands.
     """
-    current = latest_versions(read_events(spark, tables_dir))
+    # Only the columns the catalog reads cross the shuffle by data_id, not whole rows.
+    needed = ["data_id", "timestamp", "source", *dict.fromkeys(r.dim for r in DEFAULT_RULES)]
+    current = latest_versions(read_events(spark, tables_dir).select(*needed))
     return source_catalog(current, DEFAULT_RULES)
 
 
