@@ -45,3 +45,16 @@ def test_refresh_table_upserts_batches_and_reruns(spark, scratch):
     assert_matches(once, ingest.REFRESH_EVENT_SNAPSHOT_SQL, d)
     again = refresh_snapshot_table(events, table)
     assert normalise(again.collect()) == normalise(once.collect())
+
+
+def test_null_key_is_one_key(spark):
+    # Rows made up for the test: a NULL id is merged like any other id.
+    schema = "data_id long, timestamp long, notes string"
+    first = spark.createDataFrame([(None, 1, "a"), (5, 1, "b")], schema)
+    later = spark.createDataFrame([(None, 2, "c"), (6, 1, "d")], schema)
+    snap = merge_snapshot(merge_snapshot(None, first), later)
+    assert sorted(snap.collect(), key=lambda r: (r[0] is not None, r[0] or 0)) == [
+        (None, 2, "c"),
+        (5, 1, "b"),
+        (6, 1, "d"),
+    ]
