@@ -11,17 +11,23 @@ from sourcetags.operators.expand import distinct_pieces
 from sourcetags.schema import SINGULAR_COL, SOURCE_COL
 
 
-def substring_join(events: DataFrame, source_col: str = SOURCE_COL, k: int = 4) -> DataFrame:
+def substring_join(
+    events: DataFrame, source_col: str = SOURCE_COL, k: int = 4, distinct_input: bool = False
+) -> DataFrame:
     """Pairs (source string, known name) where the lower-cased string contains the lower-cased name.
 
     The names are the distinct non-empty stripped pieces of all lists; matching is a
     literal substring test, so 'Today' pairs with every string citing 'Calmora Today'.
     It runs as the exact ``k``-character equi-join of :mod:`substrings`, so its cost
-    grows with the total string length, not with strings x names.
+    grows with the total string length, not with strings x names. With
+    ``distinct_input`` the caller promises each list appears once (as in a saved
+    table of distinct lists), which saves a shuffle on every branch.
     """
     # Both sides come from the one set of distinct strings (a list's pieces depend on
     # its text only).
-    distinct_strings = events.where(F.col(source_col).isNotNull()).select(F.col(source_col).alias("source")).distinct()
+    distinct_strings = events.where(F.col(source_col).isNotNull()).select(F.col(source_col).alias("source"))
+    if not distinct_input:
+        distinct_strings = distinct_strings.distinct()
     names = (
         distinct_pieces(distinct_strings, "source")
         .where(F.col(SINGULAR_COL) != "")

@@ -119,7 +119,7 @@ def _source_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def substring_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct source string paired with every known name it contains, ignoring case."""
-    return audit.substring_join(_source_strings(spark, tables_dir))
+    return audit.substring_join(_source_strings(spark, tables_dir), distinct_input=True)
 
 
 SUBSTRING_JOIN_SQL = f"""
@@ -132,7 +132,7 @@ SELECT s.source, n.source_singular FROM s JOIN n
 
 def match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Substring pairs that are and are not exact list members."""
-    return audit.match_audit(audit.substring_join(_source_strings(spark, tables_dir)))
+    return audit.match_audit(audit.substring_join(_source_strings(spark, tables_dir), distinct_input=True))
 
 
 MATCH_AUDIT_SQL = "WITH pairs AS (" + SUBSTRING_JOIN_SQL + f"""),
