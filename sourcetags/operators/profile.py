@@ -155,6 +155,36 @@ def wide_from_profile(profile: DataFrame, dim: str, src: str = SINGULAR_COL) ->
     )
 
 
+def focus_drift(profile_by_year: DataFrame, year_col: str = "year", src: str = SINGULAR_COL) -> DataFrame:
+    """How a source's top value moves over the years, per dimension.
+
+    Reads a long profile keyed by ``year_col`` (:func:`value_profile` with ``by``). A
+    source's top value in a year is its non-NULL value with the most rows (ties: the
+    smallest value). Per dimension and source: the number of years with a top value,
+    the number of distinct tops, the first and last year with their tops, and
+    ``drifted`` when the top was not always the same. Both steps are aggregations
+    that combine before the shuffle; no window over a whole source is needed.
+    """
+    rank = F.struct((-F.col("cnt")).alias("neg_cnt"), F.col("value").alias("v"))
+    tops = (
+        profile_by_year.where(F.col("value").isNotNull())
+        .groupBy(year_col, "dimension", src)
+        .agg(F.min_by("value", rank).alias("top"))
+    )
+    return (
+        tops.groupBy("dimension", src)
+        .agg(
+            F.count(F.lit(1)).alias("years"),
+            F.countDistinct("top").alias("distinct_tops"),
+            F.min(year_col).alias("first_year"),
+            F.min_by("top", year_col).alias("first_top"),
+            F.max(year_col).alias("last_year"),
+            F.max_by("top", year_col).alias("last_top"),
+        )
+        .withColumn("drifted", F.col("distinct_tops") > 1)
+    )
+
+
 def value_counts(df: DataFrame, column: str, count_col: str = "count") -> DataFrame:
     """Rows per value of a column, most frequent first (ties by value)."""
     return (

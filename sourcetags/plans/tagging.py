@@ -9,7 +9,7 @@ from sourcetags.job import TagJobOptions, run_tag_job
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.snapshot import latest_versions
 from sourcetags.operators.explore import catalog_report as explore_report
-from sourcetags.operators.profile import count_matrix, share_matrix, top_k, value_profile, wide_from_profile
+from sourcetags.operators.profile import count_matrix, focus_drift, share_matrix, top_k, value_profile, wide_from_profile
 from sourcetags.operators.tagging import (
     DEFAULT_RULES,
     STRICT_RULES,
@@ -58,6 +58,29 @@ SELECT year, dimension, source_singular, value, cnt,
 FROM counted"""
 
 
+def source_focus_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and dimension (country, sub-event type): its top value each year and whether it changed."""
+    return focus_drift(source_shares_by_year(spark, tables_dir))
+
+
+SOURCE_FOCUS_DRIFT_SQL = "WITH " + EXPANDED_CTE + """,
+stacked AS (
+  SELECT year, source_singular, 'country' AS dimension, country AS value FROM expanded
+  UNION ALL
+  SELECT year, source_singular, 'sub_event_type', sub_event_type FROM expanded
+),
+counted AS (SELECT year, dimension, source_singular, value, count(*) AS cnt
+            FROM stacked WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year, dimension, source_singular ORDER BY cnt DESC, value) AS r
+           FROM counted),
+tops AS (SELECT year, dimension, source_singular, value AS top FROM ranked WHERE r = 1)
+SELECT dimension, source_singular, count(*) AS years, count(DISTINCT top) AS distinct_tops,
+       min(year) AS first_year, arg_min(top, year) AS first_top,
+       max(year) AS last_year, arg_max(top, year) AS last_top,
+       count(DISTINCT top) > 1 AS drifted
+FROM tops GROUP BY dimension, source_singular"""
+
+
 def majority_tags_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tag earned under the job's default rules, with its counts."""
     return majority_tags(_profile(spark, tables_dir), DEFAULT_RULES)

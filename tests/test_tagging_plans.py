@@ -7,6 +7,7 @@ from tests.oracle import assert_matches
 CASES = [
     (plans.source_shares, plans.SOURCE_SHARES_SQL),
     (plans.source_shares_by_year, plans.SOURCE_SHARES_BY_YEAR_SQL),
+    (plans.source_focus_drift, plans.SOURCE_FOCUS_DRIFT_SQL),
     (plans.majority_tags_default, plans.MAJORITY_TAGS_SQL),
     (plans.catalog, plans.TAG_SOURCES_SQL),
     (plans.tag_catalog_strict, plans.TAG_CATALOG_STRICT_SQL),
@@ -72,3 +73,27 @@ def test_wide_from_profile_equals_wide_from_rows(spark, dim):
     # Nullability may differ (count_if is never NULL, a sum may be); names and types may not.
     assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_focus_drift_ties_and_null_years(spark):
+    from sourcetags.operators.expand import expand_sources
+    from sourcetags.operators.profile import focus_drift, value_profile
+
+    # Rows made up for the test: in 2020 a tie between two countries (the smaller
+    # name is the top), in 2021 one clear country, in 2022 only NULL countries.
+    rows = [
+        (2020, "Wire", "Varneth", "Attack"),
+        (2020, "Wire", "Calmora", "Attack"),
+        (2021, "Wire", "Varneth", "Attack"),
+        (2021, "Wire", "Varneth", "Attack"),
+        (2022, "Wire", None, "Attack"),
+    ]
+    events = spark.createDataFrame(rows, "year int, source string, country string, sub_event_type string")
+    prof = value_profile(expand_sources(events), ("country", "sub_event_type"), by=("year",))
+    got = {r.dimension: r for r in focus_drift(prof).collect()}
+    c = got["country"]
+    assert (c.years, c.distinct_tops, c.first_year, c.first_top, c.last_year, c.last_top, c.drifted) == (
+        2, 2, 2020, "Calmora", 2021, "Varneth", True
+    )
+    t = got["sub_event_type"]
+    assert (t.years, t.distinct_tops, t.drifted) == (3, 1, False)
