@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sourcetags.operators import approx
 from sourcetags.operators.expand import expand_sources
+from sourcetags.plans.sqlparts import EXPANDED_CTE
 from sourcetags.sources.tables import read_events
 
 
@@ -26,3 +27,11 @@ def approx_source_total_percentiles(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used sources with their counts."""
     return approx.approx_top_sources(_expanded(spark, tables_dir))
+
+
+# The counts are exact (see approx.approx_top_sources), so the exact top ten, ties by
+# name, is what the job returns.
+APPROX_TOP_SOURCES_SQL = "WITH " + EXPANDED_CTE + """,
+c AS (SELECT source_singular, count(*) AS count FROM expanded GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, source_singular) AS INTEGER) AS rank, source_singular, count
+FROM c ORDER BY count DESC, source_singular LIMIT 10"""

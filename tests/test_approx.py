@@ -48,3 +48,10 @@ def test_top_sources_within_error(spark, exact):
     for r in got:
         assert abs(r["count"] - uses[r["source_singular"]]) <= 0.001 * m
         assert uses[r["source_singular"]] >= tenth - 0.002 * m
+
+
+def test_top_sources_are_the_exact_top_ten(spark):
+    from tests.oracle import assert_matches
+
+    d = tables("0.01")
+    assert assert_matches(plans.approx_top_sources(spark, d), plans.APPROX_TOP_SOURCES_SQL, d) == 10
