@@ -95,3 +95,18 @@ def test_report_job_cli_writes_chosen_reports(spark, scratch):
     assert spark.read.option("header", True).csv(f"{out}/catalog").count() > 0
     with pytest.raises(SystemExit):
         report_job._parse_args(["--input", "i", "--output", "o", "--reports", "catalog,nope"])
+
+
+def test_recommended_conf_applies_input_size(spark):
+    from sourcetags.session import apply_recommended_conf, scale_conf
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        apply_recommended_conf(spark, input_bytes=1024**4)
+        want = scale_conf(1024**4)
+        assert all(spark.conf.get(k) == v for k, v in want.items())
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
