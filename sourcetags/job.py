@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,9 +146,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     from sourcetags.session import apply_recommended_conf
 
     opts = _parse_args(argv)
+    # Fix the default name now, so the message names the folder actually written.
+    opts = replace(opts, name=opts.name or default_name())
     spark = apply_recommended_conf(SparkSession.builder.appName("sourcetags-job").getOrCreate())
     out = run_tag_job(spark, opts)
-    print(f"wrote {out.count()} catalog rows to {opts.output_dir.rstrip('/')}/{opts.name or '<default name>'}")
+    print(f"wrote {out.count()} catalog rows to {opts.output_dir.rstrip('/')}/{opts.name}")
 
 
 if __name__ == "__main__":
