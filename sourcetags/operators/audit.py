@@ -38,7 +38,7 @@ def substring_join(
     # even when adaptive execution coalesced the distinct strings into few partitions.
     parts = events.sparkSession.sparkContext.defaultParallelism
     strings = distinct_strings.withColumn("_low", F.lower("source")).repartition(parts)
-    matched = substrings.find_all(strings, "_low", keyed, "_nlow", substrings.key_lengths(names, "_nlow", k))
+    matched = substrings.find_all(strings, "_low", keyed, "_nlow", substrings.needle_stats(names, "_nlow", k))
     return matched.select("source", SINGULAR_COL).distinct()
 
 

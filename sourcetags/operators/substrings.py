@@ -16,6 +16,7 @@ one key and blow up the candidates of every text that contains it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,38 @@ def keyed_needles(needles: DataFrame, col: str, k: int = 4) -> DataFrame:
     return rarest.unionByName(short)
 
 
-def key_lengths(needles: DataFrame, col: str, k: int = 4) -> list[int]:
-    """``k`` and the needle lengths below ``k`` that occur (at most ``k`` integers).
+# Largest needle set (rows, text bytes) that is broadcast to the texts instead of
+# shuffling every text position to meet it.
+MAX_BROADCAST_NEEDLES = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-    Reads only the needles' lengths, not their keying, so this small job stays cheap.
+
+@dataclass(frozen=True)
+class NeedleStats:
+    """What one small job learns about the needles before the join is planned."""
+
+    lengths: list[int]
+    count: int
+    text_bytes: int
+
+    @property
+    def broadcastable(self) -> bool:
+        return self.count <= MAX_BROADCAST_NEEDLES and self.text_bytes <= MAX_BROADCAST_BYTES
+
+
+def needle_stats(needles: DataFrame, col: str, k: int = 4) -> NeedleStats:
+    """``k`` and the needle lengths below ``k`` that occur, the number of needles and their text bytes.
+
+    One aggregation over the needles' lengths (not their keying); the set of short
+    lengths has at most ``k - 1`` members.
     """
     n = F.length(col)
-    short = needles.where(n < k).select(n.alias("_len")).distinct().limit(k).collect()
-    return [k, *sorted(r[0] for r in short)]
+    row = needles.agg(
+        F.count(F.lit(1)).alias("count"),
+        F.coalesce(F.sum(F.octet_length(col)), F.lit(0)).alias("text_bytes"),
+        F.collect_set(F.when(n < k, n)).alias("short"),
+    ).first()
+    return NeedleStats([k, *sorted(row["short"])], int(row["count"]), int(row["text_bytes"]))
 
 
 def text_pieces(texts: DataFrame, col: str, lengths: Sequence[int]) -> DataFrame:
@@ -80,10 +105,14 @@ def occurs(text_col: str, needle_col: str) -> Column:
     )
 
 
-def find_all(texts: DataFrame, text_col: str, keyed: DataFrame, needle_col: str, lengths: Sequence[int]) -> DataFrame:
+def find_all(texts: DataFrame, text_col: str, keyed: DataFrame, needle_col: str, stats: NeedleStats) -> DataFrame:
     """Every (text row, needle, start) where the needle occurs in the text; all columns of both sides kept.
 
-    The needles are the build side of a shuffle hash join; the exploded texts only stream.
+    The needles are the build side. When :class:`NeedleStats` shows them within the
+    broadcast bounds they are broadcast, so the exploded text positions (the largest
+    rows of the job) are never shuffled; otherwise both sides are shuffled by key
+    into a hash join built on the needles.
     """
-    hay = text_pieces(texts, text_col, lengths)
-    return hay.join(keyed.hint("shuffle_hash"), "_key").where(occurs(text_col, needle_col))
+    hay = text_pieces(texts, text_col, stats.lengths)
+    build = F.broadcast(keyed) if stats.broadcastable else keyed.hint("shuffle_hash")
+    return hay.join(build, "_key").where(occurs(text_col, needle_col))

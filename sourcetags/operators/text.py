@@ -241,7 +241,7 @@ def entity_label_counts_joined(events: DataFrame, phrases: DataFrame, text_col:
     docs = events.where(F.col(text_col).isNotNull()).groupBy(text_col).agg(F.count(F.lit(1)).alias("_n"))
     wanted = phrases.where(F.col("phrase").isNotNull() & (F.col("phrase") != "")).select("phrase").distinct()
     needles = substrings.keyed_needles(wanted, "phrase", k)
-    hits = substrings.find_all(docs, text_col, needles, "phrase", substrings.key_lengths(wanted, "phrase", k))
+    hits = substrings.find_all(docs, text_col, needles, "phrase", substrings.needle_stats(wanted, "phrase", k))
     start = substrings.match_start()
     end = start + F.col("_len") - 1
     before = F.expr(f"substring(`{text_col}`, pos - _off - 1, 1)")

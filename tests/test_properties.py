@@ -104,3 +104,17 @@ def test_partitioning_does_not_change_the_catalog(spark, data, parts):
     one = tag_catalog(value_profile(expand_sources(events.coalesce(1))), DEFAULT_RULES)
     many = tag_catalog(value_profile(expand_sources(events.repartition(parts))), DEFAULT_RULES)
     assert normalise(one.collect()) == normalise(many.collect())
+
+
+def test_substring_pairs_equal_without_broadcast(spark, monkeypatch):
+    from sourcetags.operators import substrings
+
+    # Rows made up for the test; a zero bound forces the shuffled hash join.
+    data = [("Calmora Today; Wire", "Calmora", "Attack"), ("today;Ost News", None, None), ("100% Post", "Varneth", "Attack")]
+    events = spark.createDataFrame(data, SCHEMA)
+    broadcast = {(r.source, r.source_singular) for r in audit.substring_join(events).collect()}
+    monkeypatch.setattr(substrings, "MAX_BROADCAST_NEEDLES", 0)
+    shuffled = {(r.source, r.source_singular) for r in audit.substring_join(events).collect()}
+    strings = {r[0] for r in data}
+    names = {p.strip() for s in strings for p in s.split(";")} - {""}
+    assert broadcast == shuffled == {(s, n) for s in strings for n in names if n.lower() in s.lower()}
