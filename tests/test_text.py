@@ -1,3 +1,4 @@
+import os
 import re
 import string
 from collections import Counter
@@ -196,3 +197,24 @@ def test_corpus_sizes_count_rows_before_and_after(spark):
     assert (sizes["rows_before"], sizes["rows_with_tokens"], sizes["rows_after"]) == (6, 4, 2)
     got = {tuple(r["tokens"]): r["text"] for r in ops.dedup_lists(lists).collect()}
     assert got == {("police", "met", "marchers"): "Police met marchers.", ("farmers", "rallied"): "Farmers rallied"}
+
+
+def test_text_jobs_match_python_on_odd_rows(spark):
+    # The odd tables hold NULL notes, repeated rows and repeated ids.
+    from tests.conftest import DATA_ROOT
+
+    d = os.path.join(DATA_ROOT, "odd")
+    rows = pq.read_table(f"{d}/incidents.parquet", columns=["data_id", "notes"]).to_pylist()
+    notes = [(r["data_id"], r["notes"]) for r in rows if r["notes"] is not None]
+    stops = {r["word"] for r in pq.read_table(f"{d}/stop_words.parquet").to_pylist()}
+    want = Counter((i, n, tuple(py_clean(n, stops))) for i, n in notes)
+    got = Counter((r[0], r[1], tuple(r[2])) for r in plans.clean_tokens(spark, d).collect())
+    assert got == want
+
+    phrases_df = spark.read.parquet(f"{d}/entity_phrases.parquet")
+    label = {r["phrase"]: r["label"] for r in phrases_df.collect()}
+    want_labels = Counter(label[p] for _, n in notes for p in py_entities(n, list(label)))
+    events = spark.read.parquet(f"{d}/incidents.parquet")
+    for max_inline in (100_000, 0):
+        got_labels = {r[0]: r[1] for r in ops.entity_label_counts(events, phrases_df, max_inline=max_inline).collect()}
+        assert got_labels == dict(want_labels)
