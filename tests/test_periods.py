@@ -1,9 +1,11 @@
+import os
+
 import numpy as np
 import pytest
 
 from sourcetags.operators import periods as ops
 from sourcetags.plans import periods as plans
-from tests.conftest import tables
+from tests.conftest import DATA_ROOT, tables
 from tests.oracle import assert_matches
 
 
@@ -36,9 +38,10 @@ def test_daily_counts_and_span_match_sql(spark):
     assert assert_matches(plans.date_span(spark, d), plans.DATE_SPAN_SQL, d) == 1
 
 
-@pytest.fixture(scope="module")
-def fitted(spark):
-    d = tables("0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def fitted(spark, request):
+    # The odd tables hold repeated rows, repeated ids and NULLs in other columns.
+    d = os.path.join(DATA_ROOT, request.param)
     daily = plans.daily_counts(spark, d)
     rows = sorted((r["event_date"], r["count"]) for r in daily.collect())
     model = ops.fit_periods(daily, plans.PERIODS, plans.STARTS, plans.ROUNDS)
