@@ -160,8 +160,11 @@ def test_joined_entities_odd_notes(spark):
     assert inline == joined == dict(want)
 
 
-def test_dedup_corpus_matches_python(spark):
-    d = tables("0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedup_corpus_matches_python(spark, folder):
+    from tests.conftest import DATA_ROOT
+
+    d = os.path.join(DATA_ROOT, folder)
     stops = {r["word"] for r in pq.read_table(f"{d}/stop_words.parquet").to_pylist()}
     rows = pq.read_table(f"{d}/incidents.parquet", columns=["data_id", "timestamp", "notes"]).to_pylist()
     best = {}
