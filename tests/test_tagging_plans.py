@@ -36,15 +36,18 @@ def test_matrices_match_sql(spark, job, sql):
     assert assert_matches(job(spark, tables("0.01")), sql, tables("0.01")) > 0
 
 
-def test_wide_export_matches_python(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wide_export_matches_python(spark, folder):
+    import os
     from collections import Counter, defaultdict
 
     import pyarrow.parquet as pq
 
     from sourcetags.functions.columns import clean_name
     from tests import bruteforce
+    from tests.conftest import DATA_ROOT
 
-    d = tables("0.01")
+    d = os.path.join(DATA_ROOT, folder)
     rows = pq.read_table(f"{d}/incidents.parquet", columns=["source", "country"]).to_pylist()
     counts = defaultdict(Counter)
     for r in rows:
