@@ -17,6 +17,10 @@ from sourcetags.operators import substrings
 
 # Most entries a lookup list may hold when it is inlined into an expression.
 MAX_LOOKUP = 100_000
+# Most phrases inlined into one regular expression. The JVM tries the alternatives
+# of an alternation one after another at every position, so the cost per note grows
+# with the phrase count; past this many the exact join path is cheaper.
+MAX_INLINE_PHRASES = 1_000
 WORD_RUN = WORD_CHAR + "+"
 _ELLIPSIS = "\\u2026"
 
@@ -29,14 +33,6 @@ def small_lookup(df: DataFrame, column: str, limit: int = MAX_LOOKUP) -> list[st
     return sorted(r[0] for r in rows)
 
 
-def collect_lookup(df: DataFrame, column: str) -> list[str]:
-    """The values of a small lookup table (stop words, phrases) as a Python list, size-checked."""
-    values = small_lookup(df, column)
-    if values is None:
-        raise ValueError(f"lookup table column {column} has more than {MAX_LOOKUP} entries")
-    return values
-
-
 def normalise_text(c: Column) -> Column:
     """Lower-case, drop '[...]' spans, one space per white-space run, drop ellipsis words,
     split hyphenated words, delete ASCII punctuation."""
@@ -199,7 +195,7 @@ def _label_counts(found: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def entity_label_counts(
-    events: DataFrame, phrases: DataFrame, text_col: str = "notes", max_inline: int = MAX_LOOKUP
+    events: DataFrame, phrases: DataFrame, text_col: str = "notes", max_inline: int = MAX_INLINE_PHRASES
 ) -> DataFrame:
     """Mentions per entity label from a (phrase, label) list, scanning notes left to right.
 
