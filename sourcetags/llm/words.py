@@ -129,7 +129,7 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
             sets.append(np.unique(total[a : b - size + 1]))
         elif b > a:
             short = sum(int(h) * pow(BASE, k + 1, 1 << 64) for k, h in enumerate(words.hashes[a:b]))
-            sets.append(mix(np.array([(short + (b - a)) % (1 << 64)], np.uint64)))
+            sets.append(mix(np.array([(short + int(b - a)) % (1 << 64)], np.uint64)))
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
