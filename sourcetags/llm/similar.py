@@ -1,8 +1,8 @@
 """Finds which sets of shingles are alike, without comparing all with all.
 
 MinHash signatures are cut into bands; sets that agree in a band meet in a group, and a
-function given by the caller searches each group exactly. The bands are chosen so that a pair
-at the threshold misses every group with a probability of at most ``MISS``.
+function given by the caller searches each group exactly. There are as many bands as it takes
+for a pair at the threshold to miss every group with a probability of at most ``MISS``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from sourcetags.llm.components import components
 from sourcetags.llm.words import byte_slices, mix, shingle_sets, split_words
 from sourcetags.session import saved
 
-BAND_ROWS = 4
 MISS = 1e-7
 # Shingles that one task searches at a time, in bytes. Larger groups are split into blocks,
 # and every two blocks of a group meet.
@@ -29,20 +28,20 @@ BLOCK_BYTES = 16 << 20
 SIGNATURE = "struct<n_shingles:bigint,set_id:bigint,bands:array<bigint>>"
 
 
-def n_bands(percent: int) -> int:
-    """Bands needed for pairs whose Jaccard similarity is at least ``percent`` hundredths."""
-    return math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_ROWS))
+def n_bands(percent: int, rows: int, miss: float = MISS) -> int:
+    """Bands of ``rows`` minima needed for a Jaccard similarity of ``percent`` hundredths."""
+    return math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** rows))
 
 
-def band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
-    """Band hashes of non-empty sets, one row each."""
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
+    """Band hashes of non-empty sets, one line each."""
     rng = np.random.default_rng(99)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     flat = np.concatenate(sets)
     keys = np.empty((len(sets), bands), np.uint64)
     for band in range(bands):
         key = np.full(len(sets), band + 1, np.uint64)
-        for _ in range(BAND_ROWS):
+        for _ in range(rows):
             factor, plus = rng.integers(1, 1 << 63, 2, dtype=np.uint64)
             hashed = (flat ^ plus) * (factor | np.uint64(1))
             key = mix(key ^ np.minimum.reduceat(hashed ^ (hashed >> np.uint64(32)), starts))
@@ -50,10 +49,12 @@ def band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
     return keys
 
 
-def signatures(size: int, percent: int):
+def signatures(size: int, percent: int, rows: int):
     """A UDF from texts to their number of distinct shingles of ``size`` words, a hash of that
-    set (texts with equal sets share it) and the band keys (null where there are no words)."""
-    bands = n_bands(percent)
+    set (texts with equal sets share it; null where there are no words) and the band keys.
+
+    Sets too small to resemble an unequal set have no band keys."""
+    bands, least = n_bands(percent, rows), percent / (100 - percent)
 
     @F.arrow_udf(SIGNATURE)
     def signed(texts: pa.Array) -> pa.Array:
@@ -62,9 +63,9 @@ def signatures(size: int, percent: int):
             sets = shingle_sets(split_words(data, offsets), size)
             n += [len(s) for s in sets]
             ids += [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
-            filled = [s for s in sets if len(s)]
-            rows = iter(band_keys(filled, bands).view(np.int64) if filled else ())
-            keys += [next(rows) if len(s) else None for s in sets]
+            large = [s for s in sets if len(s) >= least]
+            found = iter(band_keys(large, bands, rows).view(np.int64) if large else ())
+            keys += [next(found) if len(s) >= least else None for s in sets]
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["n_shingles", "set_id", "bands"])
 
     return signed
@@ -122,17 +123,17 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     return components(met.select("sets").mapInArrow(searched, "a bigint, b bigint"))
 
 
-def classes(docs: DataFrame, size: int, percent: int, search) -> DataFrame:
-    """Adds ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that a row of ``docs``
-    (``doc_id``, ``text`` and others) reaches by links, itself included.
+def classes(docs: DataFrame, size: int, percent: int, search, key: str = "doc_id", rows: int = 4) -> DataFrame:
+    """Adds ``n_shingles`` and ``component_id``, the smallest ``key`` that a row of ``docs``
+    (``key``, ``text`` and others) reaches by links, itself included.
 
     Rows without words are linked with nothing. The text is replaced by its hash, ``text_key``.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     others = [c for c in docs.columns if c != "text"]
-    signed = saved(docs.select(*others, F.xxhash64("text").alias("text_key"), signatures(size, percent)("text").alias("s")).select(*others, "text_key", "s.*"))
+    signed = saved(docs.select(*others, F.xxhash64("text").alias("text_key"), signatures(size, percent, rows)("text").alias("s")).select(*others, "text_key", "s.*"))
     found = link(signed, texts, size, search)
-    smallest = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc"))
+    smallest = signed.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("doc"))
     labelled = saved(
         smallest.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc", F.coalesce("component", "set_id").alias("component"))
     )
@@ -140,4 +141,4 @@ def classes(docs: DataFrame, size: int, percent: int, search) -> DataFrame:
     ids = labelled.join(roots, "component").select("set_id", "component_id")
     columns = [*others, "text_key", "n_shingles", "component_id"]
     return signed.join(ids, "set_id").select(*columns).unionByName(
-        signed.filter("set_id is null").withColumn("component_id", F.col("doc_id")).select(*columns))
+        signed.filter("set_id is null").withColumn("component_id", F.col(key)).select(*columns))
