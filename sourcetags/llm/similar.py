@@ -2,7 +2,7 @@
 
 MinHash signatures are cut into bands; sets that agree in a band meet in a group, and a
 function given by the caller searches each group exactly. There are as many bands as it takes
-for a pair at the threshold to miss every group with a probability of at most ``MISS``.
+for a pair at the threshold to miss every group with a small given probability.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ BLOCK_BYTES = 16 << 20
 SIGNATURE = "struct<n_shingles:bigint,set_id:bigint,bands:array<bigint>>"
 
 
-def n_bands(percent: int, rows: int, miss: float = MISS) -> int:
+def n_bands(percent: int, rows: int, miss: float) -> int:
     """Bands of ``rows`` minima needed for a Jaccard similarity of ``percent`` hundredths."""
     return math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** rows))
 
@@ -49,12 +49,12 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys
 
 
-def signatures(size: int, percent: int, rows: int):
+def signatures(size: int, percent: int, rows: int, miss: float):
     """A UDF from texts to their number of distinct shingles of ``size`` words, a hash of that
     set (texts with equal sets share it; null where there are no words) and the band keys.
 
     Sets too small to resemble an unequal set have no band keys."""
-    bands, least = n_bands(percent, rows), percent / (100 - percent)
+    bands, least = n_bands(percent, rows, miss), percent / (100 - percent)
 
     @F.arrow_udf(SIGNATURE)
     def signed(texts: pa.Array) -> pa.Array:
@@ -89,14 +89,15 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     pairs of positions to connect whatever is connected in it. Sets without links may be left out.
     """
     nodes = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    members = nodes.select("set_id", "n", F.explode("bands").alias("band"))
+    # Both uses of the members below read the same columns, so they share this one shuffle.
+    members = nodes.select("set_id", "n", F.explode("bands").alias("band")).repartition("band")
     # Groups of the same sets are searched once.
     groups = (
         members.groupBy("band").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which"), F.sum("n").alias("n"))
-        .filter("sets > 1").groupBy("sets", "which").agg(F.min("band").alias("band"), F.first("n").alias("n"))
-        .select("band", F.ceil(F.col("n") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
+        .filter("sets > 1").groupBy("sets", "which").agg(F.min("band").alias("band"), F.first("n").alias("in_group"))
+        .select("band", F.ceil(F.col("in_group") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
     )
-    members = saved(members.select("band", "set_id").join(groups, "band"))
+    members = saved(members.join(groups, "band"))
     wanted = members.select("set_id").distinct().join(nodes.select("set_id", "text_key"), "set_id")
     contents = (
         texts.join(wanted, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
@@ -123,15 +124,16 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     return components(met.select("sets").mapInArrow(searched, "a bigint, b bigint"))
 
 
-def classes(docs: DataFrame, size: int, percent: int, search, key: str = "doc_id", rows: int = 4) -> DataFrame:
+def classes(docs: DataFrame, size: int, percent: int, search, key: str = "doc_id", rows: int = 4, miss: float = MISS) -> DataFrame:
     """Adds ``n_shingles`` and ``component_id``, the smallest ``key`` that a row of ``docs``
     (``key``, ``text`` and others) reaches by links, itself included.
 
-    Rows without words are linked with nothing. The text is replaced by its hash, ``text_key``.
+    ``miss`` bounds the probability that two sets at the threshold never meet, with ``rows``
+    minima in a band. Rows without words are linked with nothing. The text is replaced by its hash, ``text_key``.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     others = [c for c in docs.columns if c != "text"]
-    signed = saved(docs.select(*others, F.xxhash64("text").alias("text_key"), signatures(size, percent, rows)("text").alias("s")).select(*others, "text_key", "s.*"))
+    signed = saved(docs.select(*others, F.xxhash64("text").alias("text_key"), signatures(size, percent, rows, miss)("text").alias("s")).select(*others, "text_key", "s.*"))
     found = link(signed, texts, size, search)
     smallest = signed.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("doc"))
     labelled = saved(
