@@ -117,6 +117,11 @@ def _scanner(spark: SparkSession, items: DataFrame, window: int):
     return hits
 
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` that share no window of words with ``benchmark``."""
+    return docs.filter(F.size(benchmark_hits(F.col("text"), benchmark, window)["hit_words"]) == 0)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark, in windows of ten words.
 

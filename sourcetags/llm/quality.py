@@ -205,6 +205,11 @@ def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.withColumn("score", quality_score(docs.sparkSession, model)("text"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are rated good, at 0.5 or more."""
+    return rated(docs, labels).filter("score >= 0.5").select(*docs.columns)
+
+
 def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their quality score, whether they were held out, and the label at 0.5."""
     docs = rated(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{tables_dir}/labels.parquet"))

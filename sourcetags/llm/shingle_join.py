@@ -15,7 +15,8 @@ from bisect import bisect_left
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sourcetags.llm.similar import classes
 
@@ -91,6 +92,20 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return classes(docs, size, percent, lambda sets: connect(sets, percent))
 
 
+def one_of_each_class(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and any others) with one row of each class of similar
+    documents: that with the smallest id. Rows that repeat an id and its text count as one;
+    documents without words resemble nothing and stay."""
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    place = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    found = classes(docs.select(place.alias("place"), "text"), size, percent, lambda sets: connect(sets, percent), key="place")
+    kept = found.filter(F.col("place").eqNullSafe(F.col("component_id"))).select(F.col("place.doc_id").alias("_id"), F.col("place.text_key").alias("_key")).distinct()
+    # Repeated rows go before the shuffle, as only the first of each is asked for.
+    same = Window.partitionBy("doc_id", "_text_key").orderBy("doc_id")
+    rows = keyed.withColumn("_copy", F.row_number().over(same)).filter("_copy = 1")
+    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi").select(*docs.columns)
+
+
 def joined_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents linked by 3-word shingles at a Jaccard similarity of 0.9 or more.
 
