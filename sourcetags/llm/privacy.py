@@ -107,11 +107,17 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     before = F.slice(F.reverse(before), 1, F.least(F.lit(NEAR_WORDS + 1), F.greatest(F.size(before) - 1, F.lit(0))))
     after = F.slice(after, 1, F.least(F.lit(NEAR_WORDS + 1), F.greatest(F.size(after) - 1, F.lit(0))))
     words = F.filter(F.array_distinct(F.concat(before, after)), lambda w: w != "")
-    together = (
+    near = saved(
         near.select(F.xxhash64("text").alias("text_key"), F.lower("e.value").alias("entity"), words.alias("words"))
         .select("text_key", "entity", F.xxhash64("words").alias("context"), F.explode("words").alias("word"))
-        .groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("together"))
-        .filter(F.col("contexts") >= LEAST_CONTEXTS).groupBy("word").agg(F.max("together").alias("together"))
+    )
+    # A word next to many entities reveals none: the texts that have it next to any of them are
+    # among those that hold it. This leaves out the common words before the texts are searched.
+    beside_any = near.groupBy("word").agg(F.count_distinct("text_key").alias("beside_any"))
+    together = (
+        near.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("together"))
+        .filter(F.col("contexts") >= LEAST_CONTEXTS).join(beside_any, "word")
+        .filter(F.log2(F.col("beside_any") / F.col("together")) <= DOUBT_BITS).groupBy("word").agg(F.max("together").alias("together"))
     )
     together = saved(together)
     if together.isEmpty():
