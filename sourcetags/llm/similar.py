@@ -24,6 +24,7 @@ MISS = 1e-7
 # Shingles that one task searches at a time, in bytes. Larger groups are split into blocks,
 # and every two blocks of a group meet.
 BLOCK_BYTES = 16 << 20
+FIRST_BANDS = 2
 
 SIGNATURE = "struct<n_shingles:bigint,set_id:bigint,bands:array<bigint>>"
 
@@ -90,25 +91,19 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     """
     nodes = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     # Both uses of the members below read the same columns, so they share this one shuffle.
-    members = nodes.select("set_id", "n", F.explode("bands").alias("band")).repartition("band")
+    members = nodes.select("set_id", "n", F.posexplode("bands").alias("number", "band")).repartition("band")
     # Groups of the same sets are searched once.
     groups = (
-        members.groupBy("band").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which"), F.sum("n").alias("n"))
-        .filter("sets > 1").groupBy("sets", "which").agg(F.min("band").alias("band"), F.first("n").alias("in_group"))
-        .select("band", F.ceil(F.col("in_group") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
+        members.groupBy("band", "number").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which"), F.sum("n").alias("n"))
+        .filter("sets > 1").groupBy("sets", "which").agg(F.min(F.struct("number", "band")).alias("first"), F.first("n").alias("in_group"))
+        .select("first.band", F.ceil(F.col("in_group") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
     )
-    members = saved(members.join(groups, "band"))
+    members = saved(members.join(groups, "band").select("set_id", "band", "number", "blocks"))
     wanted = members.select("set_id").distinct().join(nodes.select("set_id", "text_key"), "set_id")
-    contents = (
+    contents = saved(
         texts.join(wanted, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
         .select("set_id", sets_of(size)("text").alias("shingles"))
     )
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    met = (
-        members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_id", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(contents, "set_id").groupBy("band", "i", "j").agg(F.collect_list(F.struct("set_id", "shingles")).alias("sets"))
-    )
 
     def searched(batches):
         for batch in batches:
@@ -121,7 +116,25 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
                     b.append(ids[j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return components(met.select("sets").mapInArrow(searched, "a bigint, b bigint"))
+    def links(members: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+        return (
+            members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("set_id", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+            .join(contents, "set_id").groupBy("band", "i", "j").agg(F.collect_list(F.struct("set_id", "shingles")).alias("sets"))
+            .select("sets").mapInArrow(searched, "a bigint, b bigint")
+        )
+
+    # Most similar sets already meet in the first bands. A later group is searched only if it
+    # has sets that hang together with different ones so far.
+    found = components(links(members.filter(F.col("number") < FIRST_BANDS)))
+    later = members.filter(F.col("number") >= FIRST_BANDS)
+    known = F.coalesce("component", "set_id")
+    open_ = (
+        later.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").groupBy("band")
+        .agg(F.min(known).alias("least"), F.max(known).alias("most")).filter("least != most").select("band")
+    )
+    return components(links(later.join(open_, "band")).unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def classes(docs: DataFrame, size: int, percent: int, search, key: str = "doc_id", rows: int = 4, miss: float = MISS) -> DataFrame:
