@@ -9,6 +9,7 @@ from sourcetags.functions.columns import source_pieces
 from sourcetags.operators import substrings
 from sourcetags.operators.expand import distinct_pieces
 from sourcetags.schema import SINGULAR_COL, SOURCE_COL
+from sourcetags.sources.tables import spread
 
 
 def substring_join(
@@ -34,10 +35,8 @@ def substring_join(
         .withColumn("_nlow", F.lower(SINGULAR_COL))
     )
     keyed = substrings.keyed_needles(names, "_nlow", k)
-    # Each string fans out into a few rows per character: give that work every core
-    # even when adaptive execution coalesced the distinct strings into few partitions.
-    parts = events.sparkSession.sparkContext.defaultParallelism
-    strings = distinct_strings.withColumn("_low", F.lower("source")).repartition(parts)
+    # Each string fans out into a few rows per character, too much work for few partitions.
+    strings = spread(distinct_strings.withColumn("_low", F.lower("source")))
     matched = substrings.find_all(strings, "_low", keyed, "_nlow", substrings.needle_stats(names, "_nlow", k))
     return matched.select("source", SINGULAR_COL).distinct()
 

@@ -89,17 +89,17 @@ def lookup_events(events: DataFrame, ids: DataFrame, columns: Sequence[str], id_
 
 
 def sample_excluding(
-    events: DataFrame, columns: Sequence[str], exclude: Mapping[str, str], n: int = 5
+    events: DataFrame, columns: Sequence[str], exclude: Mapping[str, str], n: int = 5, order: Sequence[str] | None = None
 ) -> DataFrame:
     """The first ``n`` distinct projected rows having none of the excluded values.
 
-    ``<>`` drops NULLs too. Rows are ordered by all columns ascending (NULLs first,
-    strings by code point) and numbered ``row_no`` from 1.
+    ``<>`` drops NULLs too. Rows are sorted by ``order`` (by default all columns as listed),
+    ascending, NULLs first, strings by code point, and numbered ``row_no`` from 1.
     """
     out = events.select(*columns).distinct()
     for col, value in exclude.items():
         out = out.where(F.col(col) != F.lit(value))
-    order = [F.asc_nulls_first(c) for c in columns]
+    order = [F.asc_nulls_first(c) for c in order or columns]
     top = out.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *columns)
 

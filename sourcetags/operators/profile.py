@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from sourcetags.functions.columns import clean_name
 from sourcetags.schema import PROFILE_DIMS, SINGULAR_COL
 
-# Most value columns a wide profile may get; a wider table is a sign of a wrong column.
-MAX_WIDE_VALUES = 5000
-
 
 def source_totals(expanded: DataFrame, src: str = SINGULAR_COL) -> DataFrame:
     """Expanded rows (uses) per source."""
@@ -107,52 +104,27 @@ def share_matrix(
 
 
 def wide_profile(expanded: DataFrame, dim: str, src: str = SINGULAR_COL) -> DataFrame:
-    """The full wide profile of one column: a count and a share column per distinct value.
-
-    The distinct values name the columns, so they are collected to the driver; the
-    domain of a profiled column is small (countries, event types) and is checked
-    against :data:`MAX_WIDE_VALUES` before anything else runs.
-    """
-    domain = (
-        expanded.where(F.col(dim).isNotNull())
-        .select(F.col(dim).cast("string").alias("v"))
-        .distinct()
-        .limit(MAX_WIDE_VALUES + 1)
-        .collect()
-    )
-    values = sorted(r["v"] for r in domain)
-    if len(values) > MAX_WIDE_VALUES:
-        raise ValueError(f"{dim} has more than {MAX_WIDE_VALUES} distinct values")
-    return share_matrix(expanded, dim, values, src)
+    """:func:`wide_from_profile` of one column of the expanded rows."""
+    return wide_from_profile(value_profile(expanded, [dim], src), dim, src)
 
 
 def wide_from_profile(profile: DataFrame, dim: str, src: str = SINGULAR_COL) -> DataFrame:
-    """:func:`wide_profile` built from a long profile instead of the expanded rows.
+    """The full wide profile of one column: a count and a share column per distinct value.
 
-    Same columns and values: a count column per distinct non-NULL value (size-checked),
-    the source's ``total`` (NULL values included) and a share column per value. The
-    long profile has at most one row per source and value, so this reads far fewer
-    rows than the events, and one saved profile can feed several wide tables.
+    Columns: a count per non-NULL value, the source's ``total`` (NULL values included) and a
+    share per value. The values name the columns, so they come to the driver. Each source's
+    counts are gathered into one map, and the columns are read from it: the aggregation stays
+    the same however many values there are.
     """
     rows = profile.where(F.col("dimension") == dim)
-    domain = rows.where(F.col("value").isNotNull()).select("value").distinct().limit(MAX_WIDE_VALUES + 1).collect()
-    values = sorted(r["value"] for r in domain)
-    if len(values) > MAX_WIDE_VALUES:
-        raise ValueError(f"{dim} has more than {MAX_WIDE_VALUES} distinct values")
+    values = sorted(r["value"] for r in rows.where(F.col("value").isNotNull()).select("value").distinct().collect())
     names = _value_columns(values)
-    counted = rows.groupBy(src).agg(
-        *[
-            F.sum(F.when(F.col("value") == F.lit(v), F.col("cnt")).otherwise(F.lit(0))).cast("long").alias(n)
-            for v, n in zip(values, names)
-        ],
-        F.max("total").cast("long").alias("total"),
-    )
-    return counted.select(
-        src,
-        *names,
-        "total",
-        *[(F.col(n) / F.col("total")).alias(f"{n}_pct") for n in names],
+    pairs = F.collect_list(F.when(F.col("value").isNotNull(), F.struct("value", "cnt")))
+    counted = rows.groupBy(src).agg(F.map_from_entries(pairs).alias("_counts"), F.max("total").cast("long").alias("total"))
+    counted = counted.select(
+        src, "total", *[F.coalesce(F.try_element_at("_counts", F.lit(v)), F.lit(0)).cast("long").alias(n) for v, n in zip(values, names)]
     )
+    return counted.select(src, *names, "total", *[(F.col(n) / F.col("total")).alias(f"{n}_pct") for n in names])
 
 
 def focus_drift(profile_by_year: DataFrame, year_col: str = "year", src: str = SINGULAR_COL) -> DataFrame:
@@ -185,15 +157,6 @@ def focus_drift(profile_by_year: DataFrame, year_col: str = "year", src: str = S
     )
 
 
-def value_counts(df: DataFrame, column: str, count_col: str = "count") -> DataFrame:
-    """Rows per value of a column, most frequent first (ties by value)."""
-    return (
-        df.groupBy(column)
-        .agg(F.count(F.lit(1)).alias(count_col))
-        .orderBy(F.desc(count_col), F.asc(column))
-    )
-
-
 def top_k(counts: DataFrame, key: str, k: int, count_col: str = "count") -> DataFrame:
     """The ``k`` rows with the highest count, ties by key ascending, with a 1-based ``rank``.
 

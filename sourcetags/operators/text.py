@@ -147,11 +147,6 @@ def dedup_lists(lists: DataFrame) -> DataFrame:
     return lists.where(F.size("tokens") > 0).select("text", "tokens")
 
 
-def dedup_corpus(tokens: DataFrame, text_col: str = "notes", order: Sequence[str] = ("data_id", "timestamp")) -> DataFrame:
-    """One row per distinct non-empty token list with the text of its first row by ``order``, then text."""
-    return dedup_lists(token_lists(tokens.where(F.size("tokens") > 0), text_col, order))
-
-
 def token_counts(events: DataFrame, text_col: str = "notes") -> DataFrame:
     """Occurrences of each maximal word-character run in the notes, case kept."""
     return (

@@ -54,18 +54,20 @@ SELECT {", ".join(SEARCH_COLUMNS)} FROM incidents
 WHERE regexp_matches(notes, '{SEARCH_PATTERN}') AND event_date > DATE '{SEARCH_AFTER}' AND event_date < DATE '{SEARCH_BEFORE}'"""
 
 SAMPLE_COLUMNS = ("data_id", "event_date", "region", "country", "event_type", "sub_event_type", "source", "notes")
+# An event's versions differ in source and notes before anything else.
+SAMPLE_ORDER = ("data_id", "event_date", "source", "notes", "region", "country", "event_type", "sub_event_type")
 SAMPLE_EXCLUDE = {"sub_event_type": "Peaceful protest", "country": "Calmora"}
 
 
 def sample_excluding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five distinct events of neither the dominant type nor the dominant country."""
-    return explore.sample_excluding(read_events(spark, tables_dir), SAMPLE_COLUMNS, SAMPLE_EXCLUDE, 5)
+    return explore.sample_excluding(read_events(spark, tables_dir), SAMPLE_COLUMNS, SAMPLE_EXCLUDE, 5, SAMPLE_ORDER)
 
 
 SAMPLE_EXCLUDING_SQL = f"""
 WITH d AS (SELECT DISTINCT {", ".join(SAMPLE_COLUMNS)} FROM incidents
            WHERE sub_event_type <> 'Peaceful protest' AND country <> 'Calmora')
-SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in SAMPLE_COLUMNS)}) AS INTEGER) AS row_no, *
+SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in SAMPLE_ORDER)}) AS INTEGER) AS row_no, *
 FROM d ORDER BY row_no LIMIT 5"""
 
 SOURCE_NAME_TEXT = "Today"

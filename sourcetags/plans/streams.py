@@ -8,17 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sourcetags.operators.snapshot import read_snapshot
 from sourcetags.plans.periods import PERIODS, ROUNDS, STARTS
 from sourcetags.schema import CATALOG_SCHEMA, EVENT_NAMES, EVENT_SCHEMA
 from sourcetags.session import run_dir
-from sourcetags.sources import api
 from sourcetags.sources.tables import table_path
 from sourcetags.streaming import jobs
 from sourcetags.streaming.epochs import read_latest
 
 
+def _table_files(tables_dir: str, name: str) -> str:
+    """A pattern that matches the table, whether it is one file or a folder of part files.
+
+    A stream lists what a pattern matches, while a plain path must be a folder."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.file_stream(spark, tables_dir, EVENT_SCHEMA, "incidents.parquet")
+    return jobs.file_stream(spark, _table_files(tables_dir, "incidents"), EVENT_SCHEMA)
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,18 +59,14 @@ def stream_event_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current event snapshot maintained by streaming upserts."""
     base = run_dir(spark, "stream_event_snapshot")
     jobs.start_event_snapshot(_events(spark, tables_dir), f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
-    return read_latest(spark, f"{base}/out", schema).select(*EVENT_NAMES)
+    return read_snapshot(spark, f"{base}/out", EVENT_SCHEMA).select(*EVENT_NAMES)
 
 
 def stream_api_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records ingested from a stream of API pages, deduplicated across the whole stream."""
     base = run_dir(spark, "stream_api_ingest")
     schema = spark.read.parquet(table_path(tables_dir, "api_responses")).schema
-    pages = jobs.file_stream(spark, tables_dir, schema, "api_responses.parquet")
+    pages = jobs.file_stream(spark, _table_files(tables_dir, "api_responses"), schema)
     for q in jobs.start_api_ingest(pages, f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint"):
         q.awaitTermination()
     return spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/events").select(*EVENT_NAMES)
-
-
-QUARANTINE_SCHEMA = api.QUARANTINE_SCHEMA

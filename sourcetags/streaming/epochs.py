@@ -7,6 +7,7 @@ so no batch is lost or applied twice. Readers take the greatest epoch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,34 +20,28 @@ def epoch_path(table: str, epoch: int) -> str:
 
 
 def read_epochs(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
-    """All epochs of a table with their ``epoch`` column, or None when nothing was written yet."""
+    """All epochs of a table with their ``epoch`` column, or None when there is no such folder yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema + ", epoch bigint")
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema + ", epoch bigint")
         return reader.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def latest_before(spark: SparkSession, table: str, epoch: int, schema: str | None = None) -> DataFrame | None:
-    """The newest epoch strictly before ``epoch`` (without the epoch column), or None."""
-    df = read_epochs(spark, table, schema)
-    if df is None:
-        return None
-    prev = df.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-    if prev is None:
-        return None
-    return df.where(F.col("epoch") == prev).drop("epoch")
+def written_epochs(df: DataFrame) -> list[int]:
+    """The epochs that hold finished files, ascending: read off the files' names, not their rows."""
+    return sorted({int(e) for e in re.findall(r"/epoch=(\d+)/", "\n".join(df.inputFiles()))})
 
 
 def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """The newest epoch of a result table."""
     df = read_epochs(spark, table, schema)
-    if df is None:
+    epochs = [] if df is None else written_epochs(df)
+    if not epochs:
         raise FileNotFoundError(f"no epoch written under {table}")
-    last = df.agg(F.max("epoch")).first()[0]
-    return df.where(F.col("epoch") == last).drop("epoch")
+    return df.where(F.col("epoch") == epochs[-1]).drop("epoch")
 
 
 def epoch_writer(table: str, transform: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:

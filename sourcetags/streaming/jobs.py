@@ -16,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sourcetags.operators.expand import expand_sources
 from sourcetags.operators.periods import daily_counts, fit_periods, source_daily_counts, source_periods
 from sourcetags.operators.profile import profile_from_counts, value_counts_long
-from sourcetags.operators.snapshot import merge_snapshot
+from sourcetags.operators.snapshot import write_batch
 from sourcetags.operators.tagging import DEFAULT_RULES, TagRule, tag_catalog
 from sourcetags.schema import EVENT_SCHEMA, SINGULAR_COL
 from sourcetags.session import saved
 from sourcetags.sources import api
-from sourcetags.streaming.epochs import epoch_writer, latest_before
+from sourcetags.streaming.epochs import epoch_writer
 
 
 def file_stream(
@@ -108,18 +108,13 @@ def start_source_periods(
 def start_event_snapshot(events: DataFrame, out_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Upsert each batch of event versions into the snapshot table, keyed by data_id.
 
-    The snapshot table itself is the state: batch ``n`` merges into the newest epoch
-    before ``n`` and writes epoch ``n``, so a replayed batch gives the same epoch. An
-    older version arriving late never replaces a newer one.
+    Batch ``n`` is epoch ``n`` of the table, so a replayed batch writes the same rows again. An
+    older version arriving late never replaces a newer one. Read the table with
+    :func:`~sourcetags.operators.snapshot.read_snapshot`.
     """
-    spark = events.sparkSession
-    schema = EVENT_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
-
-    def merge(batch: DataFrame, epoch: int) -> DataFrame:
-        prev = latest_before(spark, out_table, epoch, schema)
-        return merge_snapshot(prev, batch)
-
-    writer = events.writeStream.outputMode("append").foreachBatch(epoch_writer(out_table, merge))
+    writer = events.writeStream.outputMode("append").foreachBatch(
+        lambda batch, epoch: write_batch(batch, out_table, epoch, mode="overwrite")
+    )
     return _start(writer, checkpoint, available_now)
 
 

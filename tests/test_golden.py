@@ -12,35 +12,36 @@ from sourcetags.operators.tagging import DEFAULT_RULES, TagRule, majority_tags,
 
 SCHEMA = "source string, country string, sub_event_type string"
 
-# One source's ten events with invented co-cited names (shape of a saved sample).
-ONE_SOURCE = [
-    ("S", "India", "Mob violence"),
-    ("S", "India", "Attack"),
-    ("S", "India", "Mob violence"),
-    ("A; S", "India", "Mob violence"),
-    ("S", "India", "Mob violence"),
-    ("S; B; C; D", "India", "Mob violence"),
-    ("S", "Pakistan", "Peaceful protest"),
-    ("S", "Pakistan", "Attack"),
-    ("E; F; S", "India", "Mob violence"),
-    ("S", "India", "Mob violence"),
+# Twelve invented events that cite the Harbour Post, three of them with other papers: nine
+# strikes and three marches, ten in Varneth and two in Ostrelia.
+HARBOUR_POST = [
+    ("Harbour Post", "Varneth", "Strike"),
+    ("Harbour Post; Quay Radio", "Varneth", "Strike"),
+    *[("Harbour Post", "Varneth", "Strike")] * 5,
+    ("Hill Gazette; Harbour Post; Quay Radio", "Varneth", "March"),
+    ("Harbour Post", "Varneth", "March"),
+    ("Mill Observer; Harbour Post", "Varneth", "March"),
+    *[("Harbour Post", "Ostrelia", "Strike")] * 2,
 ]
 
 
 def test_one_source_end_to_end(spark):
-    events = spark.createDataFrame(ONE_SOURCE, SCHEMA)
-    expanded = expand_sources(events)
-    assert expanded.count() == 16
-    assert expanded.select("source_singular").distinct().count() == 7
-    prof = {(r.dimension, r.source_singular, r.value): (r.cnt, r.total, r.pct) for r in value_profile(expanded).collect()}
-    assert prof[("sub_event_type", "S", "Mob violence")] == (7, 10, 0.7)
-    assert prof[("sub_event_type", "S", "Attack")][2] == 0.2
-    assert prof[("country", "S", "India")][2] == 0.8
-    cat = {r.source_singular: r for r in source_catalog(events, DEFAULT_RULES).collect()}
-    assert len(cat) == 7
-    assert cat["S"].sub_event_type == "Mob_violence_majority" and cat["S"].sub_event_type_total == 7
-    assert cat["S"].country is None
-    assert all(cat[s].country is None and cat[s].sub_event_type is None for s in "ABCDEF")
+    events = spark.createDataFrame(HARBOUR_POST, SCHEMA)
+    profile = {
+        (r.source_singular, r.dimension, r.value): (r.cnt, r.total, r.pct)
+        for r in value_profile(expand_sources(events)).collect()
+    }
+    assert profile[("Harbour Post", "sub_event_type", "Strike")] == (9, 12, 0.75)
+    assert profile[("Harbour Post", "country", "Ostrelia")] == (2, 12, 2 / 12)
+    assert profile[("Quay Radio", "sub_event_type", "March")] == (1, 2, 0.5)
+    catalog = {r.source_singular: r.asDict() for r in source_catalog(events, DEFAULT_RULES).collect()}
+    assert sorted(catalog) == ["Harbour Post", "Hill Gazette", "Mill Observer", "Quay Radio"]
+    # Three in four events are enough for a type, ten in twelve too few for a country.
+    assert catalog.pop("Harbour Post") == {
+        "source_singular": "Harbour Post", "country": None, "country_total": None, "country_pct": None,
+        "sub_event_type": "Strike_majority", "sub_event_type_total": 9, "sub_event_type_pct": 0.75,
+    }
+    assert all(r["country"] is None and r["sub_event_type"] is None for r in catalog.values())
 
 
 @pytest.mark.parametrize(
@@ -101,9 +102,9 @@ def test_expansion_edge_cases(spark):
 
 
 def test_substring_pairs_and_audit(spark):
-    events = spark.createDataFrame([("Today",), ("Parma Today",)], "source string")
+    events = spark.createDataFrame([("Today",), ("Quay Today",)], "source string")
     pairs = audit.substring_join(events)
-    assert sorted(tuple(r) for r in pairs.collect()) == [("Parma Today", "Parma Today"), ("Parma Today", "Today"), ("Today", "Today")]
+    assert sorted(tuple(r) for r in pairs.collect()) == [("Quay Today", "Quay Today"), ("Quay Today", "Today"), ("Today", "Today")]
     r = audit.match_audit(pairs).collect()[0]
     assert (r.match_count, r.mismatch_count) == (2, 1)
 
@@ -136,18 +137,17 @@ def test_keyword_union_reads_a_row_once(spark):
 
 def test_report_orders_by_tags(spark):
     cat = spark.createDataFrame(
-        [("Amar Ujala", "India_majority", "Attack_majority"), ("B", "India_majority", None), ("C", None, "Attack_majority"), ("D", None, None)],
+        [("Hill Gazette", "Varneth_majority", "Attack_majority"), ("B", "Varneth_majority", None), ("C", None, "Attack_majority"), ("D", None, None)],
         "source_singular string, country string, sub_event_type string",
     )
-    names = spark.createDataFrame([("Amar Ujala",), ("B",), ("C",)], "n string")
+    names = spark.createDataFrame([("Hill Gazette",), ("B",), ("C",)], "n string")
     rows = explore.catalog_report(cat, names).collect()
-    assert [r["Source URL"] for r in rows] == ["AmarUjala.com", "B.com", "C.com"]
+    assert [r["Source URL"] for r in rows] == ["HillGazette.com", "B.com", "C.com"]
 
 
 def test_single_dimension_taggers(spark):
     from sourcetags.operators.tagging import tag_country, tag_sub_event_type
 
-    events = expand_sources(spark.createDataFrame(ONE_SOURCE, SCHEMA))
-    assert tag_country(events).count() == 0
-    rows = tag_sub_event_type(events).collect()
-    assert [(r.source_singular, r.sub_event_type, r.sub_event_type_total) for r in rows] == [("S", "Mob_violence_majority", 7)]
+    events = expand_sources(spark.createDataFrame(HARBOUR_POST, SCHEMA))
+    assert tag_country(events).isEmpty()
+    assert [tuple(r)[:3] for r in tag_sub_event_type(events).collect()] == [("Harbour Post", "Strike_majority", 9)]

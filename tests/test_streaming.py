@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sourcetags.operators.snapshot import read_snapshot
 from sourcetags.plans import ingest, periods, streams, tagging
 from sourcetags.schema import EVENT_SCHEMA
 from sourcetags.streaming import jobs
@@ -55,8 +56,7 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     run()
     got = read_latest(spark, out, "event_date date, count bigint")
     assert_matches(got, periods.DAILY_COUNTS_SQL, d)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
-    assert_matches(read_latest(spark, snap, schema), ingest.REFRESH_EVENT_SNAPSHOT_SQL, d)
+    assert_matches(read_snapshot(spark, snap, EVENT_SCHEMA), ingest.REFRESH_EVENT_SNAPSHOT_SQL, d)
 
 
 def test_stream_source_periods_equal_batch_after_restart(spark, scratch):
