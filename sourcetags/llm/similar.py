@@ -25,6 +25,9 @@ MISS = 1e-7
 # and every two blocks of a group meet.
 BLOCK_BYTES = 16 << 20
 FIRST_BANDS = 2
+MOST_BANDS = 64
+# Words of 64 bits in the filter that leaves out most texts that aren't needed: 8 MB, always.
+FILTER_WORDS = 1 << 20
 
 SIGNATURE = "struct<n_shingles:bigint,set_id:bigint,bands:array<bigint>>"
 
@@ -35,7 +38,7 @@ def n_bands(percent: int, rows: int, miss: float) -> int:
 
 
 def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
-    """Band hashes of non-empty sets, one line each."""
+    """Band hashes of non-empty sets, one line each. The low bits hold the band's number."""
     rng = np.random.default_rng(99)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     flat = np.concatenate(sets)
@@ -46,7 +49,7 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
             factor, plus = rng.integers(1, 1 << 63, 2, dtype=np.uint64)
             hashed = (flat ^ plus) * (factor | np.uint64(1))
             key = mix(key ^ np.minimum.reduceat(hashed ^ (hashed >> np.uint64(32)), starts))
-        keys[:, band] = key
+        keys[:, band] = (key & ~np.uint64(MOST_BANDS - 1)) | np.uint64(band)
     return keys
 
 
@@ -82,6 +85,27 @@ def sets_of(size: int):
     return shingles
 
 
+def _maybe_in(table: DataFrame, key: str):
+    """A UDF that is true for every key in ``table`` and for few others, to filter before a join.
+
+    The keys set bits in a filter of fixed size. The larger the table, the less it holds back;
+    what passes wrongly is left to the join.
+    """
+    rows = table.select(F.col(key).alias("k")).groupBy(F.pmod("k", F.lit(FILTER_WORDS)).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(shiftright(k, {FILTER_WORDS.bit_length() - 1}), 64) AS int))")).alias("bits")).toArrow()
+    words = np.zeros(FILTER_WORDS, np.int64)
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    shared = table.sparkSession.sparkContext.broadcast(words)
+
+    @F.arrow_udf("boolean")
+    def maybe(keys: pa.Array) -> pa.Array:
+        keys = keys.to_numpy(zero_copy_only=False)
+        bits = shared.value[keys % FILTER_WORDS] >> ((keys >> (FILTER_WORDS.bit_length() - 1)) % 64)
+        return pa.array((bits & 1).astype(bool))
+
+    return maybe
+
+
 def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[np.ndarray]], list[tuple[int, int]]]) -> DataFrame:
     """``(node, component)``: which sets hang together by links that ``search`` finds.
 
@@ -91,19 +115,21 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     """
     nodes = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     # Both uses of the members below read the same columns, so they share this one shuffle.
-    members = nodes.select("set_id", "n", F.posexplode("bands").alias("number", "band")).repartition("band")
+    members = nodes.select("set_id", F.explode("bands").alias("band")).repartition("band")
     # Groups of the same sets are searched once.
+    number = F.pmod("band", F.lit(MOST_BANDS))
     groups = (
-        members.groupBy("band", "number").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which"), F.sum("n").alias("n"))
-        .filter("sets > 1").groupBy("sets", "which").agg(F.min(F.struct("number", "band")).alias("first"), F.first("n").alias("in_group"))
-        .select("first.band", F.ceil(F.col("in_group") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
+        members.groupBy("band").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which"))
+        .filter("sets > 1").groupBy("sets", "which").agg(F.min_by("band", number).alias("band")).select("band")
     )
-    members = saved(members.join(groups, "band").select("set_id", "band", "number", "blocks"))
-    wanted = members.select("set_id").distinct().join(nodes.select("set_id", "text_key"), "set_id")
+    members = saved(members.join(groups, "band").select("set_id", "band"))
+    wanted = saved(members.select("set_id").distinct().join(nodes.select("set_id", "text_key", "n"), "set_id"))
     contents = saved(
-        texts.join(wanted, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
+        texts.filter(_maybe_in(wanted, "text_key")("text_key")).join(wanted, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
         .select("set_id", sets_of(size)("text").alias("shingles"))
     )
+    blocks = members.join(wanted, "set_id").groupBy("band").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
+    members = members.join(blocks, "band")
 
     def searched(batches):
         for batch in batches:
@@ -127,8 +153,8 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
 
     # Most similar sets already meet in the first bands. A later group is searched only if it
     # has sets that hang together with different ones so far.
-    found = components(links(members.filter(F.col("number") < FIRST_BANDS)))
-    later = members.filter(F.col("number") >= FIRST_BANDS)
+    found = components(links(members.filter(number < FIRST_BANDS)))
+    later = members.filter(number >= FIRST_BANDS)
     known = F.coalesce("component", "set_id")
     open_ = (
         later.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").groupBy("band")
