@@ -127,27 +127,27 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     return saved(together.join(holding, "word").filter(F.log2(F.col("texts") / F.col("together")) <= DOUBT_BITS).select("word"))
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
-    """Adds ``found`` to ``docs``: a struct with the spans of each of :data:`KINDS` and of ``term``,
+def personal_data(docs: DataFrame, name: str = "found") -> DataFrame:
+    """Adds ``name`` to ``docs``: a struct with the spans of each of :data:`KINDS` and of ``term``,
     the words that disclose one. Spans count characters, end exclusive; those of one kind never
     overlap. ``text`` null: it has none.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.withColumn("found", entity_spans(text))
-    words = disclosing_words(docs)
+    docs = docs.withColumn(name, entity_spans(text))
+    words = disclosing_words(docs.select("text", F.col(name).alias("found")))
     none = F.array().cast(SPAN)
     if words.isEmpty():
-        return docs.withColumn("found", F.col("found").withField("term", none))
+        return docs.withColumn(name, F.col(name).withField("term", none))
     key = F.xxhash64("text")
     holding = saved(
         _joined(docs.select(key.alias("_text_key"), F.explode(_words(F.col("text"))).alias("word")), words, "word", "inner")
         .groupBy("_text_key").agg(F.collect_set("word").alias("_words"))
     )
     terms = F.filter(matches(text, WORD), lambda s: F.array_contains("_words", F.lower(s["value"])) & ~F.exists(
-        _all_spans(F.col("found")), lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
+        _all_spans(F.col(name)), lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
     return (
         _joined(docs.withColumn("_text_key", key), holding, "_text_key", "left")
-        .withColumn("found", F.col("found").withField("term", F.when(F.col("_words").isNotNull(), terms).otherwise(none)))
+        .withColumn(name, F.col(name).withField("term", F.when(F.col("_words").isNotNull(), terms).otherwise(none)))
         .drop("_text_key", "_words")
     )
 
@@ -158,7 +158,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
     columns = docs.columns
 
     def replaced(kind: str, instead: str) -> Column:
-        return F.transform(F.col("found")[kind], lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(instead).alias("instead")))
+        return F.transform(F.col("_found")[kind], lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(instead).alias("instead")))
 
     spans = F.array_sort(F.concat(*[replaced(k, f"<{k}>") for k in KINDS], replaced("term", "")))
     start = F.struct(F.lit(0).alias("place"), F.lit("").alias("text"))
@@ -170,7 +170,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(state["place"], s["end"]).alias("place"), F.concat(state["text"], kept, F.when(new, s["instead"]).otherwise("")).alias("text"))
 
     clean = F.aggregate(spans, start, put, lambda state: F.concat(state["text"], F.substring(F.col("text"), state["place"] + 1, F.length("text"))))
-    docs = personal_data(docs).withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text")))
+    docs = personal_data(docs, "_found").withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text")))
     if "n_chars" in columns:
         docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.select(*columns)

@@ -198,19 +198,20 @@ def _held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
 
 
-def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Adds ``score`` to ``docs``, by a model of its labelled rows that aren't held out: those
-    whose id's CRC-32 leaves 1 when divided by three never train."""
+def learnt_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of ``text`` by a model of the labelled rows of ``docs`` that aren't held out:
+    those whose id's CRC-32 leaves 1 when divided by three never train."""
     model = train_quality(docs.select("doc_id", "text"), labels, ~_held_out())
-    return docs.withColumn("score", quality_score(docs.sparkSession, model)("text"))
+    return quality_score(docs.sparkSession, model)("text")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are rated good, at 0.5 or more."""
-    return rated(docs, labels).filter("score >= 0.5").select(*docs.columns)
+    return docs.filter(learnt_score(docs, labels) >= 0.5)
 
 
 def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their quality score, whether they were held out, and the label at 0.5."""
-    docs = rated(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    docs = docs.withColumn("score", learnt_score(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return docs.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
