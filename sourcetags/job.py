@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from sourcetags.operators.explore import keyword_union
 from sourcetags.operators.tagging import DEFAULT_RULES, TagRule, source_catalog
 from sourcetags.schema import EVENT_COLUMNS
+from sourcetags.session import apply_recommended_conf, run_dir, stored_bytes
+from sourcetags.sources.api import ingest_pages, read_page_files
 from sourcetags.sources.files import check_format, read_csv_events, read_table_files, write_table
 from sourcetags.sources.tables import conform
 
@@ -29,7 +32,8 @@ from sourcetags.sources.tables import conform
 class TagJobOptions:
     """What to read, how to tag and where to save.
 
-    ``input_format`` is ``parquet`` or ``csv``; ``date_min``/``date_max`` are inclusive
+    ``input_format`` is ``parquet``, ``csv`` or ``api`` (saved response pages of the event API);
+    with ``keywords``, only events whose notes mention one of them (ignoring case) are tagged; ``date_min``/``date_max`` are inclusive
     ISO or ``YYYYMMDD`` dates, each optional; ``name`` defaults to
     ``tagged_data_<dd-mm-YYYY_HH_MM_SS>``; ``output_format`` is ``csv``, ``json`` or ``parquet``.
     """
@@ -42,6 +46,7 @@ class TagJobOptions:
     rules: Sequence[TagRule] = field(default=DEFAULT_RULES)
     name: str | None = None
     output_format: str = "csv"
+    keywords: Sequence[str] = ()
 
 
 def default_name(now: _dt.datetime | None = None) -> str:
@@ -68,15 +73,21 @@ def filter_date_range(events: DataFrame, date_min: str | None, date_max: str | N
     return out
 
 
-def read_job_input(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
-    """The event table at ``path`` with the declared event types; raises when the path is missing."""
+def read_job_input(spark: SparkSession, path: str, input_format: str = "parquet", report_dir: str | None = None) -> DataFrame:
+    """The event table at ``path`` with the declared event types; raises when the path is missing.
+
+    For API pages, the rejected ones and their counts are written to ``report_dir``, by default
+    a new folder under the shared one.
+    """
     try:
         if input_format == "parquet":
             df = conform(spark.read.parquet(path), EVENT_COLUMNS)
         elif input_format == "csv":
             df = read_csv_events(spark, path, EVENT_COLUMNS)
+        elif input_format == "api":
+            df = ingest_pages(read_page_files(spark, path), report_dir or run_dir(spark, "api_pages"))
         else:
-            raise ValueError(f"unknown input format {input_format!r}; use 'parquet' or 'csv'")
+            raise ValueError(f"unknown input format {input_format!r}; use 'parquet', 'csv' or 'api'")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(path) from exc
@@ -86,15 +97,17 @@ def read_job_input(spark: SparkSession, path: str, input_format: str = "parquet"
 
 def tag_events(events: DataFrame, opts: TagJobOptions) -> DataFrame:
     """The catalog of an already loaded event table under the job's date bounds and rules."""
+    if opts.keywords:
+        events = keyword_union(events, opts.keywords)
     return source_catalog(filter_date_range(events, opts.date_min, opts.date_max), opts.rules)
 
 
 def run_tag_job(spark: SparkSession, opts: TagJobOptions) -> DataFrame:
     """Run the job and return the saved catalog, read back from the written files."""
     check_format(opts.output_format)
-    events = read_job_input(spark, opts.input_path, opts.input_format)
-    catalog = tag_events(events, opts)
     out_path = f"{opts.output_dir.rstrip('/')}/{opts.name or default_name()}"
+    events = read_job_input(spark, opts.input_path, opts.input_format, f"{out_path}-pages")
+    catalog = tag_events(events, opts)
     write_table(catalog, out_path, opts.output_format)
     return read_table_files(spark, out_path, catalog_schema(opts.rules), opts.output_format)
 
@@ -116,7 +129,8 @@ def _parse_args(argv: Sequence[str] | None = None) -> TagJobOptions:
 
     p = argparse.ArgumentParser(prog="sourcetags.job", description="Tag every news source of an event table.")
     p.add_argument("--input", required=True, help="event table path (Parquet folder or CSV files)")
-    p.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--input-format", default="parquet", choices=["parquet", "csv", "api"])
+    p.add_argument("--keywords", nargs="*", default=(), help="tag only events whose notes mention one of these")
     p.add_argument("--output", required=True, help="folder to write the catalog under")
     p.add_argument("--name", default=None, help="output name (default tagged_data_<dd-mm-YYYY_HH_MM_SS>)")
     p.add_argument("--format", default="csv", help="csv, json or parquet")
@@ -138,17 +152,17 @@ def _parse_args(argv: Sequence[str] | None = None) -> TagJobOptions:
         rules=rules,
         name=a.name,
         output_format=check_format(a.format),
+        keywords=tuple(a.keywords),
     )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Command-line entry point: parse typed options, run the job, print where it wrote."""
-    from sourcetags.session import apply_recommended_conf
-
     opts = _parse_args(argv)
     # Fix the default name now, so the message names the folder actually written.
     opts = replace(opts, name=opts.name or default_name())
-    spark = apply_recommended_conf(SparkSession.builder.appName("sourcetags-job").getOrCreate())
+    spark = SparkSession.builder.appName("sourcetags-job").getOrCreate()
+    apply_recommended_conf(spark, stored_bytes(spark, opts.input_path))
     out = run_tag_job(spark, opts)
     print(f"wrote {out.count()} catalog rows to {opts.output_dir.rstrip('/')}/{opts.name}")
 

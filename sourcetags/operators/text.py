@@ -133,13 +133,13 @@ def token_lists(
     )
 
 
-def corpus_sizes(lists: DataFrame) -> DataFrame:
-    """From :func:`token_lists`: rows before deduplication, rows with tokens, and distinct non-empty lists."""
-    return lists.agg(
-        F.sum("n").cast("long").alias("rows_before"),
-        F.coalesce(F.sum(F.when(F.size("tokens") > 0, F.col("n"))), F.lit(0)).cast("long").alias("rows_with_tokens"),
-        F.count_if(F.size("tokens") > 0).alias("rows_after"),
-    )
+def corpus_sizes() -> list[Column]:
+    """Aggregates over :func:`token_lists`: rows before deduplication, rows with tokens, and distinct non-empty lists."""
+    return [
+        F.sum("n").alias("rows_before"),
+        F.sum(F.when(F.size("tokens") > 0, F.col("n")).otherwise(0)).alias("rows_with_tokens"),
+        F.sum(F.when(F.size("tokens") > 0, 1).otherwise(0)).alias("rows_after"),
+    ]
 
 
 def dedup_lists(lists: DataFrame) -> DataFrame:

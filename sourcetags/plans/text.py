@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from sourcetags.operators import text
 from sourcetags.operators.profile import top_k
-from sourcetags.session import saved
 from sourcetags.sources.tables import read_events, read_table, spread
 
-log = logging.getLogger(__name__)
-
 
 def _notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event rows' ids, version stamps and notes, spread for the regular-expression work."""
@@ -24,23 +19,15 @@ def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.clean_tokens_with(_notes(spark, tables_dir), read_table(spark, tables_dir, "stop_words"))
 
 
-def dedup_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One document per distinct non-empty cleaned token list; logs the sizes before and after.
+def dedup_corpus(spark: SparkSession, tables_dir: str, sizes: Observation | None = None) -> DataFrame:
+    """One document per distinct non-empty cleaned token list.
 
-    The notes are cleaned and grouped by token list once; that table is saved, and
-    both the size report and the result read it, so the notes are not cleaned twice.
+    ``sizes`` receives the rows before deduplication, those with tokens, and the documents
+    after it, once the result has been computed; counting them takes no pass of its own.
     """
     stops = read_table(spark, tables_dir, "stop_words")
     tokens = text.clean_tokens_with(_notes(spark, tables_dir), stops, keep=("data_id", "timestamp"))
-    lists = saved(text.token_lists(tokens))
-    sizes = text.corpus_sizes(lists).first()
-    log.info(
-        "corpus rows before deduplication: %d, with tokens: %d, after: %d",
-        sizes["rows_before"],
-        sizes["rows_with_tokens"],
-        sizes["rows_after"],
-    )
-    return text.dedup_lists(lists)
+    return text.dedup_lists(text.token_lists(tokens).observe(sizes or Observation("corpus sizes"), *text.corpus_sizes()))
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

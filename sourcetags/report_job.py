@@ -92,10 +92,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     from sourcetags.job import read_job_input
-    from sourcetags.session import apply_recommended_conf
+    from sourcetags.session import apply_recommended_conf, stored_bytes
 
     a, reports = _parse_args(argv)
-    spark = apply_recommended_conf(SparkSession.builder.appName("sourcetags-reports").getOrCreate())
+    spark = SparkSession.builder.appName("sourcetags-reports").getOrCreate()
+    apply_recommended_conf(spark, stored_bytes(spark, a.input))
     paths = run_report_job(read_job_input(spark, a.input, a.input_format), a.output, reports=reports, fmt=a.format)
     for name, path in paths.items():
         print(f"{name}: {path}")

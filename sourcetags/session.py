@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -21,26 +22,36 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Shuffle partition size aimed at when sizing a cluster run (see scale_conf).
+# Size aimed at for a file split and for a shuffle partition (see scale_conf).
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# The jobs aggregate before they shuffle; this share of the input is what they then move at most.
+SHUFFLED_SHARE = 1 / 16
+# With more scan tasks than this, the blocks between them and the next stage get too many.
+MAX_SCAN_TASKS = 100_000
 
 
-def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+def scale_conf(input_bytes: int, shuffled_bytes: int | None = None) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of input files.
 
-    Scans split files into ``target_bytes`` pieces, and the first shuffle of raw rows
-    gets about one partition per piece (at least 200), so no task holds more than a
-    few hundred megabytes; adaptive execution then merges the small partitions of
-    later, aggregated stages toward the same size.
+    Shuffle partitions follow the bytes that are shuffled (by default a fixed share of the
+    input, at least 200 partitions), not the input; adaptive execution merges those that turn
+    out small. File splits grow beyond the target only for inputs of tens of terabytes.
     """
-    parts = max(200, -(-input_bytes // target_bytes))
+    shuffled = input_bytes * SHUFFLED_SHARE if shuffled_bytes is None else shuffled_bytes
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_bytes),
-        "spark.sql.shuffle.partitions": str(parts),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(max(TARGET_PARTITION_BYTES, -(-input_bytes // MAX_SCAN_TASKS))),
+        "spark.sql.shuffle.partitions": str(max(200, math.ceil(shuffled / TARGET_PARTITION_BYTES))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
     }
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the files under ``path`` (a file, folder or pattern), as its file system reports it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(files.getContentSummary(found.getPath()).getLength() for found in files.globStatus(place) or [])
+
+
 def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
     """Set the runtime SQL options above on an existing session; with ``input_bytes``,
     also the partition sizes of :func:`scale_conf`."""

@@ -1,24 +1,32 @@
-"""Saved CSV extracts: each stored file body is written out as a file, then read as CSV.
+"""Saved CSV extracts: the stored file bodies are written out together, then read as CSV.
 
-The bodies are written by the executors with the text writer, one directory per
-file id, so no body passes through the driver; the CSV reader then parses quoted
-commas, doubled quotes and newlines in place.
+The bodies are written by the executors with the text writer, many to a file, so no body
+passes through the driver and the number of staged files follows the bytes, not the extracts.
+The CSV reader then parses quoted commas, doubled quotes and newlines in place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sourcetags.schema import EXTRACT_COLUMNS
-from sourcetags.sources.files import read_csv_events
+from sourcetags.sources.tables import conform
 
 
-def stage_files(files: DataFrame, stage_dir: str, id_col: str = "file_id", body_col: str = "body") -> str:
-    """Write every stored body as its own file under ``stage_dir/<id_col>=<id>/``."""
-    files.select(id_col, body_col).write.mode("errorifexists").partitionBy(id_col).text(stage_dir)
+def stage_files(files: DataFrame, stage_dir: str, body_col: str = "body") -> str:
+    """Write the data lines of every stored body under ``stage_dir``, without its header line."""
+    lines = F.regexp_replace(F.regexp_replace(body_col, r"\A[^\n]*(\n|\z)", ""), r"\n\z", "")
+    files.select(lines.alias("value")).filter("value != ''").write.mode("errorifexists").text(stage_dir)
     return stage_dir
 
 
 def read_extracts(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """All data rows of all staged extracts, typed; the index column is dropped, repeats kept."""
-    return read_csv_events(spark, stage_dir, EXTRACT_COLUMNS)
+    """All data rows of all staged extracts, typed; the leading index column is dropped, repeats kept.
+
+    Every extract has the declared columns in the declared order, after its index.
+    """
+    text = T.StructType([T.StructField(n, T.StringType()) for n in ("_index", *(name for name, _ in EXTRACT_COLUMNS))])
+    rows = spark.read.schema(text).option("multiLine", True).option("escape", '"').csv(stage_dir)
+    return conform(rows.drop("_index"), EXTRACT_COLUMNS)

@@ -27,3 +27,12 @@ def test_lookup_returns_every_version(spark):
     got = plans.lookup_events(spark, d, ids)
     want = spark.read.parquet(f"{d}/incidents.parquet").where(F.col("data_id") % 50 == 3)
     assert got.count() == want.count() > 0
+
+
+def test_sample_is_sorted_by_its_own_order(spark):
+    from sourcetags.operators.explore import sample_excluding
+
+    # Two invented versions of one event whose regions sort the other way round than their sources.
+    df = spark.createDataFrame([(1, "North", "B", "x"), (1, "South", "A", "x")], "data_id long, region string, source string, kind string")
+    rows = sample_excluding(df, ["data_id", "region", "source"], {}, 5, ["data_id", "source", "region"]).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, "South", "A"), (2, 1, "North", "B")]

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from sourcetags import job
+from sourcetags.job import TagJobOptions, run_tag_job
 from sourcetags.operators.tagging import TagRule
 from sourcetags.plans.tagging import TAG_SOURCES_SQL
 from tests.conftest import tables
@@ -76,14 +77,35 @@ def test_report_job_matches_single_jobs(spark, scratch):
     assert_matches(read("untagged_values"), calibration.UNTAGGED_VALUES_SQL, d)
 
 
-def test_scale_conf_sizes_partitions():
-    from sourcetags.session import TARGET_PARTITION_BYTES, scale_conf
+def test_partitions_follow_the_shuffled_bytes():
+    from sourcetags.session import scale_conf
 
-    small = scale_conf(10 * 1024 * 1024)
-    assert small["spark.sql.shuffle.partitions"] == "200"
-    big = scale_conf(100 * 1024**4)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // TARGET_PARTITION_BYTES
-    assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+    assert scale_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+    conf = scale_conf(100 * 1024**4)
+    scans = 100 * 1024**4 / int(conf["spark.sql.files.maxPartitionBytes"])
+    assert 200 < int(conf["spark.sql.shuffle.partitions"]) < 50_000 and scans <= 100_000
+    assert scale_conf(100 * 1024**4, 1024**3)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_job_tags_saved_pages_like_the_page_table(spark, scratch):
+    from sourcetags.plans.ingest import tag_sources_from_api
+
+    d = tables("0.01")
+    pages = spark.read.parquet(f"{d}/api_responses.parquet").filter("status = 200")
+    # One file for each page, as an API client saves them.
+    pages.select("page_id", "body").repartition("page_id").write.partitionBy("page_id").option("lineSep", "\0").text(f"{scratch}/pages")
+    got = run_tag_job(spark, TagJobOptions(f"{scratch}/pages/*/*.txt", f"{scratch}/out", "api", name="tags"))
+    assert sorted(got.collect(), key=str) == sorted(tag_sources_from_api(spark, d).collect(), key=str)
+    counts = spark.read.json(f"{scratch}/out/tags-pages/counts").first()
+    assert counts.pages == pages.count() and counts.records > counts.rejected_records > 0
+
+
+def test_job_keywords_choose_events(spark, scratch):
+    # Invented events: source A is only cited without the keyword.
+    events = spark.createDataFrame([(1, "A", "wages"), (2, "B", "a CURFEW"), (3, "C", "curfews end")], "data_id long, source string, notes string")
+    events.write.parquet(f"{scratch}/in")
+    got = run_tag_job(spark, TagJobOptions(f"{scratch}/in", f"{scratch}/out", keywords=["curfew"]))
+    assert sorted(r.source_singular for r in got.collect()) == ["B", "C"]
 
 
 def test_report_job_cli_writes_chosen_reports(spark, scratch):

@@ -58,3 +58,31 @@ def test_null_key_is_one_key(spark):
         (5, 1, "b"),
         (6, 1, "d"),
     ]
+
+
+def test_refresh_passes_over_an_unfinished_part_and_writes_small_batches(spark, scratch):
+    import os
+
+    from sourcetags.operators.snapshot import refresh_snapshot_table
+
+    table = f"{scratch}/snap"
+    many = spark.range(50_000).selectExpr("id AS data_id", "1L AS timestamp", "uuid() AS notes")
+    refresh_snapshot_table(many, table)
+    os.makedirs(f"{table}/epoch=1/whole=0/_temporary/0")  # as a driver that died leaves it
+    one = spark.createDataFrame([(7, 2, "new")], many.schema)
+    assert refresh_snapshot_table(one, table).filter("data_id = 7").first().notes == "new"
+    assert refresh_snapshot_table(one, table).count() == 50_000
+
+    def size(part):
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(f"{table}/{part}") for f in names)
+
+    assert size("epoch=2") < size("epoch=0") / 50
+
+
+def test_a_part_with_the_whole_snapshot_comes_now_and_then(spark, scratch, monkeypatch):
+    from sourcetags.operators import snapshot
+
+    monkeypatch.setattr(snapshot, "WHOLE_EVERY", 3)
+    for k in range(8):
+        got = snapshot.refresh_snapshot_table(spark.createDataFrame([(k % 3, k, str(k))], "data_id long, timestamp long, notes string"), f"{scratch}/t")
+    assert sorted(r.notes for r in got.collect()) == ["5", "6", "7"]

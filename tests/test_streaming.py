@@ -77,3 +77,12 @@ def test_stream_source_periods_equal_batch_after_restart(spark, scratch):
     want = periods.tag_time_period(spark, d)
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() > 0
+
+
+@pytest.mark.parametrize("job", [streams.stream_daily_counts, streams.stream_tag_catalog, streams.stream_event_snapshot, streams.stream_api_ingest])
+def test_a_table_in_part_files_gives_the_same_rows(spark, scratch, job):
+    d = tables("0.001")
+    for name in ("incidents", "api_responses"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    got, want = (sorted(job(spark, folder).collect(), key=str) for folder in (scratch, d))
+    assert got == want and got

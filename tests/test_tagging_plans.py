@@ -100,3 +100,13 @@ def test_focus_drift_ties_and_null_years(spark):
     )
     t = got["sub_event_type"]
     assert (t.years, t.distinct_tops, t.drifted) == (3, 1, False)
+
+
+def test_wide_profile_takes_any_number_of_values(spark):
+    from sourcetags.operators.profile import wide_profile
+
+    df = spark.range(5001).selectExpr("'S' AS source_singular", "concat('v', id) AS country").unionAll(
+        spark.createDataFrame([("T", "v7"), ("T", None)], "source_singular string, country string"))
+    rows = {r.source_singular: r for r in wide_profile(df, "country").collect()}
+    assert len(rows["S"]) == 2 * 5001 + 2 and rows["S"]["v5000"] == 1 and rows["S"]["total"] == 5001
+    assert (rows["T"]["v7"], rows["T"]["v8"], rows["T"]["total"], rows["T"]["v7_pct"]) == (1, 0, 2, 0.5)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 
 from sourcetags.operators import text as ops
 from sourcetags.plans import text as plans
@@ -111,10 +112,13 @@ def test_ellipsis_and_odd_rows(spark):
 
 def test_dedup_corpus_keeps_first(spark):
     d = tables("0.01")
-    out = plans.dedup_corpus(spark, d)
+    sizes = Observation("sizes")
+    out = plans.dedup_corpus(spark, d, sizes)
     rows = out.collect()
     assert rows and all(len(r["tokens"]) > 0 for r in rows)
     assert out.select("tokens").distinct().count() == len(rows)
+    notes = spark.read.parquet(f"{d}/incidents.parquet").filter("notes is not null").count()
+    assert sizes.get["rows_before"] == notes >= sizes.get["rows_with_tokens"] >= sizes.get["rows_after"] == len(rows)
 
 
 @pytest.mark.parametrize(
