@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sourcetags.llm.keys import maybe_in
 from sourcetags.llm.suffixes import suffix_array
 from sourcetags.llm.words import byte_slices, mix, powers, running_hash, substring_hash
 from sourcetags.session import saved
@@ -33,8 +34,6 @@ BLOCK = 32
 FULL_BLOCKS = (SPAN - BLOCK + 1) // BLOCK
 # Bytes of surroundings that one task compares at a time; larger groups meet in pairs of parts.
 TASK_BYTES = 8 << 20
-# Texts whose spans a broadcast may carry; more are joined by shuffle.
-BROADCAST_TEXTS = 100_000
 
 ANCHORS = "array<struct<anchor:bigint,context:bigint,first:bigint,before:int,strings:int>>"
 KEPT = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
@@ -158,18 +157,13 @@ def _surroundings(texts: pa.Array, first: pa.Array, strings: pa.Array) -> pa.Arr
     return pa.array(out, pa.list_(pa.binary()))
 
 
-def _with_texts(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Joins what is known of some texts, broadcast if a count shows that they are few."""
-    return texts.join(F.broadcast(spans) if spans.count() <= BROADCAST_TEXTS else spans, "text_key", how)
-
-
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(text_key, spans)`` of every text with repeated strings: ranges of bytes that they cover.
 
     ``texts`` has ``text_key``, a hash of ``text``, and a row for each time that a text occurs.
     Ranges may overlap.
     """
-    signed = saved(texts.filter(F.octet_length("text") >= SPAN).select("text_key", F.arrow_udf(anchors, ANCHORS)("text").alias("anchors")))
+    signed = texts.filter(F.octet_length("text") >= SPAN).select("text_key", F.arrow_udf(anchors, ANCHORS)("text").alias("anchors"))
     rows = saved(
         signed.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("anchors").alias("anchors"))
         .select("text_key", "copies", F.inline("anchors"))
@@ -187,7 +181,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .groupBy("text_key").agg(F.collect_list(F.struct("anchor", "context", "first", "before", "strings", "parts")).alias("c"))
     )
     surroundings = (
-        _with_texts(texts, wanted, "inner").select("c", F.arrow_udf(_surroundings, "array<binary>")("text", "c.first", "c.strings").alias("bytes"))
+        texts.filter(maybe_in(wanted, "text_key")("text_key")).join(wanted, "text_key").select("c", F.arrow_udf(_surroundings, "array<binary>")("text", "c.first", "c.strings").alias("bytes"))
         .select(F.inline(F.arrays_zip("c", "bytes"))).select("c.*", "bytes").dropDuplicates(["anchor", "context"])
     )
     part = F.pmod("context", "parts").cast("int")
@@ -234,7 +228,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.withColumn("text_key", F.xxhash64("text"))
     others = [c for c in docs.columns if c != "text"]
     found = saved(repeated_spans(texts.select("text_key", "text")))
-    return _with_texts(texts, found, "left").select(*others, F.arrow_udf(without_spans, KEPT)("text", "spans").alias("r")).select(*others, "r.*")
+    # Texts that surely have no spans aren't shuffled.
+    maybe = maybe_in(found, "text_key")("text_key")
+    spanned = texts.filter(maybe).join(found, "text_key", "left")
+    return spanned.unionByName(texts.filter(~maybe).withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))).select(*others, F.arrow_udf(without_spans, KEPT)("text", "spans").alias("r")).select(*others, "r.*")
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

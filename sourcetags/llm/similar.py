@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcetags.llm.components import components
+from sourcetags.llm.keys import maybe_in
 from sourcetags.llm.words import byte_slices, mix, shingle_sets, split_words
 from sourcetags.session import saved
 
@@ -26,8 +27,6 @@ MISS = 1e-7
 BLOCK_BYTES = 16 << 20
 FIRST_BANDS = 2
 MOST_BANDS = 64
-# Words of 64 bits in the filter that leaves out most texts that aren't needed: 8 MB, always.
-FILTER_WORDS = 1 << 20
 
 SIGNATURE = "struct<n_shingles:bigint,set_id:bigint,bands:array<bigint>>"
 
@@ -85,27 +84,6 @@ def sets_of(size: int):
     return shingles
 
 
-def _maybe_in(table: DataFrame, key: str):
-    """A UDF that is true for every key in ``table`` and for few others, to filter before a join.
-
-    The keys set bits in a filter of fixed size. The larger the table, the less it holds back;
-    what passes wrongly is left to the join.
-    """
-    rows = table.select(F.col(key).alias("k")).groupBy(F.pmod("k", F.lit(FILTER_WORDS)).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(shiftright(k, {FILTER_WORDS.bit_length() - 1}), 64) AS int))")).alias("bits")).toArrow()
-    words = np.zeros(FILTER_WORDS, np.int64)
-    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    shared = table.sparkSession.sparkContext.broadcast(words)
-
-    @F.arrow_udf("boolean")
-    def maybe(keys: pa.Array) -> pa.Array:
-        keys = keys.to_numpy(zero_copy_only=False)
-        bits = shared.value[keys % FILTER_WORDS] >> ((keys >> (FILTER_WORDS.bit_length() - 1)) % 64)
-        return pa.array((bits & 1).astype(bool))
-
-    return maybe
-
-
 def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[np.ndarray]], list[tuple[int, int]]]) -> DataFrame:
     """``(node, component)``: which sets hang together by links that ``search`` finds.
 
@@ -125,7 +103,7 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     members = saved(members.join(groups, "band").select("set_id", "band"))
     wanted = saved(members.select("set_id").distinct().join(nodes.select("set_id", "text_key", "n"), "set_id"))
     contents = saved(
-        texts.filter(_maybe_in(wanted, "text_key")("text_key")).join(wanted, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
+        texts.filter(maybe_in(wanted, "text_key")("text_key")).join(wanted, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
         .select("set_id", sets_of(size)("text").alias("shingles"))
     )
     blocks = members.join(wanted, "set_id").groupBy("band").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
