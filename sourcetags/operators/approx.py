@@ -11,7 +11,7 @@ from sourcetags.operators.profile import source_totals, top_k
 from sourcetags.schema import PROFILE_DIMS, SINGULAR_COL
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Rank accuracy of the percentile sketch: the rank error is at most 1 / accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
 

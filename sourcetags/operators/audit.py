@@ -36,9 +36,11 @@ def substring_join(
     )
     keyed = substrings.keyed_needles(names, "_nlow", k)
     # Each string fans out into a few rows per character, too much work for few partitions.
-    strings = spread(distinct_strings.withColumn("_low", F.lower("source")))
+    # Only a hash of the string goes along, and the string is joined back at the end.
+    strings = spread(distinct_strings.select(F.md5("source").alias("_id"), F.lower("source").alias("_low")))
     matched = substrings.find_all(strings, "_low", keyed, "_nlow", substrings.needle_stats(names, "_nlow", k))
-    return matched.select("source", SINGULAR_COL).distinct()
+    pairs = matched.select("_id", SINGULAR_COL).distinct()
+    return distinct_strings.withColumn("_id", F.md5("source")).join(pairs, "_id").select("source", SINGULAR_COL)
 
 
 def match_audit(pairs: DataFrame) -> DataFrame:

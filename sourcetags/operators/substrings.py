@@ -57,6 +57,7 @@ class NeedleStats:
     """What one small job learns about the needles before the join is planned."""
 
     lengths: list[int]
+    longest: int
     count: int
     text_bytes: int
 
@@ -66,7 +67,7 @@ class NeedleStats:
 
 
 def needle_stats(needles: DataFrame, col: str, k: int = 4) -> NeedleStats:
-    """``k`` and the needle lengths below ``k`` that occur, the number of needles and their text bytes.
+    """``k`` and the needle lengths below ``k`` that occur, the longest length, the number of needles and their text bytes.
 
     One aggregation over the needles' lengths (not their keying); the set of short
     lengths has at most ``k - 1`` members.
@@ -76,43 +77,48 @@ def needle_stats(needles: DataFrame, col: str, k: int = 4) -> NeedleStats:
         F.count(F.lit(1)).alias("count"),
         F.coalesce(F.sum(F.octet_length(col)), F.lit(0)).alias("text_bytes"),
         F.collect_set(F.when(n < k, n)).alias("short"),
+        F.coalesce(F.max(n), F.lit(0)).alias("longest"),
     ).first()
-    return NeedleStats([k, *sorted(row["short"])], int(row["count"]), int(row["text_bytes"]))
+    return NeedleStats([k, *sorted(row["short"])], int(row["longest"]), int(row["count"]), int(row["text_bytes"]))
 
 
-def text_pieces(texts: DataFrame, col: str, lengths: Sequence[int]) -> DataFrame:
-    """``texts`` plus ``pos`` and ``_key``: the substring of each of ``lengths`` starting at every position."""
-    lens = F.array(*[F.lit(n) for n in lengths])
+def text_pieces(texts: DataFrame, col: str, stats: NeedleStats) -> DataFrame:
+    """The substrings of ``stats.lengths`` at every position of each text: ``pos`` and ``_key``.
+
+    Instead of the text, each row carries ``_near``, the part of it that any needle through
+    this position can reach with a character on each side, where that starts (``_from``), and
+    the text's length (``_size``). So rows stay as short as the needles, however long the text.
+    """
+    others = [c for c in texts.columns if c != col]
+    start = F.greatest(F.lit(1), F.col("pos") - stats.longest)
     return (
         texts.where(F.length(col) > 0)
         .select("*", F.explode(F.sequence(F.lit(1), F.length(col))).alias("pos"))
-        .select("*", F.explode(lens).alias("_plen"))
-        .where(F.col("pos") + F.col("_plen") - 1 <= F.length(col))
-        .withColumn("_key", F.expr(f"substring(`{col}`, pos, _plen)"))
-        .drop("_plen")
+        .select(
+            *others, "pos", F.length(col).alias("_size"), start.alias("_from"),
+            F.substring(F.col(col), start, F.col("pos") + stats.longest - start + 1).alias("_near"),
+            F.explode(F.transform(
+                F.filter(F.array(*[F.lit(n) for n in stats.lengths]), lambda n: F.col("pos") + n - 1 <= F.length(col)),
+                lambda n: F.substring(F.col(col), F.col("pos"), n),
+            )).alias("_key"),
+        )
     )
 
 
-def match_start() -> Column:
-    """1-based start of the needle in the text, for a joined candidate."""
-    return F.col("pos") - F.col("_off")
-
-
-def occurs(text_col: str, needle_col: str) -> Column:
-    """True when a joined candidate's needle really occurs at :func:`match_start`."""
-    return (match_start() >= 1) & (
-        F.expr(f"substring(`{text_col}`, pos - _off, _len)") == F.col(needle_col)
-    )
+def near(offset: Column | int, length: Column | int) -> Column:
+    """``length`` characters of the text from ``offset`` after the start of a found needle ('' outside)."""
+    at = F.col("start") + offset
+    return F.when(at >= F.col("_from"), F.substring(F.col("_near"), at - F.col("_from") + 1, F.lit(length) if isinstance(length, int) else length)).otherwise("")
 
 
 def find_all(texts: DataFrame, text_col: str, keyed: DataFrame, needle_col: str, stats: NeedleStats) -> DataFrame:
-    """Every (text row, needle, start) where the needle occurs in the text; all columns of both sides kept.
+    """Every (text row, needle, start) where the needle occurs in the text.
 
-    The needles are the build side. When :class:`NeedleStats` shows them within the
-    broadcast bounds they are broadcast, so the exploded text positions (the largest
-    rows of the job) are never shuffled; otherwise both sides are shuffled by key
-    into a hash join built on the needles.
+    Columns: those of both sides but the text, its length ``_size``, the 1-based ``start``, and
+    what :func:`near` reads. The needles are the build side. When :class:`NeedleStats` shows
+    them within the broadcast bounds they are broadcast, so the exploded text positions are
+    never shuffled; otherwise both sides are shuffled by key into a hash join built on them.
     """
-    hay = text_pieces(texts, text_col, stats.lengths)
     build = F.broadcast(keyed) if stats.broadcastable else keyed.hint("shuffle_hash")
-    return hay.join(build, "_key").where(occurs(text_col, needle_col))
+    found = text_pieces(texts, text_col, stats).join(build, "_key").withColumn("start", F.col("pos") - F.col("_off"))
+    return found.where((F.col("start") >= 1) & (near(0, F.col("_len")) == F.col(needle_col)))

@@ -77,18 +77,17 @@ def clean_tokens_joined(
 ) -> DataFrame:
     """:func:`clean_tokens` with the stop words as a table that is joined, not inlined.
 
-    For stop-word lists too long to inline. Identical rows are collapsed with their
-    multiplicity first, each token carries its position through a left join to the
-    stop words, and the kept tokens are gathered back per row in position order; the
-    multiplicity then restores every copy. A row whose tokens are all dropped keeps
-    an empty list.
+    For stop-word lists too long to inline. Every row gets an id; each token carries it with its
+    position through a left join to the stop words, and the kept tokens are gathered back in
+    position order. The row's note and other columns go along with its first token only. A row
+    whose tokens are all dropped keeps an empty list.
     """
     cols = [*keep, text_col]
     rows = (
         events.where(F.col(text_col).isNotNull())
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*cols, "_n", F.posexplode_outer(_note_words(text_col)).alias("_pos", "_tok"))
+        .select(F.monotonically_increasing_id().alias("_row"), F.struct(*cols).alias("_own"), F.col(text_col).alias("_text"))
+        .select("_row", "_own", F.posexplode_outer(_note_words("_text")).alias("_pos", "_tok"))
+        .select("_row", F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col("_own")).alias("_own"), "_pos", "_tok")
     )
     stops = stop_words.where(F.col("word").isNotNull()).select(F.col("word").alias("_stop")).distinct()
     flagged = rows.join(stops, rows["_tok"] == stops["_stop"], "left")
@@ -96,12 +95,8 @@ def clean_tokens_joined(
         F.col("_tok").isNotNull() & F.col("_stop").isNull() & _plain_token(F.col("_tok")),
         F.struct("_pos", "_tok"),
     )
-    lists = flagged.groupBy(*cols, "_n").agg(F.sort_array(F.collect_list(item)).alias("_t"))
-    return lists.select(
-        *cols,
-        F.transform("_t", lambda x: x["_tok"]).alias("tokens"),
-        F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    lists = flagged.groupBy("_row").agg(F.first("_own", ignorenulls=True).alias("_own"), F.sort_array(F.collect_list(item)).alias("_t"))
+    return lists.select("_own.*", F.transform("_t", lambda x: x["_tok"]).alias("tokens"))
 
 
 def clean_tokens_with(
@@ -229,19 +224,17 @@ def entity_label_counts_joined(events: DataFrame, phrases: DataFrame, text_col:
     one ends: the same leftmost-longest, non-overlapping choice the regular
     expression makes. A note's candidates are bounded by its length.
     """
-    docs = events.where(F.col(text_col).isNotNull()).groupBy(text_col).agg(F.count(F.lit(1)).alias("_n"))
+    docs = events.where(F.col(text_col).isNotNull()).groupBy(text_col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_doc", F.md5(text_col))
     wanted = phrases.where(F.col("phrase").isNotNull() & (F.col("phrase") != "")).select("phrase").distinct()
     needles = substrings.keyed_needles(wanted, "phrase", k)
     hits = substrings.find_all(docs, text_col, needles, "phrase", substrings.needle_stats(wanted, "phrase", k))
-    start = substrings.match_start()
-    end = start + F.col("_len") - 1
-    before = F.expr(f"substring(`{text_col}`, pos - _off - 1, 1)")
-    after = F.expr(f"substring(`{text_col}`, pos - _off + _len, 1)")
-    bounded = ((start == 1) | ~_is_word_char(before)) & ((end == F.length(text_col)) | ~_is_word_char(after))
+    before, after = substrings.near(-1, 1), substrings.near(F.col("_len"), 1)
+    bounded = ((F.col("start") == 1) | ~_is_word_char(before)) & (
+        (F.col("start") + F.col("_len") > F.col("_size")) | ~_is_word_char(after))
     cands = hits.where(bounded).select(
-        text_col, "_n", F.struct(start.alias("s"), (-F.col("_len")).alias("neg_len"), F.col("phrase").alias("p")).alias("_c")
+        "_doc", "_n", F.struct(F.col("start").alias("s"), (-F.col("_len")).alias("neg_len"), F.col("phrase").alias("p")).alias("_c")
     )
-    per_doc = cands.groupBy(text_col, "_n").agg(F.sort_array(F.collect_list("_c")).alias("_cs"))
+    per_doc = cands.groupBy("_doc", "_n").agg(F.sort_array(F.collect_list("_c")).alias("_cs"))
     init = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("kept"))
     chosen = F.aggregate(
         "_cs",

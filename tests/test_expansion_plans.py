@@ -26,3 +26,17 @@ CASES = [
 def test_matches_sql(spark, job, sql):
     n = assert_matches(job(spark, tables("0.01")), sql, tables("0.01"))
     assert n > 0
+
+
+def test_position_rows_are_as_short_as_the_needles(spark):
+    from sourcetags.operators import substrings
+
+    # Made-up texts: one long, one that ends in a needle.
+    texts = spark.createDataFrame([(1, "x" * 3000 + "needle" + "y" * 3000), (2, "a needle"), (3, "ne")], "id long, text string")
+    needles = spark.createDataFrame([("needle",), ("ne",)], "n string")
+    stats = substrings.needle_stats(needles, "n")
+    rows = substrings.text_pieces(texts, "text", stats)
+    assert "text" not in rows.columns and max(len(r._near) for r in rows.select("_near").collect()) <= 2 * len("needle") + 1
+    found = substrings.find_all(texts, "text", substrings.keyed_needles(needles, "n"), "n", stats)
+    assert sorted((r.id, r.n, r.start) for r in found.collect()) == [
+        (1, "ne", 3001), (1, "needle", 3001), (2, "ne", 3), (2, "needle", 3), (3, "ne", 1)]

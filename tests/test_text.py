@@ -223,7 +223,7 @@ def test_corpus_sizes_count_rows_before_and_after(spark):
     df = spark.createDataFrame(rows, "data_id long, timestamp long, notes string")
     tokens = ops.clean_tokens(df, ["the", "of"], keep=("data_id", "timestamp"))
     lists = ops.token_lists(tokens)
-    sizes = ops.corpus_sizes(lists).first()
+    sizes = lists.agg(*ops.corpus_sizes()).first()
     assert (sizes["rows_before"], sizes["rows_with_tokens"], sizes["rows_after"]) == (6, 4, 2)
     got = {tuple(r["tokens"]): r["text"] for r in ops.dedup_lists(lists).collect()}
     assert got == {("police", "met", "marchers"): "Police met marchers.", ("farmers", "rallied"): "Farmers rallied"}
