@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from sourcetags.llm.similar import classes
 
-# Weighs a probe of a long list against a step in the merge of the short ones.
+# Weighs a probe of a long list against a step in the merge of the short ones. In groups of more
+# than MANY documents the lists are arrays: counting their entries is then cheap, probing isn't.
 PROBE_COST = 0.01
+PROBE_COST_MANY = 1.0
+MANY = 128
 
 
 def similar_to(lists: list[list[int]], n_query: int, sizes: list[int], percent: int) -> list[int]:
@@ -52,23 +55,47 @@ def similar_to(lists: list[list[int]], n_query: int, sizes: list[int], percent:
     return found
 
 
+def similar_to_many(lists: list[np.ndarray], n_query: int, sizes: np.ndarray, percent: int) -> list[int]:
+    """:func:`similar_to` over long lists, for all documents at a time."""
+    needed = -(-percent * n_query // 100)
+    if len(lists) < needed:
+        return []
+    lists = sorted(lists, key=len, reverse=True)
+    n_long = min(needed - 1, int(needed / (PROBE_COST_MANY * math.log2(len(lists[0]) + 1) + 1)))
+    shared = np.bincount(np.concatenate(lists[n_long:]))
+    docs = np.flatnonzero(shared >= needed - n_long)
+    shared, least = shared[docs], -(-percent * (n_query + sizes[docs]) // (100 + percent))
+    for left, entries in zip(range(n_long, 0, -1), lists[:n_long], strict=True):
+        possible = shared + left >= least
+        docs, shared, least = docs[possible], shared[possible], least[possible]
+        if not len(docs):
+            return []
+        shared += entries[np.minimum(np.searchsorted(entries, docs), len(entries) - 1)] == docs
+    return docs[shared >= least].tolist()
+
+
 def connect(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect every two of ``sets`` that a chain of similar sets connects.
 
     Each set is a query once, against those not reached so far; the inverted lists are built
-    anew when half of their sets have been reached. So a large family of near copies costs
-    about one query, not one for each pair.
+    anew when half of their sets have been reached. The set with the most common shingles comes
+    first: the original of a family of near copies reaches most of them at once.
     """
-    waiting, edges, reached = set(range(len(sets))), [], []
-    lists, own, indexed = {}, [], 0
-    sizes = [len(s) for s in sets]
-    while len(waiting) > 1 or (reached and waiting):
+    sizes = np.array([len(s) for s in sets])
+    waiting, reached, edges = set(range(len(sets))), [], []
+    lists, first, indexed = {}, [], 0
+    while waiting:
         if len(waiting) * 2 <= indexed or not indexed:
-            lists, indexed = _inverted(sets, sorted(waiting)), len(waiting)
-        query = reached.pop() if reached else min(waiting)
-        waiting.discard(query)
+            lists, first = _inverted(sets, sorted(waiting))
+            indexed = len(waiting)
+        if reached:
+            query = reached.pop()
+        else:
+            query = next(d for d in first if d in waiting)
+            waiting.discard(query)
         own = [lists[s] for s in sets[query].tolist() if s in lists]
-        for doc in similar_to(own, sizes[query], sizes, percent):
+        search = similar_to_many if indexed > MANY else similar_to
+        for doc in search(own, int(sizes[query]), sizes, percent):
             if doc in waiting:
                 waiting.discard(doc)
                 reached.append(doc)
@@ -76,15 +103,21 @@ def connect(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return edges
 
 
-def _inverted(sets: list[np.ndarray], docs: list[int]) -> dict[int, list[int]]:
-    """Ascending documents of every shingle."""
+def _inverted(sets: list[np.ndarray], docs: list[int]) -> tuple[dict, list[int]]:
+    """Ascending documents of every shingle, and the documents, those with the most common first."""
     shingles = np.concatenate([sets[d] for d in docs])
-    owner = np.repeat(docs, [len(sets[d]) for d in docs])
+    counts = np.array([len(sets[d]) for d in docs])
+    owner = np.repeat(docs, counts)
     order = np.argsort(shingles, kind="stable")
-    shingles, owner = shingles[order], owner[order].tolist()
+    shingles = shingles[order]
     starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    ends = np.append(starts[1:], len(owner)).tolist()
-    return {s: owner[a:b] for s, a, b in zip(shingles[starts].tolist(), starts.tolist(), ends, strict=True)}
+    ends = np.append(starts[1:], len(owner))
+    common = np.empty(len(owner))
+    common[order] = np.repeat(ends - starts, ends - starts)
+    first = np.argsort(-np.add.reduceat(common, np.cumsum(counts) - counts) / counts, kind="stable")
+    owner = owner[order] if len(docs) > MANY else owner[order].tolist()
+    lists = {s: owner[a:b] for s, a, b in zip(shingles[starts].tolist(), starts.tolist(), ends.tolist(), strict=True)}
+    return lists, [docs[k] for k in first]
 
 
 def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -38,7 +38,9 @@ def test_suffix_array_is_sorted():
 
 
 @pytest.mark.parametrize("search", [lambda s: shingle_join.connect(s, 80), lambda s: paragraphs.connect(s, 80)])
-def test_searches_connect_what_all_pairs_connect(search):
+@pytest.mark.parametrize("many", [128, 3])
+def test_searches_connect_what_all_pairs_connect(search, many, monkeypatch):
+    monkeypatch.setattr(shingle_join, "MANY", many)
     chosen = random.Random(2)
     for _ in range(60):
         base = [chosen.sample(range(10_000), 25) for _ in range(3)]
