@@ -39,9 +39,13 @@ def value_profile(
 
 
 def value_counts_long(
-    expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, src: str = SINGULAR_COL, by: Sequence[str] = ()
+    expanded: DataFrame, dims: Sequence[str] = PROFILE_DIMS, src: str = SINGULAR_COL, by: Sequence[str] = (),
+    times: str | None = None,
 ) -> DataFrame:
-    """``*by, <src>, dimension, value, cnt``: expanded rows per source and value of each column."""
+    """``*by, <src>, dimension, value, cnt``: expanded rows per source and value of each column.
+
+    ``times`` names a column that says how many rows each row stands for.
+    """
     pairs = F.array(
         *[
             F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
@@ -49,9 +53,9 @@ def value_counts_long(
         ]
     )
     return (
-        expanded.select(*by, src, F.inline(pairs))
+        expanded.select(*by, src, (F.col(times) if times else F.lit(1)).alias("_times"), F.inline(pairs))
         .groupBy(*by, src, "dimension", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.sum("_times").alias("cnt") if times else F.count(F.lit(1)).alias("cnt"))
     )
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sourcetags.operators import periods
 from sourcetags.operators.expand import expand_sources
-from sourcetags.operators.tagging import STRICT_RULES, source_catalog
+from sourcetags.operators.profile import profile_from_counts, value_counts_long
+from sourcetags.operators.tagging import STRICT_RULES, tag_catalog
 from sourcetags.plans.sqlparts import EXPANDED_CTE
+from sourcetags.schema import SINGULAR_COL
 from sourcetags.session import saved
 from sourcetags.sources.tables import read_events
 
@@ -70,7 +72,13 @@ def tag_time_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_catalog_strict_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strict catalog joined with the periods each strict source reports in."""
-    source_days = _source_days(spark, tables_dir)
+    """The strict catalog joined with the periods each strict source reports in.
+
+    Both come from one saved count of each source's rows by date and tagged columns.
+    """
+    dims = [r.dim for r in STRICT_RULES]
+    seen = saved(_expanded(spark, tables_dir).groupBy(SINGULAR_COL, "event_date", *dims).count())
+    source_days = seen.groupBy(SINGULAR_COL, "event_date").agg(F.sum("count").alias("count"))
     pairs = periods.source_periods(source_days, _model(_daily_from_source_days(source_days)))
-    return source_catalog(read_events(spark, tables_dir), STRICT_RULES, how="inner").join(pairs, "source_singular")
+    profile = profile_from_counts(value_counts_long(seen, dims, times="count"), dims[0])
+    return tag_catalog(profile, STRICT_RULES, how="inner").join(pairs, SINGULAR_COL)

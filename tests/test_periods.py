@@ -93,5 +93,9 @@ def test_source_periods_follow_the_date_labels(spark):
     want = {(s, labels[r["event_date"]]) for r in rows for s in bruteforce.pieces(r["source"])}
     got = {(r[0], r[1]) for r in plans.tag_time_period(spark, d).collect()}
     assert got == want
-    strict = {r["source_singular"] for r in plans.tag_catalog_strict_periods(spark, d).collect()}
-    assert strict and all(any(p[0] == s for p in want) for s in strict)
+    # The strict catalog, every column, with each of its sources' periods.
+    from sourcetags.plans import tagging
+
+    catalog = [tuple(r) for r in tagging.tag_catalog_strict(spark, d).collect()]
+    joined = sorted(tuple(r) for r in plans.tag_catalog_strict_periods(spark, d).collect())
+    assert joined == sorted((*row, period) for row in catalog for source, period in want if source == row[0]) and joined
