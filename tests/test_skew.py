@@ -64,7 +64,7 @@ def test_dedup_of_hot_note_keeps_first_row(spark):
     lists = text.token_lists(tokens)
     hot = lists.where(F.col("text") == HOT_NOTE).collect()
     assert len(hot) == 1 and hot[0].n == 300
-    sizes = text.corpus_sizes(lists).first()
+    sizes = lists.agg(*text.corpus_sizes()).first()
     assert (sizes.rows_before, sizes.rows_after) == (900, 8)
 
 

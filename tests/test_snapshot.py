@@ -1,11 +1,15 @@
 import random
 
-from sourcetags.operators.snapshot import merge_snapshot
+from sourcetags.operators.snapshot import latest_versions
 from sourcetags.plans import ingest
 from tests.conftest import tables
 from tests.oracle import assert_matches, normalise
 
 
+def merge_snapshot(snapshot, batch):
+    return latest_versions(batch if snapshot is None else snapshot.unionByName(batch))
+
+
 def test_refresh_matches_sql(spark):
     d = tables("0.01")
     assert_matches(ingest.refresh_event_snapshot(spark, d), ingest.REFRESH_EVENT_SNAPSHOT_SQL, d)
