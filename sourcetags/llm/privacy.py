@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern. Eac
 is a protected entity. How strongly a word reveals an entity is estimated from the corpus: of
 the texts that hold the word, the share p that hold it next to the entity leaves -log2(p) bits
 of doubt about who is meant (the entity's information content less its pointwise mutual
-information with the word). Words that leave less than ``DOUBT_BITS`` disclose it, and are
+information with the word). Words that leave at most ``DOUBT_BITS`` disclose it, and are
 removed wherever they stand; the entities themselves are generalised to the name of their kind.
+Most entities occur once or a few times, so p is smoothed instead of asking for many occurrences.
 
 Everything runs as SQL expressions inside the JVM.
 """
@@ -21,8 +22,8 @@ from sourcetags.session import saved
 NEAR_WORDS = 5
 NEAR_CHARS = 80
 DOUBT_BITS = 0.5
-# Different surroundings in which a word must stand next to an entity; copies of a text count once.
-LEAST_CONTEXTS = 5
+# Texts without the entity that each word is taken to stand in besides those that were seen.
+SMOOTHING = 0.25
 # Disclosing words, or texts that hold some, that a broadcast may carry; more are joined by shuffle.
 BROADCAST_ROWS = 200_000
 
@@ -98,8 +99,14 @@ def _joined(large: DataFrame, small: DataFrame, on: str, how: str) -> DataFrame:
     return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
 
 
+def _discloses(texts: str) -> Column:
+    """Whether ``together`` of ``texts`` texts leave too little doubt."""
+    return F.log2((F.col(texts) + SMOOTHING) / F.col("together")) <= DOUBT_BITS
+
+
 def disclosing_words(docs: DataFrame) -> DataFrame:
-    """``word``: those that reveal a protected entity. ``docs`` has ``text`` and ``found``."""
+    """``(text_key, word)``: the words that reveal a protected entity, with a hash of each text
+    that holds them. ``docs`` has ``text`` and ``found``. Copies of a text count once."""
     near = docs.filter(F.size(_all_spans(F.col("found"))) > 0).select("text", F.explode(F.array_distinct(_all_spans(F.col("found")))).alias("e"))
     before = F.split(F.lower(F.substring("text", F.greatest(F.lit(1), F.col("e.start") - NEAR_CHARS + 1), F.least(F.lit(NEAR_CHARS), F.col("e.start")))), r"\P{L}+")
     after = F.split(F.lower(F.substring(F.col("text"), F.col("e.end") + 1, F.lit(NEAR_CHARS))), r"\P{L}+")
@@ -107,24 +114,24 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     before = F.slice(F.reverse(before), 1, F.least(F.lit(NEAR_WORDS + 1), F.greatest(F.size(before) - 1, F.lit(0))))
     after = F.slice(after, 1, F.least(F.lit(NEAR_WORDS + 1), F.greatest(F.size(after) - 1, F.lit(0))))
     words = F.filter(F.array_distinct(F.concat(before, after)), lambda w: w != "")
-    near = saved(
-        near.select(F.xxhash64("text").alias("text_key"), F.lower("e.value").alias("entity"), words.alias("words"))
-        .select("text_key", "entity", F.xxhash64("words").alias("context"), F.explode("words").alias("word"))
-    )
+    near = saved(near.select(F.xxhash64("text").alias("text_key"), F.lower("e.value").alias("entity"), F.explode(words).alias("word")))
     # A word next to many entities reveals none: the texts that have it next to any of them are
     # among those that hold it. This leaves out the common words before the texts are searched.
     beside_any = near.groupBy("word").agg(F.count_distinct("text_key").alias("beside_any"))
-    together = (
-        near.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("together"))
-        .filter(F.col("contexts") >= LEAST_CONTEXTS).join(beside_any, "word")
-        .filter(F.log2(F.col("beside_any") / F.col("together")) <= DOUBT_BITS).groupBy("word").agg(F.max("together").alias("together"))
+    together = saved(
+        near.groupBy("entity", "word").agg(F.count_distinct("text_key").alias("together")).join(beside_any, "word")
+        .filter(_discloses("beside_any")).groupBy("word").agg(F.max("together").alias("together"))
     )
-    together = saved(together)
-    if together.isEmpty():
-        return together.select("word")
-    texts = _joined(docs.select(F.xxhash64("text").alias("text_key"), F.explode(_words(F.col("text"))).alias("word")), together.select("word"), "word", "left_semi")
-    holding = texts.groupBy("word").agg(F.count_distinct("text_key").alias("texts"))
-    return saved(together.join(holding, "word").filter(F.log2(F.col("texts") / F.col("together")) <= DOUBT_BITS).select("word"))
+    texts = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_words(F.col("text"))).alias("word"))
+    # Each text sets one of 64 bits, so a word stands in at least as many texts as it has bits.
+    # Bits are combined before the shuffle, and few words are left whose texts must be listed.
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(pmod(text_key, 64) as int))"))
+    searched = texts.join(F.broadcast(together), "word", "left_semi") if together.count() <= BROADCAST_ROWS else texts
+    spread = searched.groupBy("word").agg(F.bit_count(bits).alias("at_least"))
+    rare = saved(together.join(spread, "word").filter(_discloses("at_least")).select("word", "together"))
+    holding = saved(_joined(texts, rare, "word", "inner").distinct())
+    revealing = holding.groupBy("word", "together").agg(F.count("*").alias("texts")).filter(_discloses("texts"))
+    return holding.join(revealing.select("word"), "word").select("text_key", "word")
 
 
 def personal_data(docs: DataFrame, name: str = "found") -> DataFrame:
@@ -134,19 +141,17 @@ def personal_data(docs: DataFrame, name: str = "found") -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.withColumn(name, entity_spans(text))
-    words = disclosing_words(docs.select("text", F.col(name).alias("found")))
-    none = F.array().cast(SPAN)
-    if words.isEmpty():
-        return docs.withColumn(name, F.col(name).withField("term", none))
-    key = F.xxhash64("text")
     holding = saved(
-        _joined(docs.select(key.alias("_text_key"), F.explode(_words(F.col("text"))).alias("word")), words, "word", "inner")
-        .groupBy("_text_key").agg(F.collect_set("word").alias("_words"))
+        disclosing_words(docs.select("text", F.col(name).alias("found")))
+        .groupBy(F.col("text_key").alias("_text_key")).agg(F.collect_set("word").alias("_words"))
     )
+    none = F.array().cast(SPAN)
+    if holding.isEmpty():
+        return docs.withColumn(name, F.col(name).withField("term", none))
     terms = F.filter(matches(text, WORD), lambda s: F.array_contains("_words", F.lower(s["value"])) & ~F.exists(
         _all_spans(F.col(name)), lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
     return (
-        _joined(docs.withColumn("_text_key", key), holding, "_text_key", "left")
+        _joined(docs.withColumn("_text_key", F.xxhash64("text")), holding, "_text_key", "left")
         .withColumn(name, F.col(name).withField("term", F.when(F.col("_words").isNotNull(), terms).otherwise(none)))
         .drop("_text_key", "_words")
     )

@@ -102,6 +102,16 @@ def test_words_that_give_an_entity_away_go_everywhere(spark):
     assert "Zorblax" not in clean[0].text and "the agent " in clean[0].text
 
 
+def test_entities_of_few_texts_are_given_away_by_names_not_by_common_words(spark):
+    # Invented people, each named beside an own address in one to four texts and nowhere else.
+    names = ["Quorvane", "Brilmott", "Stavrelk", "Dunwhisp"]
+    rows = [(10 * k + i, f"please write to {name} at p{k}@y.com about the report number {i}") for k, name in enumerate(names) for i in range(k + 1)]
+    rows += [(100 + i, f"please write to them at noon about the report number {i}") for i in range(20)]
+    clean = by_id(privacy.sanitised(frame(spark, rows)).collect())
+    assert {r.text for i, r in clean.items() if i < 100} == {f"please write to  at <email> about the report number {i}" for i in range(4)}
+    assert all(clean[i].text == text for i, text in rows if i >= 100)
+
+
 def test_repeated_strings_go_to_the_byte(spark):
     passage, other = words(1, 120), words(2, 400)
     texts = [
