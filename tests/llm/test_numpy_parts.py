@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def test_schedule_gives_the_largest_to_the_least_loaded():
 def test_plans_hold_exactly_the_histogram():
     chosen = random.Random(4)
     for histogram in ({}, {100: 3}, {100: 1}, {7: 1, 60: 5, 41: 900}, {n: chosen.randint(1, 50) for n in range(1, 101)}):
-        plan = packing.plan_sequences(histogram, 100, rounds=200)
+        plan = packing.plan_sequences(histogram, 100)
         held = {}
         for times, filling in plan:
             assert times > 0 and sum(n * c for n, c in filling.items()) <= 100
@@ -82,6 +83,20 @@ def test_plans_hold_exactly_the_histogram():
         assert sum(t for t, _ in plan) <= max(least * 1.25, least + 2)
 
 
+@pytest.mark.parametrize("histogram", [
+    dict.fromkeys(range(100, 300), 1), dict.fromkeys(range(1, 1024), 3), {n: 1 + 20_000 // n for n in range(1, 1025)}, dict.fromkeys(range(150, 400, 7), 5000),
+])
+def test_long_sequences_are_nearly_full(histogram):
+    plan = packing.plan_sequences(histogram, 1024)
+    held = Counter()
+    for times, filling in plan:
+        assert times > 0 and sum(n * c for n, c in filling.items()) <= 1024
+        held.update({n: times * c for n, c in filling.items()})
+    assert held == histogram
+    least = -(-sum(n * c for n, c in histogram.items()) // 1024)
+    assert sum(t for t, _ in plan) <= least * 1.01 + 1
+
+
 def test_line_marginals_equal_those_over_all_labellings():
     rng = np.random.default_rng(3)
     scores, follow, text = rng.normal(size=7), rng.normal(size=(2, 2)), np.array([0, 0, 0, 0, 2, 2, 5])
