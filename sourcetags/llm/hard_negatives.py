@@ -199,8 +199,8 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, count
     steps = F.transform(vector, lambda x: F.floor(F.greatest(F.least(x * float(STEPS), F.lit(float(MOST_STEPS))), F.lit(-float(MOST_STEPS)))).cast("int"))
     whole = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite).select(
         "vec_id", F.col("label").cast("bigint").alias("label"), steps.alias("v"), F.coalesce(is_anchor, F.lit(False)).alias("anchor"))
-    size = whole.agg(F.max(F.size("v"))).first()[0]
-    if not size:
+    size, n_anchors = whole.agg(F.max(F.size("v")), F.count_if("anchor")).first()
+    if not size or not n_anchors:
         return whole.limit(0).select(F.col("vec_id").alias("anchor_id"), F.col("vec_id").alias("positive_id"), F.lit(0).alias("rank"),
                                      F.col("vec_id").alias("negative_id"), F.col("vec_id").alias("positive_score"), F.col("vec_id").alias("negative_score"))
     filled = F.concat("v", F.array_repeat(F.lit(0), F.lit(size) - F.size("v")))
@@ -208,20 +208,20 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, count
     blocks, zones = _ordered_blocks(whole.select("vec_id", "label", "v"))
 
     anchors = whole.filter("anchor").select("vec_id", "label", "v")
-    n_parts = math.ceil(anchors.count() / PART_ANCHORS)
-    found = [_mined(blocks, zones, anchors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)) == k), positives, count, share) for k in range(n_parts)]
-    every = found[0] if found else _mined(blocks, zones, anchors, positives, count, share)
+    n_parts = math.ceil(n_anchors / PART_ANCHORS)
+    found = [_mined(blocks, zones, anchors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)) == k), positives, count, share, size) for k in range(n_parts)]
+    every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
     return every
 
 
-def _mined(blocks: DataFrame, zones: DataFrame, anchors: DataFrame, positives: int, count: int, share: tuple[int, int]) -> DataFrame:
+def _mined(blocks: DataFrame, zones: DataFrame, anchors: DataFrame, positives: int, count: int, share: tuple[int, int], size: int) -> DataFrame:
     """:func:`hard_negatives` of one part of the anchors."""
     part = anchors.toArrow().combine_chunks()
-    n = len(part)
+    n = part.num_rows
     column = {c: part[c].combine_chunks() for c in part.column_names}
-    own = {"ids": column["vec_id"].to_numpy(), "labels": column["label"].to_numpy(), "vectors": _matrix(column["v"]) if n else np.zeros((0, 1))}
+    own = {"ids": column["vec_id"].to_numpy(), "labels": column["label"].to_numpy(), "vectors": column["v"].flatten().to_numpy().reshape(n, -1 if n else size).astype(float)}
     everything = Best(own, np.arange(n), np.full(n, LEAST), np.full(n, MOST), True, positives)
     pairs = _search(blocks, everything).orderBy("window", "rank").toArrow()
     owner, scores = pairs["window"].to_numpy(), pairs["score"].to_numpy()

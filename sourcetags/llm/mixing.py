@@ -26,6 +26,8 @@ from sourcetags.session import saved
 MAX_COPIES = 3
 # Documents of a source that are put in order at a time, in sources of up to a million.
 ORDERED = 1024
+# Per-source tables up to this size are sent to every task, so that a source's rows stay where they are.
+SMALL_BYTES = 16 << 20
 CUT = "struct<last:double,extra:array<double>>"
 
 
@@ -43,6 +45,12 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(counts), pa.int64())
 
 
+def small(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """``table``, to be broadcast in joins if its rows come to :data:`SMALL_BYTES` at most. A larger one is
+    shuffled, where adaptive execution splits the rows of a large source."""
+    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= SMALL_BYTES else table
+
+
 def levels(rows: DataFrame, group: str) -> DataFrame:
     """``(group, level)``: the factor by which the weights of a group, none above its own limit,
     come to the group's total.
@@ -66,14 +74,14 @@ def levels(rows: DataFrame, group: str) -> DataFrame:
 def source_targets(sizes: DataFrame, weight: Column, max_copies: int = MAX_COPIES) -> DataFrame:
     """Adds ``source_no`` and ``target``, the words that each source gives to the mix.
 
-    ``sizes`` has one row per ``source`` with its ``source_size``. ``weight`` may use these and
+    ``sizes`` has one row per ``source`` with its ``source_size`` and any others. ``weight`` may use these and
     ``source_no``, the source's place by code point from 0, null last.
     """
     numbered = number_within(in_parts(sizes.orderBy(F.asc_nulls_last("source")).withColumn("all", F.lit(0))), "all", "source_no")
-    rows = numbered.select("source", "source_size", "source_no", "all", weight.cast("double").alias("weight"), (F.col("source_size") * float(max_copies)).alias("limit"))
+    rows = numbered.select(*sizes.columns, "source_no", "all", weight.cast("double").alias("weight"), (F.col("source_size") * float(max_copies)).alias("limit"))
     rows = saved(rows.join(rows.groupBy("all").agg(F.sum("source_size").cast("double").alias("total")), "all"))
     return rows.join(levels(rows, "all"), "all").select(
-        "source", "source_size", "source_no", F.least("limit", F.col("level") * F.col("weight")).alias("target"))
+        *sizes.columns, "source_no", F.least("limit", F.col("level") * F.col("weight")).alias("target"))
 
 
 def cut_order(order: list[dict], room: float) -> dict:
@@ -116,17 +124,16 @@ def mix_sources(docs: DataFrame, weight: Column, preference: Column | None = Non
     most ``max_copies``. ``weight`` is that of a source (see :func:`source_targets`); ``preference``
     makes some documents of a source likelier than others.
 
-    A source's words differ from its target by half of its shortest documents left out, where it
-    has any that fit. Null is a source of its own; a null or blank text has no words and is taken as
+    A source's words differ from its target by at most half of its shortest document left out. Null is a source of its own; a null or blank text has no words and is taken as
     often as others. Rows with equal id and text are taken or left together. Running again gives the
     same mix.
     """
     liked = F.lit(1.0) if preference is None else preference.cast("double")
     rows = saved(docs.select("doc_id", "source", F.arrow_udf(count_words, "bigint")("text").alias("size"), _unit("doc_id", "text").alias("random"), liked.alias("liked")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
-    sources = saved(source_targets(sizes.select("source", "source_size"), weight, max_copies))
+    sources = saved(source_targets(sizes, weight, max_copies))
     same = rows["source"].eqNullSafe(sources["source"])
-    due = rows.join(sources, same).drop(sources["source"])
+    due = rows.join(small(sources, F.coalesce(F.octet_length("source"), F.lit(0)) + 64), same).drop(sources["source"])
     if preference is None:
         expected = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(1.0))
     else:
@@ -139,27 +146,26 @@ def mix_sources(docs: DataFrame, weight: Column, preference: Column | None = Non
     due = due.withColumn("rank", F.when(F.col("chance") > 0, random / (random + chance)))
 
     # The place to cut each source's order: first among ranges of ranks, then inside one of them.
-    n_docs = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select("source_no", F.ceil(F.least(F.col("docs") / ORDERED, F.sqrt("docs"))).alias("ranges"))
-    ranked = due.join(n_docs, "source_no").withColumn("range", F.when(F.col("rank").isNotNull(), F.least(F.floor(F.col("rank") * F.col("ranges")), F.col("ranges") - 1)))
+    ranked = due.withColumn("ranges", F.ceil(F.least(F.col("docs") / ORDERED, F.sqrt("docs")))).withColumn("range", F.when(F.col("rank").isNotNull(), F.least(F.floor(F.col("rank") * F.col("ranges")), F.col("ranges") - 1)))
     words = ranked.groupBy("source_no", "range").agg(
         F.max("target").alias("target"), F.sum(F.col("whole") * F.col("size")).alias("whole"), F.sum(F.when(F.col("rank").isNotNull(), F.col("size"))).alias("size"))
     by_source = Window.partitionBy("source_no")
     up_to = by_source.orderBy(F.asc_nulls_first("range")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     room = F.col("target") - F.sum("whole").over(by_source) - F.coalesce(F.sum("size").over(up_to), F.lit(0)) + F.coalesce("size", F.lit(0))
-    cut_range = (
+    cut_range = saved(
         words.select("source_no", "range", room.alias("room"), F.coalesce("size", F.lit(0)).alias("size"))
         .filter("range is not null").groupBy("source_no")
         # The first range that doesn't fit whole; if all do, the last.
         .agg(F.coalesce(F.min(F.when(F.col("size") > F.col("room"), F.struct("range", "room"))), F.max(F.struct("range", "room"))).alias("c")).select("source_no", "c.*")
     )
     cuts = saved(
-        ranked.select("source_no", "range", "rank", "size").join(cut_range, ["source_no", "range"])
+        ranked.select("source_no", "range", "rank", "size").join(small(cut_range, F.lit(32)), ["source_no", "range"])
         .groupBy("source_no", "range", "room", "rank").agg(F.sum("size").alias("size"))
         .groupBy("source_no", "range", "room").agg(F.collect_list(F.struct("rank", "size")).alias("order"))
         .select("source_no", F.arrow_udf(_cuts, CUT)("order", "room").alias("cut"))
     )
     drawn = (F.col("rank") <= F.col("cut.last")) | F.array_contains("cut.extra", F.col("rank"))
-    return due.join(cuts, "source_no", "left").select(
+    return due.join(small(cuts, 8 * F.size("cut.extra") + 32), "source_no", "left").select(
         "doc_id", "size", "source", "source_size", "target", (F.col("whole") + F.coalesce(drawn, F.lit(False)).cast("int")).cast("int").alias("copies"))
 
 

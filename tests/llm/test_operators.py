@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sourcetags.llm import decontamination, language_model, neighbours, packing, paragraphs, privacy, quality, repeats, sharding, shingle_join
+from sourcetags.llm import (
+    decontamination, hard_negatives, language_model, mixing, neighbours, packing, paragraphs, privacy, quality, ranked_search, repeats, sharding, shingle_join,
+)
 from sourcetags.llm.components import components
 from sourcetags.llm.numbering import in_parts, number_within
 from tests.llm.rows import frame, odd_texts, words
@@ -198,3 +200,115 @@ def test_quality_is_learnt_from_lines(spark, labelled):
         assert all((scores[1000 + i] >= 0.5) == (i % 2 == 0) for i in range(80, 120))
     else:
         assert set(scores.values()) == {0.5}
+
+
+def test_sources_are_mixed_to_their_targets(spark):
+    docs = frame(spark, odd_texts() + [(100 + i, words(i, 1 + 7 * (i % 40))) for i in range(900)]).withColumn(
+        "source", F.when(F.col("doc_id") >= 100, F.concat(F.lit("s"), F.when(F.col("doc_id") < 500, 0).otherwise(F.col("doc_id") % 5))))
+    got = mixing.mix_sources(docs, 1 + F.col("source_no") % 3).toPandas()
+    again = mixing.mix_sources(docs.repartition(5), 1 + F.col("source_no") % 3).toPandas()
+    order = ["doc_id", "size", "copies"]
+    assert got[order].fillna(-1).sort_values(order).values.tolist() == again[order].fillna(-1).sort_values(order).values.tolist()
+    sizes = {(r.doc_id, len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))) for r in docs.collect() if r.doc_id is not None}
+    assert sizes == {(int(i), n) for i, n in zip(got.doc_id, got["size"], strict=True) if i == i} and len(got) == docs.count()
+    # Weights are shared out by hand: what a source can't take three times over goes to the others.
+    groups = {k: g for k, g in got.groupby(got.source.fillna("~"))}
+    left, full = dict(zip(sorted(groups), (1 + k % 3 for k in range(6)), strict=False)), {}
+    while True:
+        room = got["size"].sum() - sum(full.values())
+        over = {k: 3 * groups[k]["size"].sum() for k in left if room * left[k] / sum(left.values()) > 3 * groups[k]["size"].sum()}
+        if not over:
+            break
+        full |= over
+        left = {k: w for k, w in left.items() if k not in over}
+    targets = full | {k: room * w / sum(left.values()) for k, w in left.items()}
+    for k, g in groups.items():
+        assert np.allclose(g.target, targets[k]) and g.copies.between(0, 3).all()
+        assert abs((g["size"] * g.copies).sum() - targets[k]) <= g["size"].max() / 2
+    assert mixing.mix_sources(docs.limit(0), F.lit(1)).isEmpty()
+
+
+def test_preferred_documents_get_more_of_the_same_words(spark):
+    docs = frame(spark, [(i, words(i, 20)) for i in range(2000)]).withColumn("source", F.lit("one"))
+    got = mixing.mix_sources(docs, F.lit(1), F.when(F.col("doc_id") % 2 == 0, 3).otherwise(1)).toPandas()
+    even = got[got.doc_id % 2 == 0].copies
+    assert (got["size"] * got.copies).sum() == 40_000 and set(even) == {1, 2} and set(got[got.doc_id % 2 == 1].copies) == {0, 1}
+    assert abs(even.mean() - 1.5) < 0.05
+
+
+@pytest.mark.parametrize("limits", [{}, {"PASS_TERMS": 40, "TREE_TERMS": 300, "LEAF_DOCS": 3}])
+def test_ranked_documents_equal_those_of_plain_python(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(ranked_search, name, value)
+    pool = words(30, 90).split()
+    chosen = np.random.default_rng(9)
+    texts = odd_texts() + [(100 + i, ", ".join(chosen.choice(pool, 1 + i % 30)).title()) for i in range(300)]
+    items = [("a", " ".join(pool[:9])), ("a", pool[40]), ("b", pool[3].upper() + "!" + pool[4]), (None, pool[5]), ("c", None), ("d", "?"), ("e", "unheard-of")] + [(f"q{k}", " ".join(pool[k : k + 20])) for k in range(20)]
+    docs = frame(spark, texts + texts[-40:])
+    got = ranked_search.best_documents(docs, spark.createDataFrame(items, "item_id string, text string"), 7).collect()
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+
+    counted = [(r.doc_id, Counter(terms(r.text))) for r in docs.collect()]
+    held = Counter(t for _, c in counted for t in c)
+    n_docs, total = sum(1 for _, c in counted if c), sum(sum(c.values()) for _, c in counted)
+    want = set()
+    for item in {i for i, _ in items}:
+        asked, scores = {t for i, text in items if i == item for t in terms(text)}, []
+        for doc_id, c in counted:
+            length = 10 + 90 * sum(c.values()) * n_docs // total
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 8 * length)) for t in asked & set(c))
+            scores += [(-score, doc_id is None, doc_id or 0)] if score > 0 else []
+        want |= {(item, rank, None if null else i, -score) for rank, (score, null, i) in enumerate(sorted(scores)[:7], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
+    assert ranked_search.best_documents(docs.limit(0), spark.createDataFrame(items, "item_id string, text string")).isEmpty()
+    assert ranked_search.best_documents(docs, spark.createDataFrame(items[4:6], "item_id string, text string")).isEmpty()
+
+
+def test_a_search_opens_only_part_of_the_tree():
+    # Documents about one of 50 subjects with terms of its own.
+    rng = np.random.default_rng(10)
+    terms = np.sort(np.repeat(np.arange(4000) % 50 * 20, 10).reshape(4000, 10) + np.argsort(rng.random((4000, 20)))[:, :10])
+    items = [np.arange(20 * k, 20 * k + 20) for k in range(50)]
+    tree = ranked_search.BallTree(np.arange(4001) * 10, terms.ravel(), rng.integers(10**8, 10**9, 40_000), items, 1000)
+    leaves = np.array([c is None for c in tree.children])
+    wanted = np.zeros(1000, bool)
+    wanted[items[7]] = True
+    worst = -tree.search(7, wanted, list(range(4000)), [], 10)[-1][0]
+    assert (tree.bounds[leaves, 7] >= worst).mean() < 0.6
+
+
+def test_curve_moves_one_step_at_a_time():
+    cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
+    keys = hard_negatives.hilbert_keys(cells, 3)
+    assert sorted(keys) == list(range(512))
+    assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(1) == 1).all()
+
+
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_VECTORS": 50, "PART_ANCHORS": 10, "TILE": 500}])
+def test_hard_negatives_equal_those_of_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(hard_negatives, name, value)
+    rng = np.random.default_rng(11)
+    labels = rng.integers(0, 4, 500)
+    vectors = rng.normal(size=(4, 6))[rng.integers(0, 4, 500)] + rng.normal(size=(500, 6)) / 2
+    vectors[200:260] = vectors[200]  # copies
+    rows = [(i, int(label), v.tolist()) for i, (label, v) in enumerate(zip(labels, vectors, strict=True))]
+    odd = [(900, 1, None), (910, None, [1.0] * 6), (920, 1, [math.inf] * 6), (930, 1, [None] * 6), (None, 1, [1.0] * 6), (940, 1, [0.0] * 6), (950, 2, [1.5, -2.0]), (960, 3, [])]
+    table = spark.createDataFrame(rows + odd + rows[:30], "vec_id bigint, label int, embedding array<double>").withColumns({"block": F.lit("own"), "score": F.lit("own")})
+    got = hard_negatives.hard_negatives(table, F.col("vec_id") % 10 == 0, 3, 4)
+    valid = rows + [(940, 1, [0.0] * 6), (950, 2, [1.5, -2.0, 0, 0, 0, 0]), (960, 3, [0.0] * 6)]
+    steps = np.floor(256 * np.array([v for *_, v in valid])).astype(int)
+    want = set()
+    for k, (anchor, label, _) in enumerate(valid):
+        if anchor % 10:
+            continue
+        scores = steps @ steps[k]
+        ranked = sorted((-int(s), i, other) for s, (i, other, _) in zip(scores, valid, strict=True) if i != anchor)
+        for high, positive, _ in [r for r in ranked if r[2] == label][:3]:
+            near = [r for r in ranked if r[2] != label and 30 * -high <= 100 * -r[0] <= 90 * -high][:4]
+            want |= {(anchor, positive, rank, i, -high, -s) for rank, (s, i, _) in enumerate(near, 1)}
+    assert {tuple(r) for r in got.collect()} == want and got.count() == len(want) > 300
+    assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).isEmpty()
+    assert hard_negatives.hard_negatives(table, F.lit(False)).isEmpty()
