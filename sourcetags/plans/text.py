@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from sourcetags.operators import text
+from sourcetags.operators import text, topics
 from sourcetags.operators.profile import top_k
+from sourcetags.session import saved
 from sourcetags.sources.tables import read_events, read_table, spread
 
 
@@ -71,3 +73,11 @@ FROM c ORDER BY count DESC, term LIMIT 15"""
 def entity_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named-entity mentions per label from the phrase list."""
     return text.entity_label_counts(_notes(spark, tables_dir), read_table(spark, tables_dir, "entity_phrases"))
+
+
+def cluster_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten groups of sources that write about similar things, with each source's mean word vector."""
+    rows = spread(read_events(spark, tables_dir).select("source", F.coalesce("notes", F.lit("")).alias("notes")))
+    texts = saved(text.clean_tokens_with(rows, read_table(spark, tables_dir, "stop_words"), keep=("source",)).select("source", "tokens"))
+    vectors = saved(topics.source_vectors(texts, topics.token_vectors(texts)))
+    return topics.group_sources(vectors).select("source_singular", "cluster", "vector")

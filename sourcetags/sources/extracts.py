@@ -2,12 +2,16 @@
 
 The bodies are written by the executors with the text writer, many to a file, so no body
 passes through the driver and the number of staged files follows the bytes, not the extracts.
-The CSV reader then parses quoted commas, doubled quotes and newlines in place.
+The CSV reader then parses quoted commas, doubled quotes and newlines in place. Extracts with
+the same header line share a folder, and each folder is read by the names of its header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,18 +19,31 @@ from sourcetags.schema import EXTRACT_COLUMNS
 from sourcetags.sources.tables import conform
 
 
-def stage_files(files: DataFrame, stage_dir: str, body_col: str = "body") -> str:
-    """Write the data lines of every stored body under ``stage_dir``, without its header line."""
+def stage_files(files: DataFrame, stage_dir: str, body_col: str = "body") -> dict[str, str]:
+    """Write the data lines of every stored body under ``stage_dir``, without their header lines.
+
+    Returns the header of each folder written.
+    """
+    header = F.regexp_extract(body_col, r"\A[^\r\n]*", 0)
     lines = F.regexp_replace(F.regexp_replace(body_col, r"\A[^\n]*(\n|\z)", ""), r"\n\z", "")
-    files.select(lines.alias("value")).filter("value != ''").write.mode("errorifexists").text(stage_dir)
-    return stage_dir
+    rows = files.select(lines.alias("value"), F.hex(F.xxhash64(header)).alias("layout"), header.alias("header")).filter("value != ''")
+    # Extracts come from few exports, so there are few headers.
+    headers = {f"{stage_dir}/layout={r.layout}": r.header for r in rows.select("layout", "header").distinct().collect()}
+    rows.select("value", "layout").write.partitionBy("layout").mode("errorifexists").text(stage_dir)
+    return headers
 
 
-def read_extracts(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """All data rows of all staged extracts, typed; the leading index column is dropped, repeats kept.
+def read_extracts(files: DataFrame, stage_dir: str) -> DataFrame:
+    """All data rows of all stored extracts, typed; repeats are kept.
 
-    Every extract has the declared columns in the declared order, after its index.
+    Each extract's own header names its columns, in any order. The unnamed index and columns not
+    declared are dropped, declared ones that an extract lacks are NULL, and the first of two
+    columns with the same name counts.
     """
-    text = T.StructType([T.StructField(n, T.StringType()) for n in ("_index", *(name for name, _ in EXTRACT_COLUMNS))])
-    rows = spark.read.schema(text).option("multiLine", True).option("escape", '"').csv(stage_dir)
-    return conform(rows.drop("_index"), EXTRACT_COLUMNS)
+    spark, found = files.sparkSession, []
+    for folder, header in stage_files(files, stage_dir).items():
+        names = [n.strip() for n in next(csv.reader([header.lstrip("\ufeff")]), [])]
+        text = T.StructType([T.StructField(f"_{k}", T.StringType()) for k in range(len(names))])
+        rows = spark.read.schema(text).option("multiLine", True).option("escape", '"').csv(folder)
+        found.append(conform(rows.select([F.col(f"_{names.index(n)}").alias(n) for n, _ in EXTRACT_COLUMNS if n in names]), EXTRACT_COLUMNS))
+    return reduce(DataFrame.unionByName, found) if found else conform(spark.createDataFrame([], "data_id bigint"), EXTRACT_COLUMNS)

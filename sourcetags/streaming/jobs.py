@@ -124,12 +124,12 @@ def start_api_ingest(
     """Validate and deduplicate API records across the whole stream; append them to an event table.
 
     Two queries share the page stream: one appends valid, typed records after a
-    streaming de-duplication over all 31 fields (its state spans every batch and
-    restart), the other appends rejected pages and records with their reason. Both
+    streaming de-duplication over all 31 fields (its state, a digest per record, spans
+    every batch and restart), the other appends rejected pages and records with their reason. Both
     use the file sink, whose commit log makes the appends exactly-once.
     """
     parsed = api.parse_pages(pages)
-    records = api.dedup_records(api.typed_records(parsed))
+    records = api.dedup_by_digest(api.typed_records(parsed))
     rec_q = _start(
         records.writeStream.outputMode("append").format("parquet").option("path", events_dir),
         f"{checkpoint}/records",

@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from sourcetags.operators.snapshot import latest_versions
 from sourcetags.plans import ingest
@@ -90,3 +93,34 @@ def test_a_part_with_the_whole_snapshot_comes_now_and_then(spark, scratch, monke
     for k in range(8):
         got = snapshot.refresh_snapshot_table(spark.createDataFrame([(k % 3, k, str(k))], "data_id long, timestamp long, notes string"), f"{scratch}/t")
     assert sorted(r.notes for r in got.collect()) == ["5", "6", "7"]
+
+
+def test_a_half_finished_part_changes_nothing(spark, scratch):
+    import os
+    import shutil
+
+    from sourcetags.operators.snapshot import read_snapshot, refresh_snapshot_table
+
+    table = f"{scratch}/snap"
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id AS data_id", "1L AS timestamp", "'x' AS notes")
+    refresh_snapshot_table(rows, table)
+    # One of four files of a later whole part became visible before the job died.
+    part = f"{table}/epoch=1/whole=1"
+    os.makedirs(part)
+    rows.limit(250).withColumn("notes", F.lit("half")).coalesce(1).write.parquet(f"{scratch}/half")
+    name = next(n for n in os.listdir(f"{scratch}/half") if n.endswith(".parquet"))
+    shutil.copy(f"{scratch}/half/{name}", part)
+    assert read_snapshot(spark, table, rows.schema).filter("notes = 'x'").count() == 1000
+    again = refresh_snapshot_table(spark.createDataFrame([(3, 2, "new")], rows.schema), table)
+    assert Counter(r.notes for r in again.collect()) == {"x": 999, "new": 1}
+
+
+def test_readers_take_the_newest_finished_epoch(spark, scratch):
+    import os
+
+    from sourcetags.streaming.epochs import epoch_writer, read_latest
+
+    epoch_writer(f"{scratch}/t", lambda batch, _: batch)(spark.range(3), 4)
+    epoch_writer(f"{scratch}/t", lambda batch, _: batch)(spark.range(9), 5)
+    os.rename(f"{scratch}/t/epoch=5/_SUCCESS", f"{scratch}/marker")  # as before the last step of a write
+    assert read_latest(spark, f"{scratch}/t").count() == 3
