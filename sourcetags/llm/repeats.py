@@ -32,6 +32,8 @@ ANCHOR = 32
 BLOCK = 32
 # Whole blocks that every string of SPAN bytes holds, wherever it starts.
 FULL_BLOCKS = (SPAN - BLOCK + 1) // BLOCK
+# Bytes in which anchors are searched at a time; a longer text is taken in overlapping parts.
+PART_BYTES = 1 << 18
 # Bytes of surroundings that one task compares at a time; larger groups meet in pairs of parts.
 TASK_BYTES = 8 << 20
 
@@ -80,8 +82,17 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]
 def anchors(texts: pa.Array) -> pa.Array:
     """The anchors of each text as an array of structs; ``first`` counts from the text's start."""
     parts = []
-    for _, _, data, offsets in byte_slices(texts):
-        found = find_anchors(data, offsets)
+    for _, _, data, offsets in byte_slices(texts, PART_BYTES):
+        if len(offsets) > 2 or len(data) <= PART_BYTES:
+            found = find_anchors(data, offsets)
+        else:
+            # Each string starts in one part. The strings of an anchor may be split between two.
+            some = []
+            for start in range(0, len(data) - SPAN + 1, PART_BYTES):
+                part = data[start : start + PART_BYTES + SPAN - 1]
+                some.append(find_anchors(part, np.array([0, len(part)])))
+                some[-1]["first"] += start
+            found = {name: np.concatenate([s[name] for s in some]) for name in some[0]}
         ends = np.searchsorted(found.pop("text"), np.arange(len(offsets)))
         parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(v) for v in found.values()], list(found))))
     kind = pa.list_(pa.struct([("anchor", pa.int64()), ("context", pa.int64()), ("first", pa.int64()), ("before", pa.int32()), ("strings", pa.int32())]))

@@ -2,13 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from sourcetags.llm import packing, paragraphs, quality, sharding, shingle_join
+from sourcetags.llm import packing, paragraphs, quality, repeats, sharding, shingle_join
 from sourcetags.llm.suffixes import suffix_array
 from sourcetags.llm.words import byte_slices, shingle_sets, split_words
 from tests.llm.rows import odd_texts, words
@@ -118,3 +119,27 @@ def test_a_query_alone_reaches_the_threshold_exactly():
     assert shingle_join.connect([a, np.arange(1, 20, dtype=np.uint64)], 90) == [(0, 1)]
     assert shingle_join.connect([a[:9], np.arange(1, 10, dtype=np.uint64)], 90) == []
     assert words(1, 3) == words(1, 3)
+
+
+def test_anchors_of_a_long_text_take_little_memory():
+    text = pa.array([words(40, 3_000_000)])
+    repeats.anchors(pa.array(["x" * 1000]))  # fills the tables of powers
+    tracemalloc.start()
+    found = repeats.anchors(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    first, strings = (found.flatten().field(n).to_numpy() for n in ("first", "strings"))
+    size = len(text[0].as_py().encode())
+    assert size > 15_000_000 and peak < 150 << 20
+    assert (first[1:] == first[:-1] + strings[:-1]).all() and first[-1] + strings[-1] == size - 399
+
+
+def test_anchors_do_not_depend_on_how_texts_are_cut(monkeypatch):
+    texts = pa.array([words(41, 900), None, "short", words(42, 70), words(43, 300)])
+
+    def of_each_string():
+        return [sorted((a["first"] + k, a["anchor"], a["before"] - k) for a in found for k in range(a["strings"])) for found in repeats.anchors(texts).to_pylist()]
+
+    whole = of_each_string()
+    monkeypatch.setattr(repeats, "PART_BYTES", 1000)
+    assert of_each_string() == whole and len(whole[0]) > 4000

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,12 +145,30 @@ def test_similar_documents_and_one_of_each(spark):
     assert shingle_join.one_of_each_class(docs.limit(0)).isEmpty()
 
 
-def test_later_copies_of_a_paragraph_are_marked(spark):
-    line = words(11, 40)
-    near = line.rsplit(" ", 1)[0] + " other"
-    docs = frame(spark, [(1, f"{words(12, 30)}\n{line}"), (2, f"{near}\n\n{words(13, 30)}"), (3, None), (4, "a b\na b\n")])
-    removed = [(r.doc_id, r.paragraph, r.component_id) for r in paragraphs.repeated_paragraphs(docs).filter("removed").collect()]
-    assert sorted(removed) == [(2, 0, 1), (4, 1, 4)]
+def test_a_passage_is_found_inside_long_lines(spark):
+    passage, short = words(11, 51), words(12, 12)
+    texts = [
+        (1, f"{words(13, 75)} {passage} {words(14, 90)}"), (2, f"{words(15, 31)} {passage.replace(' ', chr(10), 30)} {words(16, 200)}"),
+        # Clean ones share short lines only, or nothing.
+        (3, f"{short}\n{words(17, 60)}\n{short}"), (4, f"{words(18, 80)}\n{short}\n{short}"), (5, words(19, 400)), (6, short), (7, short),
+        # A near copy: one word in a hundred differs.
+        (8, " ".join("other" if k % 100 == 50 else w for k, w in enumerate(words(19, 400).split()))),
+        (9, f"{words(22, 60)} {words(23, 40)} {words(22, 60)}"),
+    ]
+    got = paragraphs.repeated_paragraphs(frame(spark, odd_texts() + [(100 + i, t) for i, t in texts])).collect()
+    removed = Counter(r.doc_id for r in got if r.removed)
+    assert set(removed) == {6, 102, 108, 109} and removed[108] > 10
+    assert {(r.doc_id, r.component_id) for r in got if r.removed and r.doc_id != 6} == {(102, 101), (108, 105), (109, 109)}
+    assert paragraphs.repeated_paragraphs(frame(spark, []).limit(0)).isEmpty()
+
+
+def test_every_passage_has_a_paragraph_of_its_own(spark):
+    passage = words(24, paragraphs.PASSAGE)
+    seen = []
+    for k in range(60):
+        text = f"{words(100 + k, 40 + k)} {passage} {words(200 + k, 70)}"
+        seen.append(set(paragraphs.start_hashes(pa.array([text]))[0].as_py()))
+    assert set.intersection(*seen)
 
 
 def test_neighbours_reach_nearly_all_of_brute_force(spark):
