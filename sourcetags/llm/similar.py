@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sourcetags.llm.components import components
 from sourcetags.llm.keys import maybe_in
-from sourcetags.llm.words import byte_slices, mix, shingle_sets, split_words
+from sourcetags.llm.words import byte_slices, mix, run_hashes, shingle_sets, split_words
 from sourcetags.session import saved
 
 MISS = 1e-7
@@ -52,22 +52,28 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys
 
 
-def signatures(size: int, percent: int, rows: int, miss: float):
+def signatures(size: int, percent: int, rows: int, miss: float, same_start: bool = False):
     """A UDF from texts to their number of distinct shingles of ``size`` words, a hash of that
     set (texts with equal sets share it; null where there are no words) and the band keys.
 
-    Sets too small to resemble an unequal set have no band keys."""
+    Sets too small to resemble an unequal set have no band keys. With ``same_start``, only texts that
+    begin with the same shingle share any."""
     bands, least = n_bands(percent, rows, miss), percent / (100 - percent)
 
     @F.arrow_udf(SIGNATURE)
     def signed(texts: pa.Array) -> pa.Array:
         n, ids, keys = [], [], []
         for _, _, data, offsets in byte_slices(texts):
-            sets = shingle_sets(split_words(data, offsets), size)
+            words = split_words(data, offsets)
+            sets = shingle_sets(words, size)
             n += [len(s) for s in sets]
             ids += [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
             large = [s for s in sets if len(s) >= least]
-            found = iter(band_keys(large, bands, rows).view(np.int64) if large else ())
+            found = band_keys(large, bands, rows) if large else np.zeros((0, bands), np.uint64)
+            if same_start and large:
+                starts = run_hashes(words, size)[words.first[:-1][[len(s) >= least for s in sets]]]
+                found ^= (starts & ~np.uint64(MOST_BANDS - 1))[:, None]  # the low bits stay the band's number
+            found = iter(found.view(np.int64))
             keys += [next(found) if len(s) >= least else None for s in sets]
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["n_shingles", "set_id", "bands"])
 
@@ -141,16 +147,18 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     return components(links(later.join(open_, "band")).unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
-def classes(docs: DataFrame, size: int, percent: int, search, key: str = "doc_id", rows: int = 4, miss: float = MISS) -> DataFrame:
+def classes(
+    docs: DataFrame, size: int, percent: int, search, key: str = "doc_id", rows: int = 4, miss: float = MISS, same_start: bool = False
+) -> DataFrame:
     """Adds ``n_shingles`` and ``component_id``, the smallest ``key`` that a row of ``docs``
     (``key``, ``text`` and others) reaches by links, itself included.
 
     ``miss`` bounds the probability that two sets at the threshold never meet, with ``rows``
-    minima in a band. Rows without words are linked with nothing. The text is replaced by its hash, ``text_key``.
+    minima in a band; ``same_start`` only compares texts that begin alike. Rows without words are linked with nothing. The text is replaced by its hash, ``text_key``.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     others = [c for c in docs.columns if c != "text"]
-    signed = saved(docs.select(*others, F.xxhash64("text").alias("text_key"), signatures(size, percent, rows, miss)("text").alias("s")).select(*others, "text_key", "s.*"))
+    signed = saved(docs.select(*others, F.xxhash64("text").alias("text_key"), signatures(size, percent, rows, miss, same_start)("text").alias("s")).select(*others, "text_key", "s.*"))
     found = link(signed, texts, size, search)
     smallest = signed.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("doc"))
     labelled = saved(

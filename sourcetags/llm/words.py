@@ -112,18 +112,20 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return Words(starts, ends, text, hashes, np.searchsorted(text, np.arange(len(offsets))))
 
 
+def run_hashes(words: Words, size: int) -> np.ndarray:
+    """The hash of the ``size`` words from each word on; the last ones of all have fewer."""
+    total = np.zeros(len(words.hashes), np.uint64)
+    for k in range(size):
+        total[: max(0, len(total) - k)] += words.hashes[k:] * np.uint64(pow(BASE, k + 1, 1 << 64))
+    return mix(total)
+
+
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``size`` words.
 
     A text with fewer words has one shingle, the whole sequence; one without words has none.
     """
-    n = len(words.hashes)
-    total = np.zeros(n, np.uint64)
-    for k in range(size):
-        factor = np.uint64(pow(BASE, k + 1, 1 << 64))
-        total[: max(0, n - k)] += words.hashes[k:] * factor
-    total = mix(total)
-    sets = []
+    total, sets = run_hashes(words, size), []
     for a, b in zip(words.first[:-1], words.first[1:], strict=True):
         if b - a >= size:
             sets.append(np.unique(total[a : b - size + 1]))

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from sourcetags.llm import (
 )
 from sourcetags.llm.components import components
 from sourcetags.llm.numbering import in_parts, number_within
+from sourcetags.llm.words import split_words
 from tests.llm.rows import frame, odd_texts, words
 
 
@@ -162,12 +162,13 @@ def test_a_passage_is_found_inside_long_lines(spark):
     assert paragraphs.repeated_paragraphs(frame(spark, []).limit(0)).isEmpty()
 
 
-def test_every_passage_has_a_paragraph_of_its_own(spark):
+def test_every_passage_has_a_paragraph_of_its_own():
     passage = words(24, paragraphs.PASSAGE)
     seen = []
     for k in range(60):
         text = f"{words(100 + k, 40 + k)} {passage} {words(200 + k, 70)}"
-        seen.append(set(paragraphs.start_hashes(pa.array([text]))[0].as_py()))
+        split = split_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+        seen.append(set(paragraphs.starts(split)[1].tolist()))
     assert set.intersection(*seen)
 
 
