@@ -143,3 +143,31 @@ def test_anchors_do_not_depend_on_how_texts_are_cut(monkeypatch):
     whole = of_each_string()
     monkeypatch.setattr(repeats, "PART_BYTES", 1000)
     assert of_each_string() == whole and len(whole[0]) > 4000
+
+
+def test_near_copies_of_plain_paragraphs_share_their_opening():
+    rng, near, plain_pairs = np.random.default_rng(5), 0, 0
+    for _ in range(6000):
+        a = [f"w{k}" for k in rng.integers(0, 60, 60)] if rng.random() < 0.3 else [f"w{k}" for k in rng.permutation(60)]
+        b = list(a)
+        at, size = int(rng.integers(5, 40)), int(rng.integers(1, 5))
+        edit = rng.integers(0, 5)
+        if edit == 0:
+            b[at] = "new"
+        elif edit == 1:
+            del b[at : at + size]
+        elif edit == 2:
+            b[at:at] = b[at - size : at]
+        elif edit == 3:
+            b[at:at] = ["new"] * size
+        else:
+            b[at : at + 2 * size] = b[at + size : at + 2 * size] + b[at : at + size]
+        (_, _, data, offsets), = byte_slices(pa.array([" ".join(t[:40]) for t in (a, b)]))
+        split = split_words(data, offsets)
+        opening, decides = paragraphs.openings(split, split.first[:-1])
+        one, two = shingle_sets(split, 5)
+        if decides.all() and len(np.intersect1d(one, two)) >= 0.8 * len(np.union1d(one, two)):
+            near += len(np.setxor1d(one, two)) > 0
+            assert opening[0] == opening[1]
+        plain_pairs += decides.all()
+    assert near > 100 and plain_pairs > 2000
