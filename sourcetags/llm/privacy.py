@@ -13,6 +13,8 @@ Everything runs as SQL expressions inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ DOUBT_BITS = 0.5
 SMOOTHING = 0.25
 # Disclosing words, or texts that hold some, that a broadcast may carry; more are joined by shuffle.
 BROADCAST_ROWS = 200_000
+# Matches whose places are summed up together.
+BLOCK = 128
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive repetition never backtracks, so long runs neither overflow the stack nor take
@@ -43,10 +47,18 @@ WORD = r"\p{L}+"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` in order, with their range of characters (end exclusive)."""
+    """All matches of ``pattern`` in order, with their range of characters (end exclusive).
+
+    Places are summed up within blocks of matches, then over the blocks, as an array that grows match
+    by match is copied each time.
+    """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("place"), F.array().cast(SPAN).alias("spans"))
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["place"] + F.length(piece["between"])
@@ -54,8 +66,20 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("place"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def in_blocks(pieces: Column) -> Column:
+        start = F.struct(F.lit(0).alias("place"), F.array().cast(SPAN).alias("spans"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda k: F.aggregate(F.slice(pieces, k, BLOCK), start, add))
+
+    def moved(blocks: Column) -> Column:
+        start = F.struct(F.lit(0).alias("place"), F.array().cast("array<int>").alias("places"))
+        places = F.aggregate(
+            blocks, start, lambda s, b: F.struct((s["place"] + b["place"]).alias("place"), F.concat(s["places"], F.array(s["place"])).alias("places")), lambda s: s["places"])
+        return F.flatten(F.zip_with(blocks, places, lambda b, place: F.transform(b["spans"], lambda s: F.struct(
+            (s["start"] + place).alias("start"), (s["end"] + place).alias("end"), s["value"].alias("value")))))
+
     pieces = F.filter(F.arrays_zip(between.alias("between"), found.alias("value")), lambda p: p["value"].isNotNull())
-    return F.aggregate(pieces, start, add, lambda state: state["spans"])
+    return _with(_with(pieces, in_blocks), moved)
 
 
 def _digits(value: Column) -> Column:

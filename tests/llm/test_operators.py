@@ -332,3 +332,10 @@ def test_hard_negatives_equal_those_of_brute_force(spark, monkeypatch, limits):
     assert {tuple(r) for r in got.collect()} == want and got.count() == len(want) > 300
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).isEmpty()
     assert hard_negatives.hard_negatives(table, F.lit(False)).isEmpty()
+
+
+@pytest.mark.parametrize("count", [0, 1, privacy.BLOCK, privacy.BLOCK + 1, 40_000])
+def test_places_of_many_matches(spark, count):
+    text = "é, " + " - ".join("añb"[: 1 + k % 3] for k in range(count)) + "."
+    got = spark.createDataFrame([(text,)], "text string").select(F.inline(privacy.matches(F.col("text"), privacy.WORD))).collect()
+    assert [tuple(r) for r in got] == [(*m.span(), m.group()) for m in re.finditer(r"[^\W\d_]+", text)]
