@@ -19,8 +19,6 @@ from sourcetags.llm.words import byte_slices, running_hash, split_words, substri
 
 # Labelled documents that the model is fitted on, at most: chosen by a hash of their id.
 TRAINING_DOCUMENTS = 6000
-# Lines of one of them that are used, at most.
-TRAINING_LINES = 200
 # A document's score starts from the usual share of good lines, as if that many bytes of such
 # lines had been read, so a handful of characters can't condemn a text.
 PRIOR_BYTES = 50
@@ -158,8 +156,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Column) -> dict[
     """A model of ``docs`` (``doc_id``, ``text``) with a ``quality`` of 0 or 1 in ``labels``, where
     ``training`` (over ``doc_id``) holds.
 
-    At most :data:`TRAINING_DOCUMENTS` of them are measured, and only features of their first
-    :data:`TRAINING_LINES` lines come to the driver. A null text is an empty one.
+    At most :data:`TRAINING_DOCUMENTS` of them are measured, and only the features of their
+    lines come to the driver. A null text is an empty one.
     """
     chosen = (
         labels.filter(training & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -171,15 +169,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Column) -> dict[
             labels = batch.column("quality").to_numpy()
             for first, _, data, offsets in byte_slices(batch.column("text")):
                 features, _, text = line_features(data, offsets)
-                place = np.arange(len(text)) - np.searchsorted(text, text)
-                kept = place < TRAINING_LINES
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(features[kept])), pa.array(place[kept] == 0), pa.array(labels[first + text[kept]].astype(np.int64))], ["features", "first", "quality"])
+                begins = np.append(True, text[1:] != text[:-1])
+                flat = pa.array(features.astype(np.float32).ravel())
+                rows = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1) * features.shape[1], pa.int32()), flat)
+                yield pa.RecordBatch.from_arrays([rows, pa.array(begins), pa.array(labels[first + text].astype(np.int64))], ["features", "first", "quality"])
 
-    lines = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality").mapInArrow(measured, "features array<double>, first boolean, quality bigint").toArrow()
+    lines = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality").mapInArrow(measured, "features array<float>, first boolean, quality bigint").toArrow()
     if not lines.num_rows:
         return fit(np.zeros((0, len(_SHARES) + 6)), np.zeros(0, int), np.zeros(0, int))
-    features = lines["features"].combine_chunks().flatten().to_numpy().reshape(lines.num_rows, -1)
+    features = lines["features"].combine_chunks().flatten().to_numpy().reshape(lines.num_rows, -1).astype(float)
     return fit(features, np.cumsum(lines["first"].to_numpy()), lines["quality"].to_numpy())
 
 
