@@ -98,8 +98,9 @@ def link(signed: DataFrame, texts: DataFrame, size: int, search: Callable[[list[
     pairs of positions to connect whatever is connected in it. Sets without links may be left out.
     """
     nodes = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    # Both uses of the members below read the same columns, so they share this one shuffle.
-    members = nodes.select("set_id", F.explode("bands").alias("band")).repartition("band")
+    # Both uses of the members below read the same columns and rows (a join would leave out null
+    # bands by itself), so they share this one shuffle.
+    members = nodes.select("set_id", F.explode("bands").alias("band")).filter("band is not null").repartition("band")
     # Groups of the same sets are searched once.
     number = F.pmod("band", F.lit(MOST_BANDS))
     groups = (
