@@ -2,6 +2,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from sourcetags.operators import periods as ops
 from sourcetags.plans import periods as plans
@@ -99,3 +101,13 @@ def test_source_periods_follow_the_date_labels(spark):
     catalog = [tuple(r) for r in tagging.tag_catalog_strict(spark, d).collect()]
     joined = sorted(tuple(r) for r in plans.tag_catalog_strict_periods(spark, d).collect())
     assert joined == sorted((*row, period) for row in catalog for source, period in want if source == row[0]) and joined
+
+
+def test_fitting_leaves_the_counting_of_days_to_many_tasks(spark, scratch):
+    def seen(batches):
+        open(os.path.join(scratch, str(TaskContext.get().taskAttemptId())), "w").close()
+        yield from batches
+
+    days = spark.range(0, 40, 1, 4).select(F.date_from_unix_date(F.col("id").cast("int")).alias("event_date"), F.lit(1).cast("long").alias("count"))
+    model = ops.fit_periods(days.mapInArrow(seen, days.schema), k=2, n_init=1)
+    assert len(model.centres) == 2 and len(os.listdir(scratch)) >= 4
