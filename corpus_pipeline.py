@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sourcetags.llm import decontamination, packing, privacy, quality, shingle_join
 from sourcetags.llm.numbering import in_parts
@@ -39,8 +40,9 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 1024."""
-    return packing.pack(in_parts(packing.token_pieces(docs)))
+    """Every document's tokens, with a checksum and their place in sequences of 1024."""
+    pieces = packing.token_pieces(docs)
+    return packing.pack(in_parts(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")))
 
 
 STAGES = [

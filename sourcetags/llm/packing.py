@@ -12,7 +12,6 @@ pieces into the places of the plan, so the driver never sees more than the histo
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -28,7 +27,7 @@ END = 2
 # Share of a length's pieces that one round covers, at most. Covered lengths leave the program, so
 # it ends after at most 1 / STEP rounds for each length.
 STEP = 0.5
-PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
+PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -173,7 +172,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
 
 def token_pieces(docs: DataFrame, capacity: int = SEQUENCE, tokenizer_dir: str | None = None) -> DataFrame:
     """All pieces of each document (``doc_id``, ``text``): its ids and an end id, cut only if
-    there are more than ``capacity``. A null or empty text is the end id alone."""
+    there are more than ``capacity``. A null or empty text is the end id alone.
+
+    Columns: ``doc_id``, ``piece`` from 0, ``start`` (ids of the document before it), ``length``, and
+    ``ids``, the piece's ids as little-endian unsigned 32-bit numbers."""
     encode = byte_bpe(docs.sparkSession, tokenizer_dir)
 
     @F.arrow_udf(PIECES)
@@ -182,14 +184,15 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE, tokenizer_dir: str |
         for text in texts:
             ids = np.append(encode(text.as_py()), np.uint32(END)).astype("<u4")
             out.append([
-                {"piece": k, "start": start, "length": n, "ids_crc32": zlib.crc32(ids[start : start + n].tobytes())}
+                {"piece": k, "start": start, "length": n, "ids": ids[start : start + n].tobytes()}
                 for k, (start, n) in enumerate(cut(len(ids), capacity))
             ])
-        return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])))
+        return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])))
 
     return docs.select("doc_id", F.inline(pieces("text")))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in sequences of at most 1024 tokens: one row per piece with its place."""
-    return pack(in_parts(token_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"))))
+    """All documents in sequences of at most 1024 tokens: one row per piece with its place and a checksum of its ids."""
+    pieces = token_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return pack(in_parts(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
