@@ -1,12 +1,13 @@
 """Packs tokenised documents into as few training sequences of fixed length as possible.
 
-Only the histogram of piece lengths, one count per possible length, decides how to pack. Packing
-best-fit, largest first, mostly needs no more sequences than the tokens fill, and no plan can need
-fewer. Where it does, a configuration linear program over the histogram (how often to use each way of filling a sequence) is
-solved by multiplicative weights: every length has a price that falls while it is covered, and
-a knapsack dynamic program finds the filling worth most at the current prices, until every
-length is covered. The solution is rounded down, what remains is packed best-fit, and the shorter
-of both plans counts. Spark then deals the actual
+Only the histogram of piece lengths, one count per possible length, decides how to pack. A configuration
+linear program over it (how often to use each way of filling a sequence) is solved by multiplicative
+weights: every length has a price that falls while it is covered, and a knapsack dynamic program finds the
+fillings worth most at the current prices. All lengths are covered in equal shares and, as long as
+possible, by full sequences only. The solution is rounded, and best-fit packs the pieces that remain,
+so they still have all lengths to choose from. No plan needs fewer sequences than the tokens fill;
+where this one exceeds that by more than ``GAP``, the program is also solved with fillings that leave
+room, and the shorter plan counts. Spark then deals the actual
 pieces into the places of the plan, so the driver never sees more than the histogram.
 """
 
@@ -27,6 +28,12 @@ END = 2
 # Share of a length's pieces that one round covers, at most. Covered lengths leave the program, so
 # it ends after at most 1 / STEP rounds for each length.
 STEP = 0.5
+# Equal shares in which all lengths are covered by full sequences, rounds for each, and how fast prices fall.
+SHARES = 10
+ROUNDS = 30
+RATE = 3
+# Part of a sequence that may stay empty in a full one, and of all sequences that a plan may need beyond the least.
+GAP = 0.002
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
 
@@ -37,33 +44,69 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return ([(0, first)] if first else []) + [(s, capacity) for s in starts]
 
 
-def best_filling(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Counter:
-    """The multiset of lengths that fits into ``capacity`` and is worth most (knapsack)."""
+def knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each room up to ``capacity``, the length (by index) that the filling worth most takes next; -1: leave one free."""
     value, chosen = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()
     for room in range(int(lengths[0]), capacity + 1):
-        fits = np.searchsorted(lengths, room, "right")
+        fits = fitting[room]
         worth = value[room - lengths[:fits]] + prices[:fits]
-        best = fits - 1 - int(np.argmax(worth[::-1]))  # of equal ones the largest: small pieces fill gaps later
+        best = fits - 1 - int(worth[::-1].argmax())  # of equal ones the largest: small pieces fill gaps later
         if worth[best] > value[room - 1]:
             value[room], chosen[room] = worth[best], best
         else:
             value[room] = value[room - 1]
-    filling, room = Counter(), capacity
+    return chosen
+
+
+def filling_of(chosen: list[int], lengths: list[int], room: int) -> Counter:
+    """The multiset of lengths that :func:`knapsack` chose for ``room``."""
+    filling = Counter()
     while room > 0:
         if chosen[room] < 0:
             room -= 1
         else:
-            filling[int(chosen[room])] += 1
-            room -= int(lengths[chosen[room]])
+            filling[chosen[room]] += 1
+            room -= lengths[chosen[room]]
     return filling
 
 
+def cover_evenly(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> dict[tuple, float]:
+    """How often to use which full filling (``(index, count)`` pairs), so that no length is covered more than
+    once and, where full fillings allow, each to the same share."""
+    used, covered = Counter(), np.zeros(len(lengths))
+    enough = GAP / SHARES * (lengths @ demand) / capacity  # A round that covers less ends its share.
+    for share in np.arange(1, SHARES + 1) / SHARES:
+        for _ in range(ROUNDS):
+            open_ = np.flatnonzero(covered < share - 1e-9)
+            if not len(open_):
+                break
+            own, before = lengths[open_].tolist(), sum(used.values())
+            chosen = knapsack(lengths[open_], lengths[open_] * np.exp(-RATE * covered[open_]), capacity).tolist()
+            # The best filling around each length, the largest first, as they are the hardest to place.
+            for i in reversed(range(len(own))):
+                if covered[open_[i]] >= share - 1e-9:
+                    continue
+                filling = filling_of(chosen, own, capacity - own[i])
+                filling[i] += 1
+                if sum(own[k] * c for k, c in filling.items()) < (1 - GAP) * capacity:
+                    continue
+                which, counts = open_[list(filling)], np.array(list(filling.values()), float)
+                times = max(0, (demand[which] * (share - covered[which]) / counts).min())
+                used[tuple(sorted(zip(which.tolist(), filling.values(), strict=True)))] += times
+                covered[which] += times * counts / demand[which]
+            if sum(used.values()) - before <= enough:
+                break
+    return used
+
+
 def cover(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> dict[tuple, float]:
     """How often to use which filling (``(index, count)`` pairs) so that every length is covered."""
     # Prices per piece, at first in proportion to the length; covered lengths get cheaper.
     used, covered = Counter(), np.zeros(len(lengths))
     while len(open_ := np.flatnonzero(covered < 1 - 1e-9)):
-        filling = best_filling(lengths[open_], np.exp(-covered[open_]) * lengths[open_], capacity)
+        chosen = knapsack(lengths[open_], np.exp(-covered[open_]) * lengths[open_], capacity)
+        filling = filling_of(chosen.tolist(), lengths[open_].tolist(), capacity)
         which, counts = open_[list(filling)], np.array(list(filling.values()), float)
         times = (demand[which] * np.minimum(STEP, 1 - covered[which]) / counts).min()
         used[tuple(sorted(zip(which.tolist(), filling.values(), strict=True)))] += times
@@ -79,10 +122,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
         plan.append((full, {capacity: 1}))
     if not left:
         return plan
-    greedy = best_fit(dict(left), capacity)
-    if _sequences(greedy) * capacity < sum(n * c for n, c in left.items()) + capacity:
-        return plan + greedy
-    return plan + min(greedy, solve(left, capacity), key=_sequences)
+    return plan + solve(left, capacity)
 
 
 def _sequences(plan: list[tuple[int, dict[int, int]]]) -> int:
@@ -90,16 +130,27 @@ def _sequences(plan: list[tuple[int, dict[int, int]]]) -> int:
 
 
 def solve(left: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
-    """A plan by the linear program, rounded down, with the rest packed best-fit."""
-    plan, lengths = [], np.array(sorted(left))
-    rest = np.array([left[n] for n in lengths])
-    for filling, times in sorted(cover(lengths, rest.astype(float), capacity).items(), key=lambda x: (-x[1], x[0])):
-        times = min([int(times + 1e-6), *(int(rest[i]) // c for i, c in filling)])
-        if times:
-            plan.append((times, {int(lengths[i]): c for i, c in filling}))
+    """The shortest plan that comes from the linear program by rounding, with the rest packed best-fit."""
+    lengths = np.array(sorted(left))
+    demand = np.array([left[n] for n in lengths], float)
+    used = cover_evenly(lengths, demand, capacity)
+    shortest = min((rounded(left, used, capacity, up) for up in (True, False)), key=_sequences)
+    if _sequences(shortest) > -(-int(lengths @ demand) // capacity) * (1 + GAP) + 1:
+        shortest = min(shortest, rounded(left, cover(lengths, demand, capacity), capacity), key=_sequences)
+    return shortest
+
+
+def rounded(left: dict[int, int], used: dict[tuple, float], capacity: int, up: bool = False) -> list[tuple[int, dict[int, int]]]:
+    """Whole numbers of the fillings in ``used``, as long as there are pieces; the rest is packed best-fit."""
+    plan, lengths = [], sorted(left)
+    rest = [left[n] for n in lengths]
+    for filling, times in sorted(used.items(), key=lambda x: (-x[1], x[0])):
+        times = min([int(np.ceil(times - 1e-6) if up else times + 1e-6), *(rest[i] // c for i, c in filling)])
+        if times > 0:
+            plan.append((times, {lengths[i]: c for i, c in filling}))
             for i, c in filling:
                 rest[i] -= times * c
-    return plan + best_fit({int(n): int(c) for n, c in zip(lengths, rest, strict=True) if c}, capacity)
+    return plan + best_fit({n: c for n, c in zip(lengths, rest, strict=True) if c}, capacity)
 
 
 def fill_room(left: dict[int, int], room: int) -> Counter:

@@ -98,6 +98,24 @@ def test_long_sequences_are_nearly_full(histogram):
     assert sum(t for t, _ in plan) <= least * 1.01 + 1
 
 
+def test_the_program_fills_sequences_where_best_fit_alone_would_do():
+    histogram = {n: 1 + 3000 // n for n in range(5, 256)}
+    lengths, demand = np.array(sorted(histogram)), np.array([histogram[n] for n in sorted(histogram)], float)
+    used = packing.cover_evenly(lengths, demand, 256)
+    held = np.zeros(len(lengths))
+    for filling, times in used.items():
+        assert 256 * (1 - packing.GAP) <= sum(int(lengths[i]) * c for i, c in filling) <= 256
+        for i, c in filling:
+            held[i] += times * c
+    assert (held <= demand + 1e-6).all() and lengths @ held > 0.9 * (lengths @ demand)
+    # Most sequences of the plan are fillings of the program, and there are about as few as the tokens fill.
+    plan = packing.plan_sequences(histogram, 256)
+    known = {tuple(sorted((int(lengths[i]), c) for i, c in filling)) for filling in used}
+    total = sum(t for t, _ in plan)
+    assert sum(t for t, filling in plan if tuple(sorted(filling.items())) in known) > 0.8 * total
+    assert total <= -(-int(lengths @ demand) // 256) * (1 + packing.GAP) + 1
+
+
 def test_line_marginals_equal_those_over_all_labellings():
     rng = np.random.default_rng(3)
     scores, follow, text = rng.normal(size=7), rng.normal(size=(2, 2)), np.array([0, 0, 0, 0, 2, 2, 5])
