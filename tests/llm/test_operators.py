@@ -162,6 +162,20 @@ def test_a_passage_is_found_inside_long_lines(spark):
     assert paragraphs.repeated_paragraphs(frame(spark, []).limit(0)).isEmpty()
 
 
+def test_paragraphs_are_linked_wherever_their_common_words_stand(spark):
+    line, other = words(31, 46).split(), words(32, 60).split()
+    circle = words(33, 36).split()
+    # Made-up texts of 40 words, so each is one paragraph.
+    texts = [line[k : k + 40] for k in (0, 4, 6)] + [other[:40], other[17:40] + other[:17], other[5:40] + other[50:55]]
+    texts += [circle + circle[:4], other[56:60] + circle[20:] + circle[:20], other[40:56] * 2 + other[40:48], (other[40:56] * 3)[7:47]]
+    sets = [{tuple(t[k : k + 5]) for k in range(36)} for t in texts]
+    want = list(range(len(texts)))
+    for _ in texts:
+        want = [min(want[j] for j, b in enumerate(sets) if 10 * len(a & b) >= 8 * len(a | b)) for a in sets]
+    got = paragraphs.repeated_paragraphs(frame(spark, [(k, " ".join(t)) for k, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want)) and want == [0, 0, 0, 3, 3, 5, 6, 6, 8, 8]
+
+
 def test_every_passage_has_a_paragraph_of_its_own():
     passage = words(24, paragraphs.PASSAGE)
     seen = []
