@@ -189,3 +189,28 @@ def test_near_copies_of_plain_paragraphs_share_their_opening():
             assert opening[0] == opening[1]
         plain_pairs += decides.all()
     assert near > 100 and plain_pairs > 2000
+
+
+def test_small_and_large_groups_of_paragraphs_are_compared_alike():
+    rng = np.random.default_rng(5)
+    sizes = [1, 2, 3, paragraphs.SMALL_GROUP, paragraphs.SMALL_GROUP + 4, 2, 2]
+    base = rng.integers(2, 1 << 63, 36, dtype=np.uint64)
+    sets = []
+    for _ in range(sum(sizes)):
+        changed = base.copy()
+        changed[: rng.integers(0, 8)] = rng.integers(2, 1 << 63, 1, dtype=np.uint64)
+        sets.append(np.unique(changed))
+    ends = np.cumsum([0, *sizes])
+    expected = {(a, b) for k in range(len(sizes)) for a in range(ends[k], ends[k + 1]) for b in range(a + 1, ends[k + 1])
+                if 100 * len(np.intersect1d(sets[a], sets[b])) >= paragraphs.PERCENT * len(np.union1d(sets[a], sets[b]))}
+
+    def joined(edges) -> list[int]:
+        root = list(range(len(sets)))
+        for a, b in edges:
+            root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+        return root
+
+    found = paragraphs.connect_groups(sets, ends)
+    assert {(min(e), max(e)) for e in found} <= expected
+    assert joined(found) == joined(expected) != list(range(len(sets)))
+    assert paragraphs.connect_groups(sets[:1], np.array([0, 1])) == []
